@@ -133,3 +133,211 @@ def fill(template: str, **params) -> str:
     for key, value in params.items():
         out = out.replace("{" + key + "}", str(value))
     return out
+
+
+# ---------------------------------------------------------------- all dates
+
+ALL_VIOLATIONS_CTE = VIOLATION_ROWS_CTE + """,
+av_full AS (
+  SELECT id_excesso, nm_resolvido AS nm_colaborador, any_value(cd_placa) AS cd_placa, any_value(ds_obra) AS ds_obra,
+    any_value(dh_excesso_velocidade) AS dh_excesso_velocidade, any_value(nu_velocidade) AS nu_velocidade,
+    any_value(ds_categoria) AS ds_categoria, any_value(limite) AS limite,
+    any_value(cd_ano_mes) AS cd_ano_mes, any_value(cd_filial) AS cd_filial, any_value(centrodecusto) AS centrodecusto,
+    any_value(id_superior) AS id_superior, any_value(nm_gestor) AS nm_gestor, any_value(nm_uf) AS nm_uf,
+    any_value(nm_cidade) AS nm_cidade, any_value(ds_endereco) AS ds_endereco
+  FROM vrows WHERE dh_excesso_velocidade IS NOT NULL
+  GROUP BY id_excesso, nm_resolvido
+),
+av AS (
+  SELECT *, CAST(dh_excesso_velocidade AS DATE) AS dt,
+    CAST(date_trunc('week', CAST(dh_excesso_velocidade AS DATE)) AS DATE) AS semana,
+    upper(rtrim(nm_colaborador)) AS motorista, upper(rtrim(ds_obra)) AS obra,
+    (nm_colaborador IS NOT NULL AND rtrim(nm_colaborador) <> '') AS named
+  FROM av_full
+)"""
+
+ALL_VIOLATIONS = "WITH " + ALL_VIOLATIONS_CTE + """
+SELECT id_excesso, nm_colaborador, cd_placa, ds_obra, dh_excesso_velocidade, nu_velocidade, ds_categoria,
+  dt, semana, limite FROM av"""
+
+WEEKLY_SITE_SUMMARY = "WITH " + ALL_VIOLATIONS_CTE + """
+SELECT semana, obra, count(DISTINCT id_excesso) AS n_eventos,
+  count(DISTINCT CASE WHEN named THEN motorista END) AS n_motoristas,
+  count(DISTINCT id_excesso) - count(DISTINCT CASE WHEN named THEN id_excesso END) AS n_sem_motorista,
+  max(nu_velocidade) AS velocidade_max
+FROM av GROUP BY semana, obra"""
+
+DRIVER_WEEKLY_HISTORY = "WITH " + ALL_VIOLATIONS_CTE + """
+SELECT semana, motorista, obra, count(DISTINCT id_excesso) AS n_eventos
+FROM av WHERE named GROUP BY semana, motorista, obra"""
+
+ROLLING_28_DAY_COUNTS = "WITH " + ALL_VIOLATIONS_CTE + """,
+daily AS (SELECT motorista, obra, dt, count(DISTINCT id_excesso) AS n_dia FROM av WHERE named GROUP BY 1, 2, 3)
+SELECT d.motorista, d.obra, d.dt, d.n_dia,
+  (SELECT count(DISTINCT a.id_excesso) FROM av a WHERE a.named AND a.motorista = d.motorista
+     AND a.obra IS NOT DISTINCT FROM d.obra AND a.dt BETWEEN d.dt - 27 AND d.dt) AS n_28d
+FROM daily d"""
+
+REOFFENCE_AFTER_GAP = "WITH " + ALL_VIOLATIONS_CTE + """,
+days AS (SELECT DISTINCT motorista, dt FROM av WHERE named),
+prev AS (SELECT motorista, dt, lag(dt) OVER (PARTITION BY motorista ORDER BY dt) AS data_anterior FROM days)
+SELECT motorista, dt, data_anterior, CAST(dt - data_anterior AS INTEGER) AS dias
+FROM prev WHERE dt - data_anterior >= 14"""
+
+EXCEEDANCE_BY_DRIVER = "WITH " + ALL_VIOLATIONS_CTE + """,
+ev AS (
+  SELECT DISTINCT motorista, obra, id_excesso, nu_velocidade - limite AS excesso FROM av
+  WHERE named AND dt BETWEEN DATE '{as_of}' - 7 AND DATE '{as_of}' - 1
+)
+SELECT motorista, obra, count(*) AS n_eventos, max(excesso) AS excesso_max, avg(excesso) AS excesso_medio
+FROM ev GROUP BY motorista, obra"""
+
+TIME_BAND = """CASE
+  WHEN CAST(dh_excesso_velocidade AS TIME) BETWEEN TIME '03:01:00' AND TIME '06:00:00' THEN '03:00 - 06:00'
+  WHEN CAST(dh_excesso_velocidade AS TIME) BETWEEN TIME '06:01:00' AND TIME '09:00:00' THEN '06:00 - 09:00'
+  WHEN CAST(dh_excesso_velocidade AS TIME) BETWEEN TIME '09:01:00' AND TIME '12:00:00' THEN '09:00 - 12:00'
+  WHEN CAST(dh_excesso_velocidade AS TIME) BETWEEN TIME '12:00:00' AND TIME '15:00:00' THEN '12:00 - 15:00'
+  WHEN CAST(dh_excesso_velocidade AS TIME) BETWEEN TIME '15:01:00' AND TIME '18:00:00' THEN '15:00 - 18:00'
+  WHEN CAST(dh_excesso_velocidade AS TIME) BETWEEN TIME '18:01:00' AND TIME '21:00:00' THEN '18:00 - 21:00'
+  WHEN CAST(dh_excesso_velocidade AS TIME) BETWEEN TIME '21:01:00' AND TIME '23:59:00' THEN '21:00 - 00:00'
+  WHEN CAST(dh_excesso_velocidade AS TIME) BETWEEN TIME '00:00:00' AND TIME '03:00:00' THEN '00:00 - 03:00'
+  ELSE '0' END"""
+
+WEEK_EVENTS_CTE = ALL_VIOLATIONS_CTE + """,
+wev AS (
+  SELECT id_excesso, any_value(ds_obra) AS ds_obra, any_value(obra) AS obra,
+    any_value(dh_excesso_velocidade) AS dh_excesso_velocidade, any_value(nm_uf) AS nm_uf,
+    any_value(nm_cidade) AS nm_cidade, any_value(ds_endereco) AS ds_endereco
+  FROM av WHERE dt BETWEEN DATE '{as_of}' - 7 AND DATE '{as_of}' - 1 GROUP BY id_excesso
+)"""
+
+VIOLATION_TIME_BAND_COUNTS = "WITH " + WEEK_EVENTS_CTE + """
+SELECT obra, """ + WEEKDAY + """ AS Dia_da_semana, """ + TIME_BAND + """ AS faixa_hora, count(*) AS n_eventos
+FROM wev GROUP BY 1, 2, 3"""
+
+STATE_CITY_ROLLUP = "WITH " + WEEK_EVENTS_CTE + """
+SELECT 'cidade' AS nivel, nm_uf, nm_cidade, count(*) AS n_eventos FROM wev GROUP BY nm_uf, nm_cidade
+UNION ALL SELECT 'uf', nm_uf, NULL, count(*) FROM wev GROUP BY nm_uf
+UNION ALL SELECT 'total', NULL, NULL, count(*) FROM wev"""
+
+TOP_LOCATIONS = "WITH " + WEEK_EVENTS_CTE + """
+SELECT obra, CAST(posicao AS INTEGER) AS posicao, nm_cidade, ds_endereco, n_eventos FROM (
+  SELECT obra, nm_cidade, ds_endereco, count(*) AS n_eventos,
+    row_number() OVER (PARTITION BY obra ORDER BY count(*) DESC, nm_cidade ASC NULLS LAST,
+                       ds_endereco ASC NULLS LAST) AS posicao
+  FROM wev GROUP BY obra, nm_cidade, ds_endereco
+) WHERE posicao <= 10"""
+
+MANAGER_WEEKLY_ROLLUP = "WITH " + ALL_VIOLATIONS_CTE + """
+SELECT semana, id_superior, min(nm_gestor) AS nm_gestor, count(DISTINCT id_excesso) AS n_eventos,
+  count(DISTINCT CASE WHEN named THEN motorista END) AS n_motoristas
+FROM av GROUP BY semana, id_superior"""
+
+COST_CENTRE_MONTHLY = "WITH " + ALL_VIOLATIONS_CTE + """,
+ev AS (SELECT DISTINCT id_excesso, cd_ano_mes, cd_filial, centrodecusto, nu_velocidade FROM av)
+SELECT cd_ano_mes, cd_filial, centrodecusto, count(*) AS n_eventos, avg(nu_velocidade) AS velocidade_media
+FROM ev GROUP BY 1, 2, 3"""
+
+MONTHLY_TOP_DRIVERS = "WITH " + ALL_VIOLATIONS_CTE + """
+SELECT cd_ano_mes, CAST(posicao AS INTEGER) AS posicao, motorista, obra, n_eventos FROM (
+  SELECT cd_ano_mes, motorista, obra, count(DISTINCT id_excesso) AS n_eventos,
+    row_number() OVER (PARTITION BY cd_ano_mes ORDER BY count(DISTINCT id_excesso) DESC, motorista ASC,
+                       obra ASC NULLS LAST) AS posicao
+  FROM av WHERE named GROUP BY cd_ano_mes, motorista, obra
+) WHERE posicao <= 20"""
+
+CROSS_SITE_DRIVERS = "WITH " + ALL_VIOLATIONS_CTE + """,
+r AS (SELECT * FROM av WHERE named AND ds_obra IS NOT NULL AND dt BETWEEN DATE '{as_of}' - 7 AND DATE '{as_of}' - 1)
+SELECT motorista, list_sort(list(DISTINCT obra)) AS obras, count(DISTINCT id_excesso) AS n_eventos
+FROM r GROUP BY motorista HAVING count(DISTINCT obra) >= 2"""
+
+CLASSIFIED_EVENTS_CTE = """
+heavy AS (
+  SELECT DISTINCT upper(rtrim(ds_categoria)) AS cat FROM category_history
+  WHERE ds_categoria IS NOT NULL
+    AND NOT contains(upper(rtrim(ds_categoria)), 'LEVE')
+    AND NOT contains(upper(rtrim(ds_categoria)), 'PICKUP MEDIA')
+),
+ev1 AS (
+  SELECT id_excesso, any_value(ds_categoria) AS ds_categoria, any_value(nu_velocidade) AS nu_velocidade
+  FROM speed_events GROUP BY id_excesso
+),
+cls AS (
+  SELECT id_excesso, ds_categoria, nu_velocidade,
+    CASE WHEN ds_categoria IS NULL THEN 'unknown'
+         WHEN contains(upper(rtrim(ds_categoria)), 'LEVE') OR contains(upper(rtrim(ds_categoria)), 'PICKUP MEDIA')
+           THEN 'light'
+         WHEN upper(rtrim(ds_categoria)) IN (SELECT cat FROM heavy) THEN 'heavy'
+         ELSE 'unlisted' END AS classe
+  FROM ev1
+),
+cls2 AS (
+  SELECT *, CASE classe WHEN 'light' THEN 121.0 WHEN 'heavy' THEN 88.0 END AS limite FROM cls
+)"""
+
+SPEEDING_CLASSIFICATION = "WITH " + CLASSIFIED_EVENTS_CTE + """
+SELECT id_excesso, ds_categoria, nu_velocidade, classe, limite,
+  coalesce(limite IS NOT NULL AND nu_velocidade IS NOT NULL AND nu_velocidade >= limite, false) AS excesso
+FROM cls2"""
+
+SPEED_HISTOGRAM_BY_CATEGORY = "WITH " + CLASSIFIED_EVENTS_CTE + """
+SELECT classe, CAST(5 * floor(nu_velocidade / 5) AS INTEGER) AS faixa, count(*) AS n_eventos
+FROM cls2 WHERE nu_velocidade IS NOT NULL GROUP BY 1, 2"""
+
+HEAVY_CATEGORY_LIST = """
+SELECT upper(rtrim(ds_categoria)) AS categoria, count(*) AS n_linhas FROM category_history
+WHERE ds_categoria IS NOT NULL AND NOT contains(upper(rtrim(ds_categoria)), 'LEVE')
+  AND NOT contains(upper(rtrim(ds_categoria)), 'PICKUP MEDIA')
+GROUP BY 1"""
+
+EVENT_CALENDAR_LABELS = """
+SELECT id_excesso, CAST(dh_excesso_velocidade AS DATE) AS dt, """ + WEEKDAY + """ AS Dia_da_semana,
+  """ + TIME_BAND + """ AS faixa_hora
+FROM (SELECT id_excesso, any_value(dh_excesso_velocidade) AS dh_excesso_velocidade FROM speed_events
+      WHERE dh_excesso_velocidade IS NOT NULL GROUP BY id_excesso)"""
+
+PAIRS_CTE = """
+sess AS (
+  SELECT * FROM driver_sessions
+  WHERE cd_placa IS NOT NULL AND dh_ini_mov IS NOT NULL AND dh_ult_mov IS NOT NULL
+),
+pairs AS (
+  SELECT e.id_excesso, e.cd_placa, e.dh_excesso_velocidade, e.nm_colaborador, e.id_ibutton,
+    s.nm_colaborador AS sessao_nm_colaborador, s.cd_ibutton AS sessao_cd_ibutton, s.dh_ini_mov, s.dh_ult_mov
+  FROM speed_events e LEFT JOIN sess s
+    ON upper(rtrim(s.cd_placa)) = upper(rtrim(e.cd_placa))
+   AND e.dh_excesso_velocidade BETWEEN s.dh_ini_mov AND s.dh_ult_mov
+)"""
+
+SESSION_INTERVAL_JOIN = "WITH " + PAIRS_CTE + """
+SELECT id_excesso, cd_placa, dh_excesso_velocidade, sessao_nm_colaborador, sessao_cd_ibutton, dh_ini_mov, dh_ult_mov
+FROM pairs"""
+
+PAIRS_ONE_COPY_CTE = PAIRS_CTE.replace("FROM speed_events e LEFT JOIN", "FROM (SELECT DISTINCT * FROM speed_events) e LEFT JOIN")
+
+DRIVER_ATTRIBUTION = "WITH " + PAIRS_ONE_COPY_CTE + """,
+g AS (
+  SELECT id_excesso, count(dh_ini_mov) AS n_sessoes, any_value(nm_colaborador) AS nm, any_value(id_ibutton) AS k,
+    list_sort(list(DISTINCT sessao_nm_colaborador) FILTER (WHERE sessao_nm_colaborador IS NOT NULL)) AS snames,
+    list_sort(list(DISTINCT sessao_cd_ibutton) FILTER (WHERE sessao_cd_ibutton IS NOT NULL)) AS skeys
+  FROM pairs GROUP BY id_excesso
+)
+SELECT id_excesso, n_sessoes,
+  CASE WHEN nm IS NOT NULL AND rtrim(nm) <> '' THEN 'event'
+       WHEN len(coalesce(snames, [])) > 0 THEN 'session' ELSE 'none' END AS fonte,
+  CASE WHEN nm IS NOT NULL AND rtrim(nm) <> '' THEN [nm] ELSE coalesce(snames, []) END AS nomes,
+  CASE WHEN k IS NOT NULL AND rtrim(k) <> '' THEN [k] ELSE coalesce(skeys, []) END AS chaves
+FROM g"""
+
+ATTRIBUTION_CONFLICTS = "WITH " + PAIRS_CTE + """
+SELECT id_excesso, any_value(nm_colaborador) AS nome_evento, list_sort(list(DISTINCT sessao_nm_colaborador)) AS nomes_sessao
+FROM pairs
+WHERE nm_colaborador IS NOT NULL AND rtrim(nm_colaborador) <> '' AND sessao_nm_colaborador IS NOT NULL
+  AND upper(rtrim(sessao_nm_colaborador)) <> upper(rtrim(nm_colaborador))
+GROUP BY id_excesso"""
+
+UNMATCHED_EVENTS_BY_PLATE = "WITH " + PAIRS_CTE + """
+SELECT upper(rtrim(cd_placa)) AS placa, CAST(dh_excesso_velocidade AS DATE) AS dt, count(DISTINCT id_excesso) AS n_eventos
+FROM pairs WHERE dh_excesso_velocidade IS NOT NULL AND id_excesso NOT IN (
+  SELECT id_excesso FROM pairs WHERE dh_ini_mov IS NOT NULL)
+GROUP BY 1, 2"""

@@ -53,7 +53,7 @@ def _canon(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return float(f"{v:.9g}")
     if isinstance(v, (list, tuple)):
         return tuple(_canon(x) for x in v)
     return v
