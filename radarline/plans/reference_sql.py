@@ -341,3 +341,133 @@ SELECT upper(rtrim(cd_placa)) AS placa, CAST(dh_excesso_velocidade AS DATE) AS d
 FROM pairs WHERE dh_excesso_velocidade IS NOT NULL AND id_excesso NOT IN (
   SELECT id_excesso FROM pairs WHERE dh_ini_mov IS NOT NULL)
 GROUP BY 1, 2"""
+
+
+# ---------------------------------------------------------------- audits
+
+UNATTRIBUTED_VIOLATIONS = "WITH " + VIOLATION_ROWS_CTE + """,
+wk AS (SELECT * FROM vrows WHERE CAST(dh_excesso_velocidade AS DATE) BETWEEN DATE '{as_of}' - 7 AND DATE '{as_of}' - 1),
+pe AS (
+  SELECT id_excesso, bool_or(nm_resolvido IS NOT NULL AND rtrim(nm_resolvido) <> '') AS named,
+    bool_or(sessao_ini IS NOT NULL) AS covered, any_value(ds_obra) AS ds_obra, any_value(cd_placa) AS cd_placa
+  FROM wk GROUP BY id_excesso
+)
+SELECT upper(rtrim(ds_obra)) AS obra, upper(rtrim(cd_placa)) AS placa, count(*) AS n_eventos,
+  count(*) FILTER (WHERE NOT covered) AS n_sem_sessao
+FROM pe WHERE NOT named GROUP BY 1, 2"""
+
+OVERLAPPING_SESSIONS = """
+WITH s AS (
+  SELECT DISTINCT * FROM driver_sessions
+  WHERE cd_placa IS NOT NULL AND dh_ini_mov IS NOT NULL AND dh_ult_mov IS NOT NULL AND dh_ini_mov <= dh_ult_mov
+), k AS (
+  SELECT *, upper(rtrim(cd_placa)) AS placa,
+    row_number() OVER (ORDER BY dh_ini_mov NULLS FIRST, dh_ult_mov NULLS FIRST, nm_colaborador NULLS FIRST,
+                       cd_ibutton NULLS FIRST, cd_placa NULLS FIRST) AS rk
+  FROM s
+)
+SELECT a.placa, a.dh_ini_mov AS ini_a, a.dh_ult_mov AS fim_a, a.nm_colaborador AS motorista_a, a.cd_ibutton AS chave_a,
+  b.dh_ini_mov AS ini_b, b.dh_ult_mov AS fim_b, b.nm_colaborador AS motorista_b, b.cd_ibutton AS chave_b,
+  CASE WHEN greatest(a.dh_ini_mov, b.dh_ini_mov) = least(a.dh_ult_mov, b.dh_ult_mov) THEN 'touching'
+       ELSE 'overlap' END AS tipo
+FROM k a JOIN k b ON a.placa = b.placa AND a.rk < b.rk
+  AND a.dh_ini_mov <= b.dh_ult_mov AND b.dh_ini_mov <= a.dh_ult_mov"""
+
+CATEGORY_AUDIT = """
+WITH heavy AS (
+  SELECT DISTINCT upper(rtrim(ds_categoria)) AS cat FROM category_history
+  WHERE ds_categoria IS NOT NULL AND NOT contains(upper(rtrim(ds_categoria)), 'LEVE')
+    AND NOT contains(upper(rtrim(ds_categoria)), 'PICKUP MEDIA')
+), e AS (SELECT ds_categoria, count(DISTINCT id_excesso) AS n FROM speed_events GROUP BY 1),
+h AS (SELECT ds_categoria, count(*) AS n FROM category_history GROUP BY 1),
+u AS (
+  SELECT coalesce(e.ds_categoria, h.ds_categoria) AS ds_categoria, coalesce(e.n, 0) AS n_eventos,
+    coalesce(h.n, 0) AS n_historico
+  FROM e FULL OUTER JOIN h ON e.ds_categoria IS NOT DISTINCT FROM h.ds_categoria
+)
+SELECT ds_categoria, upper(rtrim(ds_categoria)) AS categoria_norm,
+  CASE WHEN ds_categoria IS NULL THEN 'unknown'
+       WHEN contains(upper(rtrim(ds_categoria)), 'LEVE') OR contains(upper(rtrim(ds_categoria)), 'PICKUP MEDIA')
+         THEN 'light'
+       WHEN upper(rtrim(ds_categoria)) IN (SELECT cat FROM heavy) THEN 'heavy' ELSE 'unlisted' END AS classe,
+  n_eventos, n_historico
+FROM u"""
+
+RECIPIENT_COVERAGE_AUDIT = "WITH " + WEEKLY_ROWS_CTE + "," + DIRECTORY_CTE + """,
+g AS (SELECT upper(rtrim(obra)) AS obra, count(*) AS n FROM directory GROUP BY 1),
+ev AS (SELECT upper(rtrim(ds_obra)) AS obra, count(DISTINCT id_excesso) AS n FROM weekly WHERE ds_obra IS NOT NULL GROUP BY 1)
+SELECT coalesce(g.obra, ev.obra) AS obra, coalesce(g.n, 0) AS n_grupos, coalesce(ev.n, 0) AS n_eventos,
+  CASE WHEN coalesce(g.n, 0) = 0 THEN 'sem_destinatarios' WHEN coalesce(ev.n, 0) = 0 THEN 'sem_eventos'
+       ELSE 'ok' END AS situacao
+FROM g FULL OUTER JOIN ev ON g.obra = ev.obra"""
+
+CONTACT_ADDRESS_QUALITY = """
+WITH cells AS (
+  SELECT contact_id, 'email1' AS coluna, email1 AS valor FROM site_contacts WHERE email1 IS NOT NULL
+  UNION ALL SELECT contact_id, 'email2', email2 FROM site_contacts WHERE email2 IS NOT NULL
+  UNION ALL SELECT contact_id, 'email3', email3 FROM site_contacts WHERE email3 IS NOT NULL
+), p AS (
+  SELECT *, list_transform(regexp_split_to_array(valor, '[;,]'),
+                           lambda x: regexp_replace(x, '^""" + WS + "+|" + WS + """+$', '', 'g')) AS pieces
+  FROM cells
+), q AS (
+  SELECT *, list_filter(pieces, lambda x: x <> '') AS filled FROM p
+)
+SELECT contact_id, coluna, valor, CAST(len(filled) AS INTEGER) AS n_enderecos,
+  CASE WHEN len(filled) = 0 THEN 'vazio'
+       WHEN len(list_filter(filled, lambda x: NOT regexp_full_match(x, '[^@\\s]+@[^@\\s]+\\.[^@\\s]+')
+                                        OR regexp_matches(x, '""" + WS + """'))) > 0 THEN 'invalido'
+       WHEN len(pieces) > 1 THEN 'multiplo'
+       WHEN regexp_replace(valor, '^""" + WS + "+|" + WS + """+$', '', 'g') <> valor THEN 'espacos'
+       ELSE 'ok' END AS problema
+FROM q"""
+
+NAMESAKE_REPORT = """
+SELECT upper(rtrim(nm_colaborador)) AS motorista, upper(rtrim(ds_obra)) AS obra,
+  list_sort(list(DISTINCT id_colaborador)) AS ids, count(DISTINCT id_excesso) AS n_eventos
+FROM speed_events
+WHERE nm_colaborador IS NOT NULL AND rtrim(nm_colaborador) <> '' AND id_colaborador IS NOT NULL
+GROUP BY 1, 2 HAVING count(DISTINCT id_colaborador) >= 2"""
+
+IBUTTON_NAME_CONFLICTS = """
+SELECT cd_ibutton, list_sort(list(DISTINCT upper(rtrim(nm_colaborador)))) AS nomes, count(*) AS n_sessoes
+FROM driver_sessions WHERE cd_ibutton IS NOT NULL AND nm_colaborador IS NOT NULL
+GROUP BY cd_ibutton HAVING count(DISTINCT upper(rtrim(nm_colaborador))) >= 2"""
+
+DUPLICATE_EVENT_AUDIT = """
+SELECT CAST(dh_carga AS DATE) AS dt_carga, count(*) AS linhas, count(DISTINCT id_excesso) AS ids_distintos,
+  count(*) - count(DISTINCT id_excesso) AS copias_extras
+FROM speed_events GROUP BY 1"""
+
+SITE_NAME_RECONCILIATION = "WITH " + DIRECTORY_CTE + """,
+g AS (SELECT upper(rtrim(obra)) AS k, list_sort(list(obra)) AS grupos FROM directory GROUP BY 1)
+SELECT e.ds_obra, upper(rtrim(e.ds_obra)) AS obra_norm, count(DISTINCT e.id_excesso) AS n_eventos,
+  coalesce(any_value(g.grupos), []) AS grupos
+FROM speed_events e LEFT JOIN g ON upper(rtrim(e.ds_obra)) = g.k
+WHERE e.ds_obra IS NOT NULL GROUP BY e.ds_obra"""
+
+CATEGORY_BACKFILL_FROM_HISTORY = """
+WITH ev AS (SELECT DISTINCT id_excesso, cd_placa, dh_excesso_velocidade, ds_categoria FROM speed_events),
+cand AS (
+  SELECT ev.id_excesso, upper(rtrim(h.ds_categoria)) AS cat, h.dt_inicio
+  FROM ev JOIN category_history h ON upper(rtrim(h.cd_placa)) = upper(rtrim(ev.cd_placa))
+   AND h.ds_categoria IS NOT NULL AND h.dt_inicio <= CAST(ev.dh_excesso_velocidade AS DATE)
+   AND (h.dt_fim IS NULL OR CAST(ev.dh_excesso_velocidade AS DATE) <= h.dt_fim)
+  WHERE ev.ds_categoria IS NULL OR rtrim(ev.ds_categoria) = ''
+), best AS (
+  SELECT id_excesso, cat FROM (
+    SELECT *, row_number() OVER (PARTITION BY id_excesso ORDER BY dt_inicio DESC, cat ASC) AS rn FROM cand
+  ) WHERE rn = 1
+)
+SELECT ev.id_excesso,
+  CASE WHEN ev.ds_categoria IS NOT NULL AND rtrim(ev.ds_categoria) <> '' THEN ev.ds_categoria ELSE best.cat END AS categoria,
+  CASE WHEN ev.ds_categoria IS NOT NULL AND rtrim(ev.ds_categoria) <> '' THEN 'evento'
+       WHEN best.cat IS NOT NULL THEN 'historico' ELSE 'nenhuma' END AS origem
+FROM ev LEFT JOIN best ON ev.id_excesso = best.id_excesso"""
+
+PLATE_DRIVER_COUNTS = """
+SELECT upper(rtrim(cd_placa)) AS placa, CAST(date_trunc('week', CAST(dh_ini_mov AS DATE)) AS DATE) AS semana,
+  count(*) AS n_sessoes, count(DISTINCT upper(rtrim(nm_colaborador))) AS n_motoristas
+FROM driver_sessions
+WHERE cd_placa IS NOT NULL AND dh_ini_mov IS NOT NULL AND dh_ult_mov IS NOT NULL AND dh_ini_mov <= dh_ult_mov
+GROUP BY 1, 2"""
