@@ -471,3 +471,74 @@ SELECT upper(rtrim(cd_placa)) AS placa, CAST(date_trunc('week', CAST(dh_ini_mov
 FROM driver_sessions
 WHERE cd_placa IS NOT NULL AND dh_ini_mov IS NOT NULL AND dh_ult_mov IS NOT NULL AND dh_ini_mov <= dh_ult_mov
 GROUP BY 1, 2"""
+
+
+# ---------------------------------------------------------------- report date ranges
+
+TAGGED_CTE = VIOLATION_ROWS_CTE + """,
+dates AS (
+  SELECT CAST(d AS DATE) AS as_of FROM generate_series(CAST(DATE '{first}' AS TIMESTAMP),
+    CAST(DATE '{last}' AS TIMESTAMP), INTERVAL '{step}' DAY) t(d)
+),
+tagged AS (
+  SELECT v.*, dates.as_of FROM vrows v JOIN dates
+    ON CAST(v.dh_excesso_velocidade AS DATE) BETWEEN dates.as_of - 7 AND dates.as_of - 1
+)"""
+
+RANKED_CTE = TAGGED_CTE + """,
+det AS (
+  SELECT * FROM tagged WHERE """ + DURATION_SECONDS + """ >= 30
+    AND nm_resolvido IS NOT NULL AND rtrim(nm_resolvido) <> ''
+),
+ranked AS (
+  SELECT * FROM (
+    SELECT as_of, upper(rtrim(nm_resolvido)) AS kn, upper(rtrim(ds_obra)) AS ks, min(nm_resolvido) AS nm,
+      min(ds_obra) AS obra, count(*) AS qtd,
+      row_number() OVER (PARTITION BY as_of ORDER BY count(*) DESC, upper(rtrim(nm_resolvido)) ASC,
+                         upper(rtrim(ds_obra)) ASC NULLS LAST) AS pos
+    FROM det GROUP BY as_of, upper(rtrim(nm_resolvido)), upper(rtrim(ds_obra))
+  ) WHERE pos <= 20
+)"""
+
+WEEKLY_TOP_DRIVERS_HISTORY = "WITH " + RANKED_CTE + """
+SELECT as_of, CAST(pos AS INTEGER) AS posicao, nm AS nm_colaborador, obra AS ds_obra, qtd AS qtd_excesso_semana
+FROM ranked"""
+
+RANK_MOVEMENT = "WITH " + RANKED_CTE + """,
+a AS (SELECT * FROM ranked WHERE as_of = DATE '{last}'),
+b AS (SELECT * FROM ranked WHERE as_of = DATE '{first}')
+SELECT coalesce(a.kn, b.kn) AS motorista, CASE WHEN a.kn IS NOT NULL THEN a.ks ELSE b.ks END AS obra,
+  CAST(a.pos AS INTEGER) AS posicao_atual, a.qtd AS qtd_atual, CAST(b.pos AS INTEGER) AS posicao_anterior,
+  b.qtd AS qtd_anterior
+FROM a FULL OUTER JOIN b ON a.kn = b.kn AND a.ks IS NOT DISTINCT FROM b.ks"""
+
+REPEAT_OFFENDERS = "WITH " + RANKED_CTE + """,
+idx AS (
+  SELECT kn, ks, as_of, qtd, CAST((as_of - DATE '{first}') / 7 AS BIGINT) AS i FROM ranked
+),
+isl AS (
+  SELECT *, i - row_number() OVER (PARTITION BY kn, ks ORDER BY i) AS island FROM idx
+)
+SELECT kn AS motorista, ks AS obra, min(as_of) AS inicio, max(as_of) AS fim, CAST(count(*) AS INTEGER) AS n_semanas,
+  sum(qtd) AS total
+FROM isl GROUP BY kn, ks, island HAVING count(*) >= 3"""
+
+LATE_ARRIVAL_AUDIT = "WITH " + TAGGED_CTE + """,
+pe AS (
+  SELECT as_of, id_excesso, any_value(ds_obra) AS ds_obra, any_value(dh_carga) AS dh_carga FROM tagged
+  GROUP BY as_of, id_excesso
+)
+SELECT as_of, upper(rtrim(ds_obra)) AS obra, count(*) AS n_eventos,
+  count(*) FILTER (WHERE dh_carga >= CAST(as_of AS TIMESTAMP)) AS n_atrasados
+FROM pe GROUP BY 1, 2"""
+
+REPORT_RESTATEMENT = "WITH " + WEEKLY_ROWS_CTE.replace(
+    "ibutton_resolvido AS id_ibutton,", "ibutton_resolvido AS id_ibutton, dh_carga,") + """,
+det AS (
+  SELECT * FROM weekly WHERE """ + DURATION_SECONDS + """ >= 30
+    AND nm_colaborador IS NOT NULL AND rtrim(nm_colaborador) <> ''
+)
+SELECT upper(rtrim(nm_colaborador)) AS motorista, upper(rtrim(ds_obra)) AS obra,
+  count(*) FILTER (WHERE dh_carga < CAST(DATE '{as_of}' AS TIMESTAMP)) AS qtd_relatorio, count(*) AS qtd_final
+FROM det GROUP BY 1, 2
+HAVING count(*) FILTER (WHERE dh_carga < CAST(DATE '{as_of}' AS TIMESTAMP)) <> count(*)"""
