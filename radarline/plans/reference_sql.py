@@ -542,3 +542,51 @@ SELECT upper(rtrim(nm_colaborador)) AS motorista, upper(rtrim(ds_obra)) AS obra,
   count(*) FILTER (WHERE dh_carga < CAST(DATE '{as_of}' AS TIMESTAMP)) AS qtd_relatorio, count(*) AS qtd_final
 FROM det GROUP BY 1, 2
 HAVING count(*) FILTER (WHERE dh_carga < CAST(DATE '{as_of}' AS TIMESTAMP)) <> count(*)"""
+
+
+# ---------------------------------------------------------------- ingestion and exports
+
+INGEST_SPEED_EVENTS = """
+SELECT *, CAST(dh_excesso_velocidade AS DATE) AS dt_excesso,
+  TRY_CAST(""" + DURATION_SECONDS + """ AS INTEGER) AS duracao_s
+FROM speed_events WHERE dh_excesso_velocidade IS NOT NULL AND nu_velocidade IS NOT NULL"""
+
+SPEED_EVENTS_QUARANTINE = """
+SELECT id_excesso, cd_placa, dh_excesso_velocidade, nu_velocidade, dh_carga,
+  CASE WHEN dh_excesso_velocidade IS NULL THEN 'missing_time' ELSE 'missing_speed' END AS reason
+FROM speed_events WHERE dh_excesso_velocidade IS NULL OR nu_velocidade IS NULL"""
+
+INGEST_DRIVER_SESSIONS = """
+SELECT *, upper(rtrim(cd_placa)) AS placa_norm FROM driver_sessions
+WHERE cd_placa IS NOT NULL AND dh_ini_mov IS NOT NULL AND dh_ult_mov IS NOT NULL AND dh_ini_mov <= dh_ult_mov"""
+
+DRIVER_SESSIONS_QUARANTINE = """
+SELECT * FROM (
+  SELECT *, CASE WHEN cd_placa IS NULL THEN 'missing_plate' WHEN dh_ini_mov IS NULL THEN 'missing_start'
+    WHEN dh_ult_mov IS NULL THEN 'missing_end' WHEN dh_ini_mov > dh_ult_mov THEN 'inverted' END AS reason
+  FROM driver_sessions
+) WHERE reason IS NOT NULL"""
+
+INGEST_SITE_CONTACTS = """
+SELECT contact_id, centro_de_custo AS CENTRO_DE_CUSTO, regional AS REGIONAL, email1 AS EMAIL1, gerente AS GERENTE,
+  email2 AS EMAIL2, transporte AS TRANSPORTE, email3 AS EMAIL3
+FROM site_contacts"""
+
+INCREMENTAL_EVENT_LOAD = "SELECT DISTINCT * FROM speed_events"
+
+EXPORT_WEEKLY_DETAIL = WEEKLY_VIOLATION_DETAIL
+EXPORT_SITE_DETAIL = SITE_WEEKLY_DETAIL
+
+RECIPIENT_SPLIT = "WITH " + DIRECTORY_CTE + """
+SELECT obra, CAST(pos AS INTEGER) AS pos, regexp_replace(piece, '^""" + WS + "+|" + WS + """+$', '', 'g') AS endereco
+FROM (SELECT obra, unnest(regexp_split_to_array(emails, '[;,]')) AS piece,
+             generate_subscripts(regexp_split_to_array(emails, '[;,]'), 1) AS pos FROM directory)"""
+
+RECIPIENT_DIGEST = "WITH " + SITE_DETAIL_CTE + """,
+sent AS (SELECT DISTINCT obra FROM site_detail),
+pieces AS (
+  SELECT d.obra, regexp_replace(unnest(regexp_split_to_array(d.emails, '[;,]')), '^""" + WS + "+|" + WS + """+$', '', 'g') AS endereco
+  FROM directory d JOIN sent s ON d.obra = s.obra
+),
+addr AS (SELECT DISTINCT obra, endereco FROM pieces WHERE endereco <> '')
+SELECT endereco, list_sort(list(obra)) AS obras, count(*) AS n_mensagens FROM addr GROUP BY endereco"""

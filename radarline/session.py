@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -67,3 +68,9 @@ def output_root(spark: SparkSession) -> str:
 def fresh_output(spark: SparkSession, name: str) -> str:
     """A new folder under the output root for one run of a job."""
     return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+def job_root(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Output folder of a job over one set of input tables (stable across runs, distinct per source)."""
+    key = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{output_root(spark)}/{job}/{key}"
