@@ -590,3 +590,65 @@ pieces AS (
 ),
 addr AS (SELECT DISTINCT obra, endereco FROM pieces WHERE endereco <> '')
 SELECT endereco, list_sort(list(obra)) AS obras, count(*) AS n_mensagens FROM addr GROUP BY endereco"""
+
+
+# ---------------------------------------------------------------- fleet usage
+
+VALID_SESSIONS = """
+SELECT * FROM driver_sessions
+WHERE cd_placa IS NOT NULL AND dh_ini_mov IS NOT NULL AND dh_ult_mov IS NOT NULL AND dh_ini_mov <= dh_ult_mov"""
+
+# Week pieces of each interval, then the union per (key, week) by gaps and islands.
+UNION_HOURS_CTE = """
+pieces AS (
+  SELECT k, CAST(w AS DATE) AS semana, greatest(s, w) AS a, least(e, w + INTERVAL 7 DAY) AS b
+  FROM (SELECT k, s, e, unnest(generate_series(date_trunc('week', s), date_trunc('week', e), INTERVAL 7 DAY)) AS w
+        FROM iv)
+),
+flag AS (
+  SELECT *, CASE WHEN max(b) OVER (PARTITION BY k, semana ORDER BY a, b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                      IS NULL OR a > max(b) OVER (PARTITION BY k, semana ORDER BY a, b
+                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            THEN 1 ELSE 0 END AS fresh
+  FROM pieces WHERE b >= a
+),
+isl AS (SELECT *, sum(fresh) OVER (PARTITION BY k, semana ORDER BY a, b ROWS UNBOUNDED PRECEDING) AS island FROM flag),
+spans AS (SELECT k, semana, island, min(a) AS a, max(b) AS b FROM isl GROUP BY 1, 2, 3),
+hours AS (SELECT k, semana, sum(epoch_us(b) - epoch_us(a)) / 3600000000.0 AS horas FROM spans GROUP BY 1, 2)"""
+
+DRIVER_HOURS = """
+WITH iv AS (
+  SELECT upper(rtrim(nm_colaborador)) AS k, dh_ini_mov AS s, dh_ult_mov AS e FROM (""" + VALID_SESSIONS + """)
+  WHERE nm_colaborador IS NOT NULL
+),""" + UNION_HOURS_CTE + """
+SELECT k AS motorista, semana, horas FROM hours WHERE horas > 0"""
+
+EXPOSURE_RATE = "WITH " + ALL_VIOLATIONS_CTE + """,
+iv AS (SELECT upper(rtrim(cd_placa)) AS k, dh_ini_mov AS s, dh_ult_mov AS e FROM (""" + VALID_SESSIONS + """)),""" + UNION_HOURS_CTE + """,
+cnt AS (SELECT upper(rtrim(cd_placa)) AS placa, semana, count(DISTINCT id_excesso) AS n FROM av GROUP BY 1, 2),
+j AS (
+  SELECT coalesce(h.k, c.placa) AS placa, coalesce(h.semana, c.semana) AS semana, coalesce(h.horas, 0.0) AS horas,
+    coalesce(c.n, 0) AS n_eventos
+  FROM hours h FULL OUTER JOIN cnt c ON h.k = c.placa AND h.semana = c.semana
+)
+SELECT placa, semana, horas, n_eventos, CASE WHEN horas > 0 THEN 100.0 * n_eventos / horas END AS taxa
+FROM j WHERE horas > 0 OR n_eventos > 0"""
+
+SPEEDING_EPISODES = "WITH " + ALL_VIOLATIONS_CTE + """,
+ev AS (
+  SELECT id_excesso, upper(rtrim(any_value(cd_placa))) AS placa, any_value(dh_excesso_velocidade) AS t,
+    any_value(nu_velocidade) AS v FROM av GROUP BY id_excesso
+),
+fl AS (
+  SELECT *, CASE WHEN lag(t) OVER (PARTITION BY placa ORDER BY t) IS NULL
+                   OR t - lag(t) OVER (PARTITION BY placa ORDER BY t) > INTERVAL 10 MINUTE THEN 1 ELSE 0 END AS fresh
+  FROM ev
+),
+ep AS (SELECT *, sum(fresh) OVER (PARTITION BY placa ORDER BY t ROWS UNBOUNDED PRECEDING) AS e FROM fl)
+SELECT placa, min(t) AS inicio, max(t) AS fim, count(*) AS n_eventos, max(v) AS velocidade_max
+FROM ep GROUP BY placa, e"""
+
+APPROX_HEAVY_PLATES = "WITH " + WEEKLY_ROWS_CTE + """,
+ev AS (SELECT id_excesso, any_value(cd_placa) AS cd_placa FROM weekly GROUP BY id_excesso)
+SELECT upper(rtrim(cd_placa)) AS placa, count(*) AS n_aprox FROM ev GROUP BY 1
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM ev)"""
