@@ -28,10 +28,20 @@ def heavy_categories(history: DataFrame, cfg: ReportConfig = ReportConfig(), cou
     return heavy.select(norm(c).alias("categoria")).distinct()
 
 
-def with_vehicle_class(events: DataFrame, history: DataFrame, cfg: ReportConfig = ReportConfig(),
-                       category: str = "ds_categoria") -> DataFrame:
-    """Add ``classe`` and ``limite`` to each event row; no row is added or dropped."""
-    heavy = broadcast_if_small(heavy_categories(history, cfg).withColumnRenamed("categoria", "_heavy_cat"))
+def heavy_lookup(history: DataFrame, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """The heavy-category list as a join side (column ``_heavy_cat``), broadcast when proven small."""
+    return broadcast_if_small(heavy_categories(history, cfg).withColumnRenamed("categoria", "_heavy_cat"))
+
+
+def with_vehicle_class(events: DataFrame, history: DataFrame | None, cfg: ReportConfig = ReportConfig(),
+                       category: str = "ds_categoria", heavy: DataFrame | None = None) -> DataFrame:
+    """Add ``classe`` and ``limite`` to each event row; no row is added or dropped.
+
+    ``heavy`` is a precomputed :func:`heavy_lookup` (for repeated use, as in
+    a stream); otherwise it is derived from ``history``.
+    """
+    if heavy is None:
+        heavy = heavy_lookup(history, cfg)
     joined = events.join(heavy, norm(category) == F.col("_heavy_cat"), "left")
     cat = F.col(category)
     classe = (F.when(cat.isNull(), F.lit(UNKNOWN))

@@ -33,7 +33,9 @@ def episodes(df: DataFrame, key: str, ts: str, value: str, gap_minutes: float =
     prev = F.coalesce(F.col("_prev"), F.col("_prev_bucket_last"))
     ev = ev.withColumn("_start", prev.isNull() | ((F.col("_us") - prev) > gap_us))
 
-    running = Window.partitionBy(key, "_b").orderBy("_us").rowsBetween(Window.unboundedPreceding, 0)
+    # A range frame includes every event at the same instant, so simultaneous
+    # events always share an episode whatever their order among themselves.
+    running = Window.partitionBy(key, "_b").orderBy("_us").rangeBetween(Window.unboundedPreceding, 0)
     ev = ev.withColumn("_ep", F.max(F.when(F.col("_start"), F.col("_us"))).over(running))
     starts = ev.groupBy(key, "_b").agg(F.max(F.when(F.col("_start"), F.col("_us"))).alias("_bucket_start"))
     carried = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

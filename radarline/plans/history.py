@@ -31,10 +31,15 @@ EXTRA_COLUMNS = ("cd_ano_mes", "cd_filial", "centrodecusto", "id_superior", "nm_
                  "nm_cidade", "ds_endereco", "hr_duracao", "dh_carga")
 
 
-def all_violations(events: DataFrame, sessions: DataFrame, history: DataFrame,
-                   cfg: ReportConfig = ReportConfig(), extra: bool = False) -> DataFrame:
-    """One row per (event, resolved driver name) over all dates; NULL names count as one value."""
-    rows = V.resolved_violations(events.where(F.col(TS).isNotNull()), sessions, history, cfg)
+def all_violations(events: DataFrame, sessions: DataFrame, history: DataFrame | None,
+                   cfg: ReportConfig = ReportConfig(), extra: bool = False,
+                   window: tuple[dt.date, dt.date] | None = None, heavy: DataFrame | None = None) -> DataFrame:
+    """One row per (event, resolved driver name) over all dates; NULL names count as one value.
+
+    ``window`` (first, last day) restricts events and sessions to those days,
+    e.g. to the span of one micro-batch.
+    """
+    rows = V.resolved_violations(events.where(F.col(TS).isNotNull()), sessions, history, cfg, window, heavy)
     carried = [c for c in ("cd_placa", "ds_obra", TS, "nu_velocidade", "ds_categoria", "limite")]
     if extra:
         carried += list(EXTRA_COLUMNS)

@@ -644,7 +644,8 @@ fl AS (
                    OR t - lag(t) OVER (PARTITION BY placa ORDER BY t) > INTERVAL 10 MINUTE THEN 1 ELSE 0 END AS fresh
   FROM ev
 ),
-ep AS (SELECT *, sum(fresh) OVER (PARTITION BY placa ORDER BY t ROWS UNBOUNDED PRECEDING) AS e FROM fl)
+ep AS (SELECT *, sum(fresh) OVER (PARTITION BY placa ORDER BY t RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS e
+       FROM fl)
 SELECT placa, min(t) AS inicio, max(t) AS fim, count(*) AS n_eventos, max(v) AS velocidade_max
 FROM ep GROUP BY placa, e"""
 
@@ -652,3 +653,11 @@ APPROX_HEAVY_PLATES = "WITH " + WEEKLY_ROWS_CTE + """,
 ev AS (SELECT id_excesso, any_value(cd_placa) AS cd_placa FROM weekly GROUP BY id_excesso)
 SELECT upper(rtrim(cd_placa)) AS placa, count(*) AS n_aprox FROM ev GROUP BY 1
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM ev)"""
+
+SITE_DAILY_COUNTS = "WITH " + CLASSIFIED_EVENTS_CTE + """,
+tev AS (SELECT id_excesso, any_value(ds_obra) AS ds_obra, any_value(dh_excesso_velocidade) AS t
+        FROM speed_events WHERE dh_excesso_velocidade IS NOT NULL GROUP BY id_excesso)
+SELECT upper(rtrim(tev.ds_obra)) AS obra, CAST(tev.t AS DATE) AS dt, count(DISTINCT tev.id_excesso) AS n_eventos
+FROM tev JOIN cls2 USING (id_excesso)
+WHERE cls2.limite IS NOT NULL AND cls2.nu_velocidade IS NOT NULL AND cls2.nu_velocidade >= cls2.limite
+GROUP BY 1, 2"""

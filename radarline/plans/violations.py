@@ -51,7 +51,8 @@ def within_days(window: tuple[dt.date, dt.date], ts: str = TS):
 
 def resolved_violations(events: DataFrame, sessions: DataFrame, history: DataFrame,
                         cfg: ReportConfig = ReportConfig(),
-                        window: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+                        window: tuple[dt.date, dt.date] | None = None,
+                        heavy: DataFrame | None = None) -> DataFrame:
     """Violation rows, one per (event row, covering session row), with resolved name and key.
 
     Keeps every event column; ``nm_colaborador`` and ``id_ibutton`` are the
@@ -62,7 +63,7 @@ def resolved_violations(events: DataFrame, sessions: DataFrame, history: DataFra
     if window is not None:
         ev = ev.where(within_days(window))
     ev = ev.where(F.col("nu_velocidade") >= F.lit(float(cfg.min_speed)))
-    ev = with_vehicle_class(ev, history, cfg).where(is_violation())
+    ev = with_vehicle_class(ev, history, cfg, heavy=heavy).where(is_violation())
     joined = interval_left_join(ev, sessions, SESSION_PAYLOAD, window=window)
     return (joined
             .withColumn("nm_colaborador", fallback_if_blank("nm_colaborador", "sessao_nm_colaborador"))
