@@ -3,7 +3,8 @@
 Intervals are first cut at week boundaries ([Monday 00:00, next Monday
 00:00)), so each (key, week) group is bounded by the time a week holds;
 within a group the union is found by sorting on start and starting a new
-island whenever a start lies after every earlier end. Overlapping and
+island whenever a start lies after every earlier end (pieces with the same
+start are merged first, so the sort order is total). Overlapping and
 repeated intervals therefore count once.
 """
 
@@ -27,7 +28,10 @@ def cut_at_weeks(df: DataFrame, start: str, end: str) -> DataFrame:
 def union_length_per_week(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """Hours covered by the union of each key's intervals in each calendar week (key, semana, horas)."""
     pieces = cut_at_weeks(df.select(key, start, end), start, end).where(F.col("_e") >= F.col("_s"))
-    w = Window.partitionBy(key, "semana").orderBy("_s", "_e")
+    # Pieces sharing a start collapse to the longest one: the union is the same
+    # and the order by start becomes total, so islands never depend on ties.
+    pieces = pieces.groupBy(key, "semana", "_s").agg(F.max("_e").alias("_e"))
+    w = Window.partitionBy(key, "semana").orderBy("_s")
     prev_end = F.max("_e").over(w.rowsBetween(Window.unboundedPreceding, -1))
     flagged = pieces.withColumn("_new", F.when(prev_end.isNull() | (F.col("_s") > prev_end), 1).otherwise(0))
     islands = flagged.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))

@@ -605,14 +605,15 @@ pieces AS (
   FROM (SELECT k, s, e, unnest(generate_series(date_trunc('week', s), date_trunc('week', e), INTERVAL 7 DAY)) AS w
         FROM iv)
 ),
+starts AS (SELECT k, semana, a, max(b) AS b FROM pieces WHERE b >= a GROUP BY k, semana, a),
 flag AS (
-  SELECT *, CASE WHEN max(b) OVER (PARTITION BY k, semana ORDER BY a, b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-                      IS NULL OR a > max(b) OVER (PARTITION BY k, semana ORDER BY a, b
+  SELECT *, CASE WHEN max(b) OVER (PARTITION BY k, semana ORDER BY a ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                      IS NULL OR a > max(b) OVER (PARTITION BY k, semana ORDER BY a
                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
             THEN 1 ELSE 0 END AS fresh
-  FROM pieces WHERE b >= a
+  FROM starts
 ),
-isl AS (SELECT *, sum(fresh) OVER (PARTITION BY k, semana ORDER BY a, b ROWS UNBOUNDED PRECEDING) AS island FROM flag),
+isl AS (SELECT *, sum(fresh) OVER (PARTITION BY k, semana ORDER BY a ROWS UNBOUNDED PRECEDING) AS island FROM flag),
 spans AS (SELECT k, semana, island, min(a) AS a, max(b) AS b FROM isl GROUP BY 1, 2, 3),
 hours AS (SELECT k, semana, sum(epoch_us(b) - epoch_us(a)) / 3600000000.0 AS horas FROM spans GROUP BY 1, 2)"""
 

@@ -76,3 +76,14 @@ def assert_same(df, tables_dir: str, sql: str) -> None:
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for a, b in zip(got, want):
         assert a == b, f"{a} != {b}"
+
+
+@pytest.fixture(scope="session")
+def edge_dir(spark):
+    from edge_tables import write_edge_tables
+    return write_edge_tables(spark, tempfile.mkdtemp(prefix="radarline-edge-"))
+
+
+@pytest.fixture()
+def out_dir():
+    return tempfile.mkdtemp(prefix="radarline-out-")
