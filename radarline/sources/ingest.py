@@ -48,21 +48,23 @@ def session_rejects(sessions: DataFrame) -> DataFrame:
     return sessions.select(*DRIVER_SESSIONS.names, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def ingest_events(spark: SparkSession, tables_dir: str, target: str) -> tuple[str, str]:
-    """Write the clean event table (partitioned by event date) and its quarantine."""
+def ingest_events(spark: SparkSession, tables_dir: str, target: str, clean: bool = True) -> tuple[str, str]:
+    """Write the quarantine of the events and, unless ``clean`` is off, the clean table by event date."""
     events = read_table(spark, tables_dir, "speed_events")
     clean_path, reject_path = f"{target}/speed_events", f"{target}/speed_events_quarantine"
-    (clean_events(events).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("dt_excesso").parquet(clean_path))
+    if clean:
+        (clean_events(events).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("dt_excesso").parquet(clean_path))
     event_rejects(events).write.mode("overwrite").parquet(reject_path)
     return clean_path, reject_path
 
 
-def ingest_sessions(spark: SparkSession, tables_dir: str, target: str) -> tuple[str, str]:
-    """Write the valid sessions and the rejected ones with their reason."""
+def ingest_sessions(spark: SparkSession, tables_dir: str, target: str, clean: bool = True) -> tuple[str, str]:
+    """Write the rejected sessions with their reason and, unless ``clean`` is off, the valid ones."""
     sessions = read_table(spark, tables_dir, "driver_sessions")
     clean_path, reject_path = f"{target}/driver_sessions", f"{target}/driver_sessions_quarantine"
-    clean_sessions(sessions).write.mode("overwrite").parquet(clean_path)
+    if clean:
+        clean_sessions(sessions).write.mode("overwrite").parquet(clean_path)
     session_rejects(sessions).write.mode("overwrite").parquet(reject_path)
     return clean_path, reject_path
 
@@ -80,7 +82,7 @@ def ingest_speed_events_job(spark: SparkSession, tables_dir: str, target: str |
 def speed_events_quarantine_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """The event rows set aside at load, with the reason."""
     root = target or job_root(spark, "ingest", tables_dir)
-    _, reject_path = ingest_events(spark, tables_dir, root)
+    _, reject_path = ingest_events(spark, tables_dir, root, clean=False)
     return spark.read.parquet(reject_path)
 
 
@@ -94,7 +96,7 @@ def ingest_driver_sessions_job(spark: SparkSession, tables_dir: str, target: str
 def driver_sessions_quarantine_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Sessions that can never cover an event, with the first failing reason."""
     root = target or job_root(spark, "ingest", tables_dir)
-    _, reject_path = ingest_sessions(spark, tables_dir, root)
+    _, reject_path = ingest_sessions(spark, tables_dir, root, clean=False)
     return spark.read.parquet(reject_path)
 
 

@@ -52,5 +52,5 @@ def test_norm_and_blank(spark):
 
 
 def test_split_recipients_strips_unicode_space(spark):
-    df = spark.createDataFrame([("a@x.com ;\tb@x.com,, c@x.com",)], "s string")
+    df = spark.createDataFrame([("a@x.com ;\tb@x.com,,\u00a0c@x.com",)], "s string")
     assert df.select(split_recipients("s")).first()[0] == ["a@x.com", "b@x.com", "", "c@x.com"]
