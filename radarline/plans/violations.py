@@ -78,11 +78,24 @@ def weekly_violations(events: DataFrame, sessions: DataFrame, history: DataFrame
 
 
 def tag_report_dates(df: DataFrame, dates: Sequence[dt.date], days: int = 7, ts: str = TS) -> DataFrame:
-    """Repeat each row once per report date whose window holds its event day (column ``as_of``)."""
-    d = F.to_date(F.col(ts))
-    candidates = F.array(*[F.lit(x) for x in dates])
-    hits = F.filter(candidates, lambda x: (d >= F.date_sub(x, days)) & (d <= F.date_sub(x, 1)))
-    return df.withColumn("as_of", F.explode(hits))
+    """Repeat each row once per report date whose window holds its event day (column ``as_of``).
+
+    ``dates`` must be evenly spaced (first, first + step, ...). The report
+    dates of an event day d are those with d + 1 <= as_of <= d + days, so
+    their indexes are computed directly: at most ceil(days / step) per row,
+    however long the range.
+    """
+    ordered = sorted(dates)
+    first = ordered[0]
+    step = (ordered[1] - ordered[0]).days if len(ordered) > 1 else days
+    if any((b - a).days != step for a, b in zip(ordered, ordered[1:])):
+        raise ValueError("report dates must be evenly spaced")
+    offset = F.datediff(F.to_date(F.col(ts)), F.lit(first))
+    lo = F.greatest(F.ceil((offset + 1) / step), F.lit(0)).cast("int")
+    hi = F.least(F.floor((offset + days) / step), F.lit(len(ordered) - 1)).cast("int")
+    idx = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
+    return df.withColumn("_k", F.explode(idx)).withColumn(
+        "as_of", F.date_add(F.lit(first), F.col("_k") * step)).drop("_k")
 
 
 def span_window(dates: Sequence[dt.date], days: int = 7) -> tuple[dt.date, dt.date]:

@@ -3,8 +3,10 @@
 The event stream (new files of the event table, in load order) is processed
 in micro-batches with ``foreachBatch``. Driver sessions and the category
 history are read as tables and joined to each batch. Results live in Parquet
-tables, partitioned by micro-batch id (``epoch``) for the append-only feeds,
-so that a batch replayed after a stop rewrites exactly its own partition:
+tables, partitioned by event day, week or plate bucket and by micro-batch id
+(``epoch``) for the append-only feeds; a batch only reads back the stored
+partitions its own rows can repeat,
+so that a batch replayed after a stop rewrites exactly its own partitions:
 together with the checkpointed stream offsets this gives each row once,
 however often the job stops and restarts. Late rows are never dropped: they
 update the week, day or vehicle they belong to, by rewriting only the
@@ -40,21 +42,37 @@ def event_stream(spark: SparkSession, source: str, files_per_batch: int = 1) ->
             .option("latestFirst", "false").parquet(source))
 
 
-def _earlier(spark: SparkSession, path: str, schema: T.StructType, epoch: int) -> DataFrame | None:
-    """Rows of an epoch-partitioned table written by earlier micro-batches (None when empty)."""
+def _earlier(spark: SparkSession, path: str, schema: T.StructType, epoch: int, part: str | None = None,
+             values: list | None = None) -> DataFrame | None:
+    """Rows written by earlier micro-batches (None when there are none yet).
+
+    With ``part`` and ``values`` only those partitions are read: a new row can
+    only repeat a stored one with the same event day, week or bucket.
+    """
     if not sinks.path_exists(spark, path):
         return None
-    full = T.StructType([*schema.fields, T.StructField("epoch", T.LongType(), True)])
-    return spark.read.schema(full).option("basePath", path).parquet(path).where(F.col("epoch") < epoch)
+    full = T.StructType([*[f for f in schema.fields if f.name != "epoch"], T.StructField("epoch", T.LongType(), True)])
+    df = spark.read.schema(full).option("basePath", path).parquet(path).where(F.col("epoch") < epoch)
+    if part is not None and values is not None:
+        df = df.where(F.col(part).isin(values))
+    return df
+
+
+def _write_epoch(df: DataFrame, path: str, epoch: int, part: str) -> None:
+    """Write a micro-batch's rows into (part, epoch) partitions; a replay replaces exactly them."""
+    (df.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(part, "epoch").parquet(path))
 
 
-def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+def _touched(df: DataFrame, part: str) -> list:
+    """The distinct partition values of a micro-batch (bounded by the days, weeks or buckets it spans)."""
+    return [r[0] for r in df.select(part).distinct().collect()]
 
 
-def _new_rows(spark: SparkSession, rows: DataFrame, path: str, epoch: int, keys: list[str]) -> DataFrame:
-    """Rows whose key (NULL-safe) is not in the table yet from an earlier micro-batch."""
-    earlier = _earlier(spark, path, rows.schema, epoch)
+def _new_rows(spark: SparkSession, rows: DataFrame, path: str, epoch: int, keys: list[str], part: str,
+              values: list) -> DataFrame:
+    """Rows whose key (NULL-safe) is not stored yet by an earlier micro-batch."""
+    earlier = _earlier(spark, path, rows.schema, epoch, part, values)
     if earlier is None:
         return rows
     cond = None
@@ -86,8 +104,11 @@ def violation_feed(stream: DataFrame, sessions: DataFrame, history: DataFrame, s
     heavy = heavy_lookup(history, cfg)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = _batch_violations(batch, sessions, heavy, cfg)
-        _write_epoch(_new_rows(spark, rows, sink, epoch, ["id_excesso", "nm_colaborador"]), sink, epoch)
+        rows = _batch_violations(batch, sessions, heavy, cfg).cache()
+        days = _touched(rows, "dt")
+        fresh = _new_rows(spark, rows, sink, epoch, ["id_excesso", "nm_colaborador", "dt"], "dt", days)
+        _write_epoch(fresh, sink, epoch, "dt")
+        rows.unpersist()
 
     return _run(stream, handle, checkpoint, available_now)
 
@@ -111,14 +132,15 @@ def _counting_job(stream: DataFrame, keys_of: Callable[[DataFrame], DataFrame],
     keys_path, result_path = f"{root}/keys", f"{root}/result"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        keys = keys_of(batch).select(*group, "id_excesso").distinct()
-        _write_epoch(_new_rows(spark, keys, keys_path, epoch, [*group, "id_excesso"]), keys_path, epoch)
-        touched = keys.select(partition).distinct()
-        every = _earlier(spark, keys_path, keys.schema, epoch + 1)
-        counts = (every.join(touched, partition, "left_semi").groupBy(*group)
-                  .agg(F.count_distinct("id_excesso").alias("n_eventos")))
+        keys = keys_of(batch).select(*group, "id_excesso").distinct().cache()
+        touched = _touched(keys, partition)
+        fresh = _new_rows(spark, keys, keys_path, epoch, [*group, "id_excesso"], partition, touched)
+        _write_epoch(fresh, keys_path, epoch, partition)
+        every = _earlier(spark, keys_path, keys.schema, epoch + 1, partition, touched)
+        counts = every.groupBy(*group).agg(F.count_distinct("id_excesso").alias("n_eventos"))
         (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition).parquet(result_path))
+        keys.unpersist()
 
     return _run(stream, handle, checkpoint, available_now)
 
@@ -164,14 +186,16 @@ def episode_feed(stream: DataFrame, sessions: DataFrame, history: DataFrame, roo
         av = _batch_violations(batch, sessions, heavy, cfg)
         ev = av.groupBy("id_excesso").agg(F.first("cd_placa").alias("cd_placa"), F.first(TS).alias(TS),
                                           F.first("nu_velocidade").alias("nu_velocidade"))
-        ev = ev.withColumn("bucket", bucket)
-        _write_epoch(_new_rows(spark, ev, events_path, epoch, ["id_excesso"]), events_path, epoch)
-        touched = ev.select("bucket").distinct()
-        every = _earlier(spark, events_path, ev.schema, epoch + 1).join(touched, "bucket", "left_semi")
+        ev = ev.withColumn("bucket", bucket).cache()
+        touched = _touched(ev, "bucket")
+        _write_epoch(_new_rows(spark, ev, events_path, epoch, ["id_excesso"], "bucket", touched), events_path,
+                     epoch, "bucket")
+        every = _earlier(spark, events_path, ev.schema, epoch + 1, "bucket", touched)
         eps = episodes(every.withColumn("placa", norm("cd_placa")), "placa", TS, "nu_velocidade", gap_minutes)
         eps = eps.withColumn("bucket", F.pmod(F.xxhash64("placa"), F.lit(EPISODE_BUCKETS)))
         (eps.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(result_path))
+        ev.unpersist()
 
     return _run(stream, handle, checkpoint, available_now)
 

@@ -111,3 +111,18 @@ def test_union_length_equals_hour_grid(spark, spans):
             monday = (h - dt.timedelta(days=h.weekday())).date()
             want[(k, monday)] = want.get((k, monday), 0) + 1
     assert {key: v for key, v in got.items() if v > 0} == {key: float(v) for key, v in want.items()}
+
+
+@SETTINGS
+@given(days=st.lists(st.integers(-10, 60), min_size=1, max_size=15), step=st.sampled_from([1, 3, 7, 10]),
+       n=st.integers(1, 6))
+def test_report_date_tagging_equals_window_check(spark, days, step, n):
+    from radarline.plans.violations import tag_report_dates
+    first = dt.date(2024, 1, 8)
+    dates = [first + dt.timedelta(days=step * i) for i in range(n)]
+    df = spark.createDataFrame([(i, BASE + dt.timedelta(days=d)) for i, d in enumerate(days)],
+                               "i int, dh_excesso_velocidade timestamp_ntz")
+    got = sorted((r["i"], r["as_of"]) for r in tag_report_dates(df, dates).collect())
+    want = sorted((i, a) for i, d in enumerate(days) for a in dates
+                  if a - dt.timedelta(days=7) <= (BASE + dt.timedelta(days=d)).date() <= a - dt.timedelta(days=1))
+    assert got == want
