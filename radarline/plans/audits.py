@@ -33,10 +33,9 @@ def unattributed_violations(events: DataFrame, sessions: DataFrame, history: Dat
                             cfg: ReportConfig = ReportConfig()) -> DataFrame:
     window = V.report_window(as_of, cfg.window_days)
     rows = V.resolved_violations(events, sessions, history, cfg, window)
-    per_event = rows.groupBy("id_excesso").agg(
+    per_event = rows.groupBy("id_excesso", "ds_obra", "cd_placa").agg(
         F.max(not_blank("nm_colaborador")).alias("_named"),
-        F.max(F.col("sessao_ini").isNotNull()).alias("_covered"),
-        F.first("ds_obra").alias("ds_obra"), F.first("cd_placa").alias("cd_placa"))
+        F.max(F.col("sessao_ini").isNotNull()).alias("_covered"))
     unnamed = per_event.where(~F.col("_named"))
     return unnamed.groupBy(norm("ds_obra").alias("obra"), norm("cd_placa").alias("placa")).agg(
         F.count(F.lit(1)).alias("n_eventos"),
@@ -153,7 +152,7 @@ def site_name_reconciliation(events: DataFrame, contacts: DataFrame) -> DataFram
 
 def category_backfill_from_history(events: DataFrame, history: DataFrame) -> DataFrame:
     """Fill blank event categories from the vehicle's deployment active on the event date."""
-    ev = events.dropDuplicates(["id_excesso"]).select("id_excesso", "cd_placa", TS, "ds_categoria")
+    ev = events.select("id_excesso", "cd_placa", TS, "ds_categoria").distinct()
     own = ev.where(not_blank("ds_categoria")).select(
         "id_excesso", F.col("ds_categoria").alias("categoria"), F.lit("evento").alias("origem"))
     missing = ev.where(~not_blank("ds_categoria"))

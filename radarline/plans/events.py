@@ -21,8 +21,12 @@ TS = "dh_excesso_velocidade"
 
 
 def one_copy_per_event(events: DataFrame) -> DataFrame:
-    """Keep one row per ``id_excesso`` (copies of an id are identical)."""
-    return events.dropDuplicates(["id_excesso"])
+    """Keep one row per ``id_excesso``.
+
+    Copies of an id are identical rows, so a distinct over the columns in use
+    keeps exactly one; it plans as a hash aggregate on those columns.
+    """
+    return events.distinct()
 
 
 def session_pairs(events: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -35,12 +39,11 @@ def session_pairs(events: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def attribution(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """Who drove each event: count of covering sessions, source of the name, names and keys."""
-    pairs = session_pairs(one_copy_per_event(events), sessions)
+    pairs = session_pairs(one_copy_per_event(events.select("id_excesso", "cd_placa", TS, "nm_colaborador",
+                                                           "id_ibutton")), sessions)
     ev_name, ev_key = not_blank("nm_colaborador"), not_blank("id_ibutton")
-    g = pairs.groupBy("id_excesso").agg(
+    g = pairs.groupBy("id_excesso", F.col("nm_colaborador").alias("_nm"), F.col("id_ibutton").alias("_key")).agg(
         F.count("dh_ini_mov").alias("n_sessoes"),
-        F.first("nm_colaborador").alias("_nm"),
-        F.first("id_ibutton").alias("_key"),
         F.max(ev_name).alias("_own_name"),
         F.max(ev_key).alias("_own_key"),
         F.sort_array(F.collect_set("sessao_nm_colaborador")).alias("_snames"),
@@ -70,18 +73,19 @@ def calendar_labels(events: DataFrame) -> DataFrame:
 
 def attribution_conflicts(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """Events whose recorded driver differs from the name on a covering session."""
-    named = one_copy_per_event(events.where(not_blank("nm_colaborador")))
+    named = one_copy_per_event(events.where(not_blank("nm_colaborador")).select(
+        "id_excesso", "cd_placa", TS, "nm_colaborador", "id_ibutton"))
     pairs = session_pairs(named, sessions)
     differing = pairs.where(F.col("sessao_nm_colaborador").isNotNull()
                             & (norm("sessao_nm_colaborador") != norm("nm_colaborador")))
-    return differing.groupBy("id_excesso").agg(
-        F.first("nm_colaborador").alias("nome_evento"),
+    return differing.groupBy("id_excesso", F.col("nm_colaborador").alias("nome_evento")).agg(
         F.sort_array(F.collect_set("sessao_nm_colaborador")).alias("nomes_sessao"))
 
 
 def unmatched_events_by_plate(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """Events no session covers, counted per normalised plate and day."""
-    timed = one_copy_per_event(events.where(F.col(TS).isNotNull()))
+    timed = one_copy_per_event(events.where(F.col(TS).isNotNull()).select(
+        "id_excesso", "cd_placa", TS, "nm_colaborador", "id_ibutton"))
     pairs = session_pairs(timed, sessions)
     unmatched = pairs.where(F.col("dh_ini_mov").isNull())
     return unmatched.groupBy(norm("cd_placa").alias("placa"), F.to_date(TS).alias("dt")).agg(

@@ -43,8 +43,7 @@ def exposure_rate(av: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def speeding_episodes(av: DataFrame, gap_minutes: float = 10.0) -> DataFrame:
-    ev = av.groupBy("id_excesso").agg(F.first("cd_placa").alias("cd_placa"), F.first(TS).alias(TS),
-                                      F.first("nu_velocidade").alias("nu_velocidade"))
+    ev = av.select("id_excesso", "cd_placa", TS, "nu_velocidade").distinct()
     ev = ev.withColumn("placa", norm("cd_placa"))
     return episodes(ev, "placa", TS, "nu_velocidade", gap_minutes)
 
@@ -88,8 +87,7 @@ def shared_vehicle_components(sessions: DataFrame) -> DataFrame:
 
 def review_sample(weekly: DataFrame, k: int = 10, seed: int = 42) -> DataFrame:
     """Up to ``k`` distinct events per site, drawn uniformly by a seeded hash of the event id."""
-    ev = weekly.where(F.col("ds_obra").isNotNull()).groupBy("id_excesso").agg(
-        F.first("ds_obra").alias("ds_obra"), F.first(TS).alias(TS), F.first("nu_velocidade").alias("nu_velocidade"))
+    ev = weekly.where(F.col("ds_obra").isNotNull()).select("id_excesso", "ds_obra", TS, "nu_velocidade").distinct()
     ev = ev.withColumn("obra", norm("ds_obra")).withColumn("_draw", F.xxhash64(F.lit(seed), "id_excesso"))
     picked = top_k_per_group(ev, ["obra"], [F.col("_draw"), F.col("id_excesso")], k)
     return picked.select("obra", "id_excesso", TS, "nu_velocidade")
@@ -102,7 +100,7 @@ def heavy_plates(weekly: DataFrame, share: float = 0.01) -> DataFrame:
     memory per task is bounded by the plates it sees, not by the rows); the
     threshold is a scalar subquery over the total.
     """
-    ev = weekly.groupBy("id_excesso").agg(F.first("cd_placa").alias("cd_placa"))
+    ev = weekly.select("id_excesso", "cd_placa").distinct()
     counts = ev.groupBy(norm("cd_placa").alias("placa")).agg(F.count(F.lit(1)).alias("n_aprox"))
     total = ev.select(F.count(F.lit(1))).scalar()
     return counts.where(F.col("n_aprox") >= F.lit(share) * total)

@@ -43,7 +43,9 @@ def all_violations(events: DataFrame, sessions: DataFrame, history: DataFrame |
     carried = [c for c in ("cd_placa", "ds_obra", TS, "nu_velocidade", "ds_categoria", "limite")]
     if extra:
         carried += list(EXTRA_COLUMNS)
-    out = rows.groupBy("id_excesso", "nm_colaborador").agg(*[F.first(c).alias(c) for c in carried])
+    # Event columns are equal on every row of an event, so grouping on them
+    # keeps one row per (event, name) and plans as a hash aggregate.
+    out = rows.select("id_excesso", "nm_colaborador", *carried).distinct()
     out = out.withColumn("dt", F.to_date(TS)).withColumn("semana", week_start(TS))
     cols = list(ALL_VIOLATION_COLUMNS) + (list(EXTRA_COLUMNS) if extra else [])
     return out.select(*cols)
@@ -105,8 +107,8 @@ def reoffence_after_gap(av: DataFrame, gap: int = 14) -> DataFrame:
 
 def exceedance_by_driver(av: DataFrame, as_of: dt.date, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     rows = with_keys(named(in_report_window(av, as_of, cfg.window_days)))
-    per_event = rows.groupBy("motorista", "obra", "id_excesso").agg(
-        F.first(F.col("nu_velocidade") - F.col("limite")).alias("_excesso"))
+    per_event = rows.select("motorista", "obra", "id_excesso",
+                            (F.col("nu_velocidade") - F.col("limite")).alias("_excesso")).distinct()
     return per_event.groupBy("motorista", "obra").agg(
         F.count(F.lit(1)).alias("n_eventos"), F.max("_excesso").alias("excesso_max"),
         F.avg("_excesso").alias("excesso_medio"))
@@ -114,7 +116,7 @@ def exceedance_by_driver(av: DataFrame, as_of: dt.date, cfg: ReportConfig = Repo
 
 def distinct_events(av: DataFrame, *cols: str) -> DataFrame:
     """One row per event with the given event attributes (the same on every row of the event)."""
-    return av.groupBy("id_excesso").agg(*[F.first(c).alias(c) for c in cols])
+    return av.select("id_excesso", *cols).distinct()
 
 
 def violation_time_band_counts(av: DataFrame, as_of: dt.date, cfg: ReportConfig = ReportConfig()) -> DataFrame:

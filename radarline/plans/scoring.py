@@ -74,9 +74,8 @@ def site_violation_forecast(av: DataFrame, as_of: dt.date, weeks: int = 8, half_
 
 def driver_profiles(av: DataFrame) -> DataFrame:
     """One row per named driver: violations, active weeks, night share and mean excess."""
-    ev = with_keys(named(av)).groupBy("motorista", "id_excesso").agg(
-        F.first("dh_excesso_velocidade").alias("t"), F.first(F.col("nu_velocidade") - F.col("limite")).alias("ex"),
-        F.first("semana").alias("semana"))
+    ev = with_keys(named(av)).select("motorista", "id_excesso", F.col("dh_excesso_velocidade").alias("t"),
+                                     (F.col("nu_velocidade") - F.col("limite")).alias("ex"), "semana").distinct()
     night = F.when(time_band("t").isin(*NIGHT_BANDS), 1.0).otherwise(0.0)
     return ev.groupBy("motorista").agg(
         F.count(F.lit(1)).alias("n_eventos"), F.count_distinct("semana").alias("semanas_ativas"),
@@ -99,8 +98,8 @@ def driver_behaviour_clusters(av: DataFrame, k: int = 4, seed: int = 7) -> DataF
 
 def vehicle_speed_profiles(events: DataFrame, history: DataFrame, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """Per vehicle: class counts and speed profile over its events with a speed."""
-    ev = with_vehicle_class(events.dropDuplicates(["id_excesso"]).where(F.col("nu_velocidade").isNotNull()),
-                            history, cfg)
+    ev = with_vehicle_class(events.select("id_excesso", "cd_placa", "ds_categoria", "nu_velocidade").distinct()
+                            .where(F.col("nu_velocidade").isNotNull()), history, cfg)
     return ev.groupBy(norm("cd_placa").alias("placa")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("nu_velocidade").alias("v_media"),
         F.percentile_approx("nu_velocidade", 0.9, 1000).alias("v_p90"),
@@ -133,7 +132,7 @@ def missing_category_inference(events: DataFrame, history: DataFrame, cfg: Repor
     scored = model.transform(profiles).select(
         "placa", F.when(F.col("prediction") == 1.0, F.lit(LIGHT)).otherwise(F.lit(HEAVY)).alias("classe_prevista"),
         vector_to_array("probability")[1].alias("prob_leve"))
-    ev = with_vehicle_class(events.dropDuplicates(["id_excesso"]), history, cfg).where(
+    ev = with_vehicle_class(events.select("id_excesso", "cd_placa", "ds_categoria").distinct(), history, cfg).where(
         F.col("classe").isin("unknown", "unlisted"))
     return ev.select("id_excesso", norm("cd_placa").alias("placa"), "ds_categoria", "classe").join(
         scored, "placa", "left").withColumn("acuracia_validacao", F.lit(acc))

@@ -67,8 +67,7 @@ def repeat_offenders(ranked: DataFrame, first: dt.date, min_semanas: int = 3, st
 
 def late_arrival_audit(tagged: DataFrame, hora_relatorio: int = 0) -> DataFrame:
     report_time = F.col("as_of").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(hora_relatorio))
-    per_event = tagged.groupBy("as_of", "id_excesso").agg(F.first("ds_obra").alias("ds_obra"),
-                                                          F.first("dh_carga").alias("dh_carga"))
+    per_event = tagged.select("as_of", "id_excesso", "ds_obra", "dh_carga").distinct()
     return per_event.groupBy("as_of", norm("ds_obra").alias("obra")).agg(
         F.count(F.lit(1)).alias("n_eventos"),
         F.count(F.when(F.col("dh_carga") >= report_time, F.lit(1))).alias("n_atrasados"))

@@ -58,7 +58,7 @@ def merge_slice(spark: SparkSession, source: DataFrame, target: str, lo: dt.date
     data = f"{target}/data"
     rows = source.where((F.col(LOAD_TS) >= F.lit(lo).cast("timestamp_ntz"))
                         & (F.col(LOAD_TS) < F.lit(hi).cast("timestamp_ntz")))
-    rows = rows.dropDuplicates(["id_excesso"])
+    rows = rows.distinct()  # copies of an id are identical rows
     if sinks.path_exists(spark, data):
         known = (spark.read.schema(_target_schema()).option("basePath", data).parquet(data)
                  .where(F.col("slice") != F.lit(mark)).select("id_excesso"))

@@ -184,8 +184,7 @@ def episode_feed(stream: DataFrame, sessions: DataFrame, history: DataFrame, roo
 
     def handle(batch: DataFrame, epoch: int) -> None:
         av = _batch_violations(batch, sessions, heavy, cfg)
-        ev = av.groupBy("id_excesso").agg(F.first("cd_placa").alias("cd_placa"), F.first(TS).alias(TS),
-                                          F.first("nu_velocidade").alias("nu_velocidade"))
+        ev = av.select("id_excesso", "cd_placa", TS, "nu_velocidade").distinct()
         ev = ev.withColumn("bucket", bucket).cache()
         touched = _touched(ev, "bucket")
         _write_epoch(_new_rows(spark, ev, events_path, epoch, ["id_excesso"], "bucket", touched), events_path,
