@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from radarline.config import ADDRESS_COLUMNS
+from radarline.operators.filters import drop_null_recipients
 
 
 def unpivot_addresses(contacts: DataFrame, site: str = "CENTRO_DE_CUSTO",
@@ -27,7 +28,7 @@ def unpivot_addresses(contacts: DataFrame, site: str = "CENTRO_DE_CUSTO",
 
 def first_seen_pairs(contacts: DataFrame) -> DataFrame:
     """Distinct (obra, email) pairs with the position of their first visit (``ordem``, 1-based)."""
-    cells = unpivot_addresses(contacts).where(F.col("email").isNotNull() & F.col("obra").isNotNull())
+    cells = drop_null_recipients(unpivot_addresses(contacts))
     first = cells.groupBy("obra", "email").agg(F.min(F.struct("contact_id", "slot")).alias("_first"))
     w = Window.partitionBy("obra").orderBy("_first")
     return first.withColumn("ordem", F.row_number().over(w))

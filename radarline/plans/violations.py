@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from radarline.config import ReportConfig
 from radarline.functions.text import fallback_if_blank
 from radarline.operators.classify import is_violation, with_vehicle_class
+from radarline.operators.filters import filter_min_speed, report_window
 from radarline.operators.interval_join import interval_left_join
 
 TS = "dh_excesso_velocidade"
@@ -36,11 +37,6 @@ SESSION_PAYLOAD = {
 }
 
 
-def report_window(as_of: dt.date, days: int = 7) -> tuple[dt.date, dt.date]:
-    """First and last day (both inclusive) of the report: the ``days`` days before ``as_of``."""
-    return as_of - dt.timedelta(days=days), as_of - dt.timedelta(days=1)
-
-
 def within_days(window: tuple[dt.date, dt.date], ts: str = TS):
     """Event time within the window's days, written as a timestamp range for Parquet pushdown."""
     lo, hi = window
@@ -62,7 +58,7 @@ def resolved_violations(events: DataFrame, sessions: DataFrame, history: DataFra
     ev = events
     if window is not None:
         ev = ev.where(within_days(window))
-    ev = ev.where(F.col("nu_velocidade") >= F.lit(float(cfg.min_speed)))
+    ev = filter_min_speed(ev, cfg.min_speed)
     ev = with_vehicle_class(ev, history, cfg, heavy=heavy).where(is_violation())
     joined = interval_left_join(ev, sessions, SESSION_PAYLOAD, window=window)
     return (joined

@@ -15,20 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radarline.config import ReportConfig, to_date
-from radarline.functions.calendar import duration_seconds, weekday_label
-from radarline.functions.text import norm, not_blank
+from radarline.functions.calendar import weekday_label
+from radarline.functions.text import norm
+from radarline.operators.filters import filter_min_duration, filter_named_driver, project_detail
 from radarline.operators.ranking import top_k
 from radarline.plans import violations as V
-from radarline.schemas import DETAIL_COLUMNS
 from radarline.sources.tables import load_tables
 
 
 def detail_rows(weekly: DataFrame, cfg: ReportConfig = ReportConfig(), min_duration: bool = True) -> DataFrame:
     """Weekly violation rows as detail rows (14 columns), optionally with the duration floor."""
-    rows = weekly
-    if min_duration:
-        rows = rows.where(duration_seconds("hr_duracao") >= F.lit(cfg.min_duration_s))
-    return rows.withColumn("Dia_da_semana", weekday_label(V.TS)).select(*DETAIL_COLUMNS)
+    rows = filter_min_duration(weekly, cfg.min_duration_s) if min_duration else weekly
+    return project_detail(rows.withColumn("Dia_da_semana", weekday_label(V.TS)))
 
 
 def sort_latest_first(df: DataFrame, *first: str) -> DataFrame:
@@ -43,7 +41,7 @@ def ranking_order(count: str = "qtd_excesso_semana", keys: tuple[str, ...] = ("_
 
 def count_by_driver_site(rows: DataFrame, *group: str) -> DataFrame:
     """Named rows counted per (normalised driver, normalised site), smallest raw spellings shown."""
-    named = rows.where(not_blank("nm_colaborador"))
+    named = filter_named_driver(rows)
     return named.groupBy(*group, norm("nm_colaborador").alias("_kn"), norm("ds_obra").alias("_ks")).agg(
         F.min("nm_colaborador").alias("nm_colaborador"),
         F.min("ds_obra").alias("ds_obra"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from radarline.config import CONTACT_COLUMNS
+from radarline.operators.filters import rename_positional
 from radarline.schemas import TABLE_SCHEMAS, SchemaMismatch, check_schema
 
 
@@ -49,7 +50,7 @@ def rename_contacts(df: DataFrame) -> DataFrame:
         if not isinstance(df.schema[c].dataType, T.StringType):
             raise SchemaMismatch(f"contact table: column {c} is not text")
     head = ["contact_id"] if "contact_id" in df.columns else []
-    return df.select(*head, *data_cols).toDF(*head, *CONTACT_COLUMNS)
+    return rename_positional(df.select(*head, *data_cols), [*head, *CONTACT_COLUMNS])
 
 
 @dataclass(frozen=True)

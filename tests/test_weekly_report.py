@@ -72,3 +72,36 @@ def test_names_merge_by_case_and_trailing_space(spark, tmp_path):
         f"{folder}/speed_events.parquet")
     top = weekly.weekly_top_drivers_job(spark, folder, AS_OF).collect()
     assert tuple(top[0]) == ("Ana", "A", 8)
+
+
+def test_ranking_counts_are_the_named_detail_rows(spark, sf_dir):
+    from radarline.operators.filters import filter_named_driver
+    detail = weekly.weekly_violation_detail_job(spark, sf_dir, AS_OF)
+    counts = weekly.count_by_driver_site(detail)
+    assert counts.agg(F.sum("qtd_excesso_semana")).first()[0] == filter_named_driver(detail).count()
+    top = weekly.weekly_top_drivers_job(spark, sf_dir, AS_OF).collect()
+    best = counts.agg(F.max("qtd_excesso_semana")).first()[0]
+    assert top[0]["qtd_excesso_semana"] == best
+
+
+def test_one_site_report_equals_site_filter(spark, sf_dir):
+    from radarline.operators.filters import filter_site
+    from radarline.plans.violations import weekly_violations
+    from radarline.sources.tables import load_tables
+    site_rows = sites.site_weekly_detail_job(spark, sf_dir, AS_OF)
+    some_site = site_rows.select("obra").first()["obra"]
+    t = load_tables(spark, sf_dir)
+    direct = weekly.detail_rows(filter_site(weekly_violations(t.events, t.sessions, t.history, AS_OF), some_site),
+                                min_duration=False)
+    routed = site_rows.where(F.col("obra") == some_site).drop("obra")
+    assert sorted(map(repr, routed.collect())) == sorted(map(repr, direct.collect()))
+
+
+def test_input_order_changes_nothing(spark, sf_dir, tmp_path):
+    for name in ("speed_events", "driver_sessions", "category_history", "site_contacts"):
+        df = spark.read.parquet(f"{sf_dir}/{name}.parquet")
+        df.orderBy(F.rand(11)).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (weekly.weekly_top_drivers_job, sites.site_recipient_directory_job, sites.site_top_drivers_job):
+        a = [tuple(r) for r in job(spark, sf_dir).collect()]
+        b = [tuple(r) for r in job(spark, str(tmp_path)).collect()]
+        assert a == b
