@@ -35,7 +35,8 @@ def write_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), sing
     part numbers follow the sort order.
     """
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("overwrite").options(**CSV_WRITE)
+    # The whole folder is replaced, whatever the session's partition overwrite mode.
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").options(**CSV_WRITE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

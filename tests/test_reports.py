@@ -98,3 +98,12 @@ def test_backfill_resumes_and_matches_single_runs(spark, edge_dir, out_dir):
     assert sorted(map(repr, full.where(F.col("as_of") == dates[0]).collect())) == sorted(map(repr, part.collect()))
     single = reports.weekly_report_run_job(spark, edge_dir, AS_OF, out_dir + "/single", CFG)
     assert sorted(map(repr, full.where(F.col("as_of") == AS_OF).collect())) == sorted(map(repr, single.collect()))
+
+
+def test_site_export_replaces_earlier_folders(spark, edge_dir, out_dir):
+    from radarline.sources.sinks import write_csv
+    stale = spark.createDataFrame([("OLD SITE", "x")], "obra string, nm_colaborador string")
+    write_csv(stale, f"{out_dir}/exports/sites/as_of={AS_OF}", partition_by=("obra",))
+    reports.export_site_detail_job(spark, edge_dir, AS_OF, out_dir)
+    folders = sorted(f for f in os.listdir(f"{out_dir}/exports/sites/as_of={AS_OF}") if f.startswith("obra="))
+    assert folders == ["obra=A", "obra=D%27OESTE"]
