@@ -662,3 +662,108 @@ SELECT upper(rtrim(tev.ds_obra)) AS obra, CAST(tev.t AS DATE) AS dt, count(DISTI
 FROM tev JOIN cls2 USING (id_excesso)
 WHERE cls2.limite IS NOT NULL AND cls2.nu_velocidade IS NOT NULL AND cls2.nu_velocidade >= cls2.limite
 GROUP BY 1, 2"""
+
+
+# ---------------------------------------------------------------- HTML tables and outbox rows
+
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+def _outbox_sql() -> dict[str, str]:
+    """Reference SQL of the rendered tables and outbox rows, with the default template and settings."""
+    from radarline.config import ReportConfig
+    from radarline.plans.reports import DEFAULT_TEMPLATE, TABLE_HEAD, TABLE_OPEN
+
+    cfg = ReportConfig()
+    prefix, _, suffix = DEFAULT_TEMPLATE.partition("{table}")
+
+    def esc(x: str) -> str:
+        return (f"replace(replace(replace(coalesce(CAST({x} AS VARCHAR), ''), '&', '&amp;'), '<', '&lt;'), "
+                f"'>', '&gt;')")
+
+    row = (f"'<tr><td>' || {esc('nm_colaborador')} || '</td><td>' || {esc('ds_obra')} || '</td><td>' || "
+           f"{esc('qtd_excesso_semana')} || '</td></tr>'")
+    open_t = _sql_text(TABLE_OPEN + TABLE_HEAD + "<tbody>")
+    close_t = _sql_text("</tbody></table>")
+    ctes = SITE_DETAIL_CTE.replace(WEEKLY_ROWS_CTE, DETAIL_CTE, 1) + """,
+granking AS (
+  SELECT nm_colaborador, ds_obra, qtd_excesso_semana, pos FROM (
+    SELECT min(nm_colaborador) AS nm_colaborador, min(ds_obra) AS ds_obra, count(*) AS qtd_excesso_semana,
+      row_number() OVER (ORDER BY count(*) DESC, upper(rtrim(nm_colaborador)) ASC,
+                         upper(rtrim(ds_obra)) ASC NULLS LAST) AS pos
+    FROM detail WHERE nm_colaborador IS NOT NULL AND rtrim(nm_colaborador) <> ''
+    GROUP BY upper(rtrim(nm_colaborador)), upper(rtrim(ds_obra))
+  ) WHERE pos <= 20
+),
+gtable AS (
+  SELECT """ + open_t + " || coalesce(string_agg(" + row + ", '' ORDER BY pos), '') || " + close_t + """ AS table_html,
+    count(*) AS n_ranking_rows FROM granking
+),
+sranking AS (
+  SELECT * FROM (
+    SELECT obra, min(nm_colaborador) AS nm_colaborador, min(ds_obra) AS ds_obra, count(*) AS qtd_excesso_semana,
+      row_number() OVER (PARTITION BY obra ORDER BY count(*) DESC, upper(rtrim(nm_colaborador)) ASC) AS pos
+    FROM site_detail WHERE nm_colaborador IS NOT NULL AND rtrim(nm_colaborador) <> ''
+    GROUP BY obra, upper(rtrim(nm_colaborador))
+  ) WHERE pos <= 20
+),
+stable AS (
+  SELECT obra, """ + open_t + " || string_agg(" + row + ", '' ORDER BY pos) || " + close_t + """ AS table_html,
+    count(*) AS n_ranking_rows FROM sranking GROUP BY obra
+),
+pieces AS (
+  SELECT obra, unnest(regexp_split_to_array(emails, '[;,]')) AS piece,
+    generate_subscripts(regexp_split_to_array(emails, '[;,]'), 1) AS pos FROM directory
+),
+firstpos AS (
+  SELECT obra, addr, min(pos) AS p FROM (
+    SELECT obra, regexp_replace(piece, '^""" + WS + "+|" + WS + """+$', '', 'g') AS addr, pos FROM pieces
+  ) WHERE addr <> '' GROUP BY obra, addr
+),
+rcpt AS (SELECT obra, list(addr ORDER BY p) AS recipients FROM firstpos GROUP BY obra),
+sent AS (SELECT obra, count(*) AS n_detail_rows FROM site_detail GROUP BY obra),
+site_tables AS (
+  SELECT s.obra, coalesce(t.table_html, """ + open_t + " || " + close_t + """) AS table_html,
+    coalesce(t.n_ranking_rows, 0) AS n_ranking_rows, s.n_detail_rows, r.recipients
+  FROM sent s JOIN rcpt r ON s.obra = r.obra LEFT JOIN stable t ON s.obra = t.obra
+),
+global_row AS (
+  SELECT 'global' AS scope, CAST(NULL AS VARCHAR) AS obra, """ + _sql_text(cfg.sender) + """ AS sender,
+    CAST([] AS VARCHAR[]) AS recipients, """ + _sql_text(cfg.title) + """ AS subject,
+    """ + _sql_text(prefix) + " || table_html || " + _sql_text(suffix) + """ AS body_html,
+    '""" + cfg.detail_file_stem + """_{as_of}.csv' AS attachment_name,
+    (SELECT count(*) FROM detail) AS n_detail_rows, n_ranking_rows
+  FROM gtable
+),
+site_rows AS (
+  SELECT 'site' AS scope, obra, """ + _sql_text(cfg.sender) + """ AS sender, recipients,
+    """ + _sql_text(cfg.title + " - ") + """ || obra AS subject,
+    """ + _sql_text(prefix) + " || table_html || " + _sql_text(suffix) + """ AS body_html,
+    '""" + cfg.detail_file_stem + """_' || regexp_replace(regexp_replace(obra, '[^0-9A-Za-z._-]+', '_', 'g'),
+      '^[_.]+|_+$', '', 'g') || '_' || substr(sha256(obra), 1, 8) || '.csv' AS attachment_name,
+    n_detail_rows, n_ranking_rows
+  FROM site_tables
+)"""
+    return {
+        "render_ranking_html": "WITH " + ctes + """
+SELECT 'global' AS scope, CAST(NULL AS VARCHAR) AS obra, table_html, n_ranking_rows FROM gtable
+UNION ALL SELECT 'site', obra, table_html, n_ranking_rows FROM site_tables""",
+        "render_report_body": "WITH " + ctes + """
+SELECT 'global' AS scope, CAST(NULL AS VARCHAR) AS obra, """ + _sql_text(prefix) + " || table_html || "
+        + _sql_text(suffix) + """ AS body_html FROM gtable
+UNION ALL SELECT 'site', obra, """ + _sql_text(prefix) + " || table_html || " + _sql_text(suffix) + """
+FROM site_tables""",
+        "weekly_global_report": "WITH " + ctes + "\nSELECT * FROM global_row",
+        "weekly_site_reports": "WITH " + ctes + "\nSELECT * FROM site_rows",
+        "weekly_report_run": "WITH " + ctes + """
+SELECT DATE '{as_of}' AS as_of, * FROM global_row UNION ALL SELECT DATE '{as_of}' AS as_of, * FROM site_rows""",
+    }
+
+
+OUTBOX_SQL = _outbox_sql()
+RENDER_RANKING_HTML = OUTBOX_SQL["render_ranking_html"]
+RENDER_REPORT_BODY = OUTBOX_SQL["render_report_body"]
+WEEKLY_GLOBAL_REPORT = OUTBOX_SQL["weekly_global_report"]
+WEEKLY_SITE_REPORTS = OUTBOX_SQL["weekly_site_reports"]
+WEEKLY_REPORT_RUN = OUTBOX_SQL["weekly_report_run"]

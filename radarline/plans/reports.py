@@ -77,6 +77,13 @@ def ranking_tables(ranking: DataFrame, group: Sequence[str], position: str) -> D
     return g.select(*group, table_html(F.col("_body")).alias("table_html"), "n_ranking_rows")
 
 
+def ranking_table(ranking: DataFrame, position: str) -> DataFrame:
+    """One HTML table for a whole ranking (one row, also when the ranking is empty)."""
+    rows = ranking.select(F.col(position).alias("_p"), ranking_row_html().alias("_tr"))
+    body = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_p", "_tr"))), lambda x: x["_tr"]), "")
+    return rows.agg(table_html(body).alias("table_html"), F.count(F.lit(1)).alias("n_ranking_rows"))
+
+
 def render_report_body(table: Column, template: str = DEFAULT_TEMPLATE) -> Column:
     """Place a ranking table inside the message template."""
     prefix, _, suffix = template.partition("{table}")
@@ -109,14 +116,14 @@ def global_message(spark: SparkSession, detail: DataFrame, ranking: DataFrame, c
                    attachment_name: str, template: str = DEFAULT_TEMPLATE) -> DataFrame:
     """The one global outbox row; counts and table come from scalar subqueries over the data."""
     n_detail = detail.select(F.count(F.lit(1))).scalar()
-    tables = ranking_tables(ranking.withColumn("_all", F.lit(1)), ["_all"], "posicao")
-    body = tables.select(F.max("table_html")).scalar()
-    n_rank = ranking.select(F.count(F.lit(1))).scalar()
+    table = ranking_table(ranking, "posicao")
+    body = table.select("table_html").scalar()
+    n_rank = table.select("n_ranking_rows").scalar()
     recipients = F.array(*[F.lit(r) for r in clean_recipients(cfg.recipients)]).cast("array<string>")
     return spark.range(1).select(
         F.lit("global").alias("scope"), F.lit(None).cast("string").alias("obra"), F.lit(cfg.sender).alias("sender"),
         recipients.alias("recipients"), F.lit(cfg.title).alias("subject"),
-        render_report_body(F.coalesce(body, table_html(F.lit(None))), template).alias("body_html"),
+        render_report_body(body, template).alias("body_html"),
         F.lit(attachment_name).alias("attachment_name"), n_detail.alias("n_detail_rows"),
         n_rank.alias("n_ranking_rows"))
 
@@ -300,19 +307,26 @@ def _root(spark: SparkSession, output_dir: str | None, tables_dir: str = "") ->
     return output_dir.rstrip("/") if output_dir else job_root(spark, "weekly-report", tables_dir)
 
 
+def ranking_html(spark: SparkSession, tables_dir: str, as_of: dt.date, cfg: ReportConfig) -> DataFrame:
+    """The global ranking table and one table per site that gets a message (scope, obra, table, rows)."""
+    t = load_tables(spark, tables_dir)
+    weekly = V.weekly_violations(t.events, t.sessions, t.history, as_of, cfg)
+    g = ranking_table(top_drivers(detail_rows(weekly, cfg), cfg, position="posicao"), "posicao").select(
+        F.lit("global").alias("scope"), F.lit(None).cast("string").alias("obra"), "table_html", "n_ranking_rows")
+    directory = recipient_directory(t.contacts)
+    routed = route_by_site(weekly, directory)
+    tables = ranking_tables(site_top_drivers(routed, cfg, position="posicao"), ["obra"], "posicao")
+    with_rows = directory.where(F.size(site_recipients("emails")) > 0).join(routed.select("obra"), "obra", "left_semi")
+    s = with_rows.select("obra").join(tables, "obra", "left").select(
+        F.lit("site").alias("scope"), "obra", F.coalesce("table_html", table_html(F.lit(None))).alias("table_html"),
+        F.coalesce("n_ranking_rows", F.lit(0)).cast("long").alias("n_ranking_rows"))
+    return g.unionByName(s)
+
+
 def render_ranking_html_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None,
                             cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """Every ranking of a report date as an HTML table: the global one (obra NULL) and one per site."""
-    d = to_date(as_of)
-    t = load_tables(spark, tables_dir)
-    weekly = V.weekly_violations(t.events, t.sessions, t.history, d, cfg)
-    detail = detail_rows(weekly, cfg)
-    g = ranking_tables(top_drivers(detail, cfg, position="posicao").withColumn("obra", F.lit(None).cast("string")),
-                       ["obra"], "posicao")
-    s = ranking_tables(site_top_drivers(route_by_site(weekly, recipient_directory(t.contacts)), cfg,
-                                        position="posicao"), ["obra"], "posicao")
-    return g.withColumn("scope", F.lit("global")).unionByName(s.withColumn("scope", F.lit("site"))).select(
-        "scope", "obra", "table_html", "n_ranking_rows")
+    """Every ranking of a report date as an HTML table: the global one and one per site message."""
+    return ranking_html(spark, tables_dir, to_date(as_of), cfg)
 
 
 def render_report_body_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None,

@@ -70,6 +70,11 @@ CASES = [
     (reports.export_weekly_detail_job, R.EXPORT_WEEKLY_DETAIL, {"as_of": AS_OF}),
     (reports.export_site_detail_job, R.EXPORT_SITE_DETAIL, {"as_of": AS_OF}),
     (reports.recipient_split_job, R.RECIPIENT_SPLIT, {}),
+    (reports.render_ranking_html_job, R.RENDER_RANKING_HTML, {"as_of": AS_OF}),
+    (reports.render_report_body_job, R.RENDER_REPORT_BODY, {"as_of": AS_OF}),
+    (reports.weekly_global_report_job, R.WEEKLY_GLOBAL_REPORT, {"as_of": AS_OF}),
+    (reports.weekly_site_reports_job, R.WEEKLY_SITE_REPORTS, {"as_of": AS_OF}),
+    (reports.weekly_report_run_job, R.WEEKLY_REPORT_RUN, {"as_of": AS_OF}),
     (reports.recipient_digest_job, R.RECIPIENT_DIGEST, {"as_of": AS_OF}),
     (fleet.driver_hours_job, R.DRIVER_HOURS, {}),
     (fleet.exposure_rate_job, R.EXPOSURE_RATE, {}),
