@@ -767,3 +767,8 @@ RENDER_REPORT_BODY = OUTBOX_SQL["render_report_body"]
 WEEKLY_GLOBAL_REPORT = OUTBOX_SQL["weekly_global_report"]
 WEEKLY_SITE_REPORTS = OUTBOX_SQL["weekly_site_reports"]
 WEEKLY_REPORT_RUN = OUTBOX_SQL["weekly_report_run"]
+
+
+def weekly_report_backfill_sql(dates) -> str:
+    """The outbox rows of every report date: the union of the single-week runs."""
+    return "\nUNION ALL\n".join(f"SELECT * FROM ({fill(WEEKLY_REPORT_RUN, as_of=d.isoformat())})" for d in dates)

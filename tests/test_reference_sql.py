@@ -103,3 +103,10 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql, params):
 @pytest.mark.parametrize("job,sql,params", CASES[:7], ids=[c[0].__name__ for c in CASES[:7]])
 def test_matches_reference_sql_on_edge_rows(spark, edge_dir, job, sql, params):
     assert_same(job(spark, edge_dir), edge_dir, R.fill(sql, **params))
+
+
+def test_backfill_matches_union_of_weeks(spark, sf_dir, tmp_path):
+    from radarline.config import report_dates
+    dates = report_dates(DEFAULT_FIRST_AS_OF, DEFAULT_LAST_AS_OF, 7)
+    got = reports.weekly_report_backfill_job(spark, sf_dir, output_dir=str(tmp_path))
+    assert_same(got, sf_dir, R.weekly_report_backfill_sql(dates))
