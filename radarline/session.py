@@ -24,9 +24,11 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "radarline") -> SparkSession:
-    """A session with the library's defaults, for local runs and tests."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "radarline",
+                  driver_memory: str = "8g") -> SparkSession:
+    """A session with the library's defaults, for local runs and tests (in local mode the
+    driver's memory is the executors' memory)."""
+    builder = SparkSession.builder.master(master).appName(app_name).config("spark.driver.memory", driver_memory)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
