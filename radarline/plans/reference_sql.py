@@ -772,3 +772,8 @@ WEEKLY_REPORT_RUN = OUTBOX_SQL["weekly_report_run"]
 def weekly_report_backfill_sql(dates) -> str:
     """The outbox rows of every report date: the union of the single-week runs."""
     return "\nUNION ALL\n".join(f"SELECT * FROM ({fill(WEEKLY_REPORT_RUN, as_of=d.isoformat())})" for d in dates)
+
+MESSAGE_RECIPIENTS = "WITH run AS (" + WEEKLY_REPORT_RUN + """)
+SELECT as_of, scope, obra, CAST(pos AS INTEGER) AS pos, endereco, sender, subject, attachment_name FROM (
+  SELECT *, unnest(recipients) AS endereco, generate_subscripts(recipients, 1) AS pos FROM run
+)"""

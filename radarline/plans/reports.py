@@ -410,3 +410,17 @@ def recipient_digest_job(spark: SparkSession, tables_dir: str, as_of: dt.date |
     per = msgs.select("obra", F.explode("recipients").alias("endereco")).distinct()
     return per.groupBy("endereco").agg(F.sort_array(F.collect_list("obra")).alias("obras"),
                                        F.count(F.lit(1)).alias("n_mensagens"))
+
+
+def message_recipients(outbox: DataFrame) -> DataFrame:
+    """One row per (message, recipient address): the envelope a mailer sends, in recipient order."""
+    keys = [c for c in ("as_of", "scope", "obra") if c in outbox.columns]
+    return outbox.select(*keys, "sender", "subject", "attachment_name",
+                         F.posexplode("recipients").alias("pos", "endereco")).select(
+        *keys, (F.col("pos") + 1).cast("int").alias("pos"), "endereco", "sender", "subject", "attachment_name")
+
+
+def message_recipients_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None,
+                           output_dir: str | None = None, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """The delivery list of one weekly run: every message of the outbox with each of its recipients."""
+    return message_recipients(weekly_report_run_job(spark, tables_dir, as_of, output_dir, cfg))

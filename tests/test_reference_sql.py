@@ -75,6 +75,7 @@ CASES = [
     (reports.weekly_global_report_job, R.WEEKLY_GLOBAL_REPORT, {"as_of": AS_OF}),
     (reports.weekly_site_reports_job, R.WEEKLY_SITE_REPORTS, {"as_of": AS_OF}),
     (reports.weekly_report_run_job, R.WEEKLY_REPORT_RUN, {"as_of": AS_OF}),
+    (reports.message_recipients_job, R.MESSAGE_RECIPIENTS, {"as_of": AS_OF}),
     (reports.recipient_digest_job, R.RECIPIENT_DIGEST, {"as_of": AS_OF}),
     (fleet.driver_hours_job, R.DRIVER_HOURS, {}),
     (fleet.exposure_rate_job, R.EXPOSURE_RATE, {}),
