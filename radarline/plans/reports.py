@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from radarline.config import DEFAULT_FIRST_AS_OF, DEFAULT_LAST_AS_OF, ReportConfig, report_dates, to_date
-from radarline.functions.calendar import duration_seconds, weekday_label
+from radarline.functions.calendar import weekday_label
 from radarline.functions.text import html_escape, norm, not_blank, split_recipients
+from radarline.operators.filters import filter_min_duration
 from radarline.operators.ranking import top_k_per_group
 from radarline.operators.recipients import recipient_directory
 from radarline.plans import violations as V
-from radarline.plans.sites import route_by_site, site_top_drivers
+from radarline.plans.sites import route_by_site, site_detail_rows, site_top_drivers
 from radarline.plans.trends import tagged_violations
 from radarline.plans.weekly import count_by_driver_site, detail_rows, ranking_order, top_drivers
 from radarline.schemas import DETAIL_COLUMNS, DETAIL_SCHEMA, OUTBOX_SCHEMA, RANKING_COLUMNS
@@ -203,7 +204,7 @@ def site_reports(spark: SparkSession, tables_dir: str, as_of: dt.date, cfg: Repo
                         f"{lay['staging']}/as_of={as_of.isoformat()}")
     directory = recipient_directory(contacts if contacts is not None else t.contacts)
     routed = route_by_site(weekly, directory)
-    site_detail = routed.withColumn("Dia_da_semana", weekday_label(V.TS)).select("obra", *DETAIL_COLUMNS)
+    site_detail = site_detail_rows(routed)
     sinks.write_csv(site_detail.orderBy(F.col("obra"), F.col(V.TS).desc()),
                     f"{lay['sites']}/as_of={as_of.isoformat()}", partition_by=("obra",))
     ranking = site_top_drivers(routed, cfg, position="posicao")
@@ -250,7 +251,7 @@ def report_backfill(spark: SparkSession, tables_dir: str, dates: Sequence[dt.dat
 def _backfill_global(spark: SparkSession, weekly: DataFrame, dates: Sequence[dt.date], cfg: ReportConfig,
                      root: str, template: str) -> None:
     lay = _layout(root)
-    detail = (weekly.where(duration_seconds("hr_duracao") >= F.lit(cfg.min_duration_s))
+    detail = (filter_min_duration(weekly, cfg.min_duration_s)
               .withColumn("Dia_da_semana", weekday_label(V.TS)).select("as_of", *DETAIL_COLUMNS))
     (detail.orderBy("as_of", F.col(V.TS).desc()).write.mode("overwrite").options(**sinks.CSV_WRITE)
      .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").csv(lay["global"]))
@@ -275,7 +276,7 @@ def _backfill_sites(weekly: DataFrame, contacts: DataFrame, cfg: ReportConfig, r
     lay = _layout(root)
     directory = recipient_directory(contacts)
     routed = route_by_site(weekly, directory)
-    site_detail = routed.withColumn("Dia_da_semana", weekday_label(V.TS)).select("as_of", "obra", *DETAIL_COLUMNS)
+    site_detail = site_detail_rows(routed, "as_of")
     (site_detail.orderBy("as_of", "obra", F.col(V.TS).desc()).write.mode("overwrite").options(**sinks.CSV_WRITE)
      .option("partitionOverwriteMode", "dynamic").partitionBy("as_of", "obra").csv(lay["sites"]))
     named = routed.where(not_blank("nm_colaborador"))
@@ -357,7 +358,7 @@ def export_site_detail_job(spark: SparkSession, tables_dir: str, as_of: dt.date
     t = load_tables(spark, tables_dir)
     weekly = V.weekly_violations(t.events, t.sessions, t.history, d, cfg)
     routed = route_by_site(weekly, recipient_directory(t.contacts))
-    site_detail = routed.withColumn("Dia_da_semana", weekday_label(V.TS)).select("obra", *DETAIL_COLUMNS)
+    site_detail = site_detail_rows(routed)
     sinks.write_csv(site_detail.orderBy(F.col("obra"), F.col(V.TS).desc()),
                     f"{_layout(root)['sites']}/as_of={d.isoformat()}", partition_by=("obra",))
     return read_site_exports(spark, root, d)

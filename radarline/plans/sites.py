@@ -32,11 +32,12 @@ def route_by_site(rows: DataFrame, directory: DataFrame) -> DataFrame:
 
 def site_detail(weekly: DataFrame, directory: DataFrame) -> DataFrame:
     """Detail rows of every directory site (obra first), any duration."""
-    return _site_detail_rows(route_by_site(weekly, directory))
+    return site_detail_rows(route_by_site(weekly, directory))
 
 
-def _site_detail_rows(routed: DataFrame) -> DataFrame:
-    return routed.withColumn("Dia_da_semana", weekday_label(V.TS)).select("obra", *DETAIL_COLUMNS)
+def site_detail_rows(routed: DataFrame, *first: str) -> DataFrame:
+    """Routed violation rows as site detail rows: the given columns, obra, then the 14 detail columns."""
+    return routed.withColumn("Dia_da_semana", weekday_label(V.TS)).select(*first, "obra", *DETAIL_COLUMNS)
 
 
 def site_top_drivers(site_rows: DataFrame, cfg: ReportConfig = ReportConfig(), position: str | None = None) -> DataFrame:
