@@ -58,6 +58,9 @@ def resolved_violations(events: DataFrame, sessions: DataFrame, history: DataFra
     ev = events
     if window is not None:
         ev = ev.where(within_days(window))
+        if "dt_excesso" in ev.columns:
+            # The curated event table is partitioned by event date: prune whole folders.
+            ev = ev.where(F.col("dt_excesso").between(F.lit(window[0]), F.lit(window[1])))
     ev = filter_min_speed(ev, cfg.min_speed)
     ev = with_vehicle_class(ev, history, cfg, heavy=heavy).where(is_violation())
     joined = interval_left_join(ev, sessions, SESSION_PAYLOAD, window=window)

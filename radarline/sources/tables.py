@@ -63,10 +63,24 @@ class FleetTables:
     contacts: DataFrame | None = None
 
 
-def load_tables(spark: SparkSession, tables_dir: str, contacts: bool = True) -> FleetTables:
-    """Read and validate every input table from one folder of Parquet files."""
+def read_curated_events(spark: SparkSession, path: str) -> DataFrame:
+    """The ingested event table (partitioned by ``dt_excesso``), with the declared schema checked."""
+    schema = T.StructType([*TABLE_SCHEMAS["speed_events"].fields, T.StructField("duracao_s", T.IntegerType(), True),
+                           T.StructField("dt_excesso", T.DateType(), True)])
+    df = spark.read.schema(schema).parquet(path)
+    return df.select(*TABLE_SCHEMAS["speed_events"].names, "dt_excesso", "duracao_s")
+
+
+def load_tables(spark: SparkSession, tables_dir: str, contacts: bool = True,
+                curated_events: str | None = None) -> FleetTables:
+    """Read and validate every input table from one folder of Parquet files.
+
+    ``curated_events`` reads the events from an ingested, date-partitioned
+    table instead, so report windows prune whole partitions.
+    """
     return FleetTables(
-        events=read_table(spark, tables_dir, "speed_events"),
+        events=(read_curated_events(spark, curated_events) if curated_events
+                else read_table(spark, tables_dir, "speed_events")),
         sessions=read_table(spark, tables_dir, "driver_sessions"),
         history=read_table(spark, tables_dir, "category_history"),
         contacts=read_contacts_positional(spark, tables_dir) if contacts else None,

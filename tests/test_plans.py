@@ -33,3 +33,17 @@ def test_event_scan_reads_only_needed_columns(spark, sf_dir):
     at = next(i for i, ln in enumerate(lines) if "speed_events.parquet" in ln)
     schema = next(ln for ln in lines[at:] if ln.startswith("ReadSchema"))
     assert "dh_carga" not in schema and "nm_gestor" not in schema
+
+
+def test_curated_events_prune_date_partitions(spark, sf_dir, out_dir):
+    from radarline.plans.violations import weekly_violations
+    from radarline.sources import ingest
+    from radarline.sources.tables import load_tables
+    ingest.ingest_speed_events_job(spark, sf_dir, out_dir)
+    t = load_tables(spark, sf_dir, curated_events=f"{out_dir}/speed_events")
+    df = weekly_violations(t.events, t.sessions, t.history, AS_OF)
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(dt_excesso" in plan and "2024-01-22" in plan
+    raw = load_tables(spark, sf_dir)
+    want = weekly_violations(raw.events, raw.sessions, raw.history, AS_OF)
+    assert sorted(map(repr, df.collect())) == sorted(map(repr, want.collect()))
