@@ -117,9 +117,9 @@ def global_message(spark: SparkSession, detail: DataFrame, ranking: DataFrame, c
                    attachment_name: str, template: str = DEFAULT_TEMPLATE) -> DataFrame:
     """The one global outbox row; counts and table come from scalar subqueries over the data."""
     n_detail = detail.select(F.count(F.lit(1))).scalar()
-    table = ranking_table(ranking, "posicao")
-    body = table.select("table_html").scalar()
-    n_rank = table.select("n_ranking_rows").scalar()
+    # One scalar subquery carrying both values; Spark evaluates a repeated subquery once.
+    table = ranking_table(ranking, "posicao").select(F.struct("table_html", "n_ranking_rows").alias("t")).scalar()
+    body, n_rank = table.getField("table_html"), table.getField("n_ranking_rows")
     recipients = F.array(*[F.lit(r) for r in clean_recipients(cfg.recipients)]).cast("array<string>")
     return spark.range(1).select(
         F.lit("global").alias("scope"), F.lit(None).cast("string").alias("obra"), F.lit(cfg.sender).alias("sender"),
