@@ -304,8 +304,9 @@ def read_site_exports(spark: SparkSession, root: str, as_of: dt.date) -> DataFra
 
 # ---------------------------------------------------------------- job entry points
 
-def _root(spark: SparkSession, output_dir: str | None, tables_dir: str = "") -> str:
-    return output_dir.rstrip("/") if output_dir else job_root(spark, "weekly-report", tables_dir)
+def _root(spark: SparkSession, output_dir: str | None, tables_dir: str, job: str) -> str:
+    """The given output folder, or a default one per job and input tables (jobs never share files)."""
+    return output_dir.rstrip("/") if output_dir else job_root(spark, job, tables_dir)
 
 
 def ranking_html(spark: SparkSession, tables_dir: str, as_of: dt.date, cfg: ReportConfig) -> DataFrame:
@@ -341,7 +342,7 @@ def export_weekly_detail_job(spark: SparkSession, tables_dir: str, as_of: dt.dat
                              output_dir: str | None = None, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """Write the weekly detail as one CSV file with a header, newest first; return it read back."""
     d = to_date(as_of)
-    root = _root(spark, output_dir, tables_dir)
+    root = _root(spark, output_dir, tables_dir, "export-weekly-detail")
     t = load_tables(spark, tables_dir, contacts=False)
     detail = detail_rows(V.weekly_violations(t.events, t.sessions, t.history, d, cfg), cfg)
     folder = f"{_layout(root)['global']}/as_of={d.isoformat()}"
@@ -354,7 +355,7 @@ def export_site_detail_job(spark: SparkSession, tables_dir: str, as_of: dt.date
                            output_dir: str | None = None, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """Write each site's weekly detail into its own folder, newest first; return all folders read back."""
     d = to_date(as_of)
-    root = _root(spark, output_dir, tables_dir)
+    root = _root(spark, output_dir, tables_dir, "export-site-detail")
     t = load_tables(spark, tables_dir)
     weekly = V.weekly_violations(t.events, t.sessions, t.history, d, cfg)
     routed = route_by_site(weekly, recipient_directory(t.contacts))
@@ -368,7 +369,7 @@ def weekly_global_report_job(spark: SparkSession, tables_dir: str, as_of: dt.dat
                              output_dir: str | None = None, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """The global weekly job: detail export, ranking and the one global message row."""
     d = to_date(as_of)
-    root = _root(spark, output_dir, tables_dir)
+    root = _root(spark, output_dir, tables_dir, "weekly-global-report")
     global_report(spark, tables_dir, d, cfg, root)
     return read_outbox(spark, root, [d]).where(F.col("scope") == "global").drop("as_of")
 
@@ -377,7 +378,7 @@ def weekly_site_reports_job(spark: SparkSession, tables_dir: str, as_of: dt.date
                             output_dir: str | None = None, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """The per-site weekly job: a detail folder and a message row per site group with violations."""
     d = to_date(as_of)
-    root = _root(spark, output_dir, tables_dir)
+    root = _root(spark, output_dir, tables_dir, "weekly-site-reports")
     site_reports(spark, tables_dir, d, cfg, root)
     return read_outbox(spark, root, [d]).where(F.col("scope") == "site").drop("as_of")
 
@@ -385,7 +386,7 @@ def weekly_site_reports_job(spark: SparkSession, tables_dir: str, as_of: dt.date
 def weekly_report_run_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None,
                           output_dir: str | None = None, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """The whole weekly run of one report date, rerunnable: the outbox rows of that date."""
-    return report_run(spark, tables_dir, to_date(as_of), cfg, _root(spark, output_dir, tables_dir))
+    return report_run(spark, tables_dir, to_date(as_of), cfg, _root(spark, output_dir, tables_dir, "weekly-report-run"))
 
 
 def weekly_report_backfill_job(spark: SparkSession, tables_dir: str, first: dt.date | str | None = None,
@@ -393,7 +394,7 @@ def weekly_report_backfill_job(spark: SparkSession, tables_dir: str, first: dt.d
                                cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """The outbox of every report date from ``first`` to ``last``, rebuilt in one job."""
     dates = report_dates(to_date(first, DEFAULT_FIRST_AS_OF), to_date(last, DEFAULT_LAST_AS_OF), step)
-    root = _root(spark, output_dir, tables_dir) + "-backfill"
+    root = _root(spark, output_dir, tables_dir, "weekly-report-backfill")
     return report_backfill(spark, tables_dir, dates, cfg, root)
 
 
