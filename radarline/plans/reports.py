@@ -198,11 +198,13 @@ def site_reports(spark: SparkSession, tables_dir: str, as_of: dt.date, cfg: Repo
                  template: str = DEFAULT_TEMPLATE) -> DataFrame:
     """Write every site's detail folder and the per-site outbox rows of one report date."""
     lay = _layout(root)
-    t = load_tables(spark, tables_dir, contacts=True)
-    if weekly is None:
-        weekly = _stage(V.weekly_violations(t.events, t.sessions, t.history, as_of, cfg),
-                        f"{lay['staging']}/as_of={as_of.isoformat()}")
-    directory = recipient_directory(contacts if contacts is not None else t.contacts)
+    if weekly is None or contacts is None:
+        t = load_tables(spark, tables_dir, contacts=True)
+        contacts = t.contacts if contacts is None else contacts
+        if weekly is None:
+            weekly = _stage(V.weekly_violations(t.events, t.sessions, t.history, as_of, cfg),
+                            f"{lay['staging']}/as_of={as_of.isoformat()}")
+    directory = recipient_directory(contacts)
     routed = route_by_site(weekly, directory)
     site_detail = site_detail_rows(routed)
     sinks.write_csv(site_detail.orderBy(F.col("obra"), F.col(V.TS).desc()),
