@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radarline.llm import language_id, quality_rules, toxicity
+from radarline.llm import chat_format, decontamination, language_id, packing, quality_rules, toxicity
 from radarline.llm.text import is_in_fold
 from radarline.sources.tables import table_path
 
@@ -39,3 +41,30 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (~failed & F.col("passes")).alias("kept"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Lengths and hashes of what can be read back from the formatted conversations."""
+    done = chat_format.format_conversations(turns)
+    back = chat_format.read_turns(F.col("formatted"))
+    spoken = F.array_join(F.transform(back, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    trained = chat_format.trained_text(F.col("segments"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return done.select(F.col("conversation").alias("conv_id"), F.size(back).cast("long").alias("n_turns"), digest(spoken).alias("turns_sha256"),
+                       F.length(trained).cast("long").alias("loss_chars"), digest(trained).alias("loss_sha256"),
+                       F.length("formatted").cast("long").alias("formatted_chars"), "valid")
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that each document shares with the benchmark, and whether that makes it contaminated."""
+    hits = decontamination.benchmark_hits(read(spark, tables_dir, "documents").select("doc_id", "text"), read(spark, tables_dir, "benchmark"))
+    items = F.coalesce(F.sort_array(F.transform("items", lambda i: i.cast("string"))), F.array().cast("array<string>"))
+    return hits.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
+                       F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"), decontamination.is_contaminated().alias("contaminated"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents packed into training sequences; ``tokenizer_dir`` defaults to the setting TOKENIZER_DIR of the environment."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack(read(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer)
+    return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
