@@ -1,12 +1,13 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every node starts with its own
-label; each round takes the smallest label among itself and its neighbours,
-then replaces each label by the label of that label (a node of the same
-component, so the result stays correct and long chains collapse quickly).
-The labels shrink monotonically and stop at the smallest node of each
-component. Each round's labels are checkpointed to the shared folder so the
-lineage stays short and a lost executor recomputes one round at most.
+The edges are rewired by alternating two star operations until nothing changes.
+The large star links every larger neighbour of a node to the smallest node next
+to it, the small star does so for the smaller neighbours. Both keep the
+components as they are, and after a number of rounds that grows with the
+logarithm of the longest chain every node hangs on its component's smallest
+node. Each round is an aggregation and a join whose skewed keys Spark can split,
+and its edges are written to the shared folder and read back, so plans and
+size estimates stay small and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -14,34 +15,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from radarline.session import shared_dir
+from radarline.sources.scratch import written
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 100) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("least"))
+    return both.join(least, "src").where("dst > src").select(F.col("dst").alias("src"), F.col("least").alias("dst")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("src").agg(F.min("dst").alias("least"))
+    lower = edges.join(least, "src").where("dst <> least").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+    return lower.unionByName(least.select("src", F.col("least").alias("dst"))).distinct()
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Columns ``node`` and ``component`` (the smallest node of its component).
 
-    ``edges`` has columns ``src`` and ``dst``; ``nodes`` (column ``node``)
-    adds isolated nodes.
+    ``edges`` has columns ``src`` and ``dst``; edges with a null end are passed
+    over. ``nodes`` (column ``node``) adds isolated nodes.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    all_nodes = both.select(F.col("src").alias("node"))
+    given = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL")
+    ends = given.select(F.col("src").alias("node")).unionByName(given.select(F.col("dst").alias("node")))
     if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select("node"))
-    labels = all_nodes.distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        nbr = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
-            F.min("label").alias("_nbr"))
-        step = labels.join(nbr.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("_nbr", "label")).alias("label"))
-        jump = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        new = jump.checkpoint()
-        changed = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
+        ends = ends.unionByName(nodes.select("node"))
+    stars = written(given.where("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(), "edges")
+    state = None
+    while True:
+        now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if now == state or now[0] == 0:
             break
-    return labels.withColumnRenamed("label", "component")
+        state = now
+        stars = written(_small_star(_large_star(stars)), "edges")
+    return ends.distinct().join(stars.withColumnRenamed("src", "node"), "node", "left").select(
+        "node", F.coalesce("dst", "node").alias("component"))
