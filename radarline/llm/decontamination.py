@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radarline.llm.quality_rules import bound_to
-from radarline.llm.text import row_key, written
+from radarline.llm.text import row_key
 from radarline.operators.sizing import broadcast_if_small
+from radarline.sources.scratch import written
 
 #: Words in a row that make a hit; a shorter item must occur whole.
 SPAN = 13

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radarline.llm import chat_format, decontamination, language_id, packing, quality_rules, toxicity
+from radarline.llm import chat_format, decontamination, language_id, near_duplicates, packing, quality_rules, toxicity
 from radarline.llm.text import is_in_fold
 from radarline.sources.tables import table_path
 
@@ -68,3 +68,9 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.pack(read(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer)
     return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the smallest id of its group of near-duplicates."""
+    groups = near_duplicates.near_duplicate_groups(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return groups.select(F.col("id").alias("doc_id"), "group_id")

@@ -12,6 +12,8 @@ where they lie and only the histogram passes through the driver.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,7 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from radarline.llm.text import groups_of_texts, written
+from radarline.llm.text import LOWER_ASCII, groups_of_texts
+from radarline.sources.scratch import written
 
 LENGTH = 4096
 UNIT = 64
@@ -30,12 +33,17 @@ REMEMBERED = 600_000
 GAP = 1e-4
 
 
+#: A-Z as a-z, and every common white space as a blank.
+PLAIN = LOWER_ASCII.translate(bytes.maketrans(b"\n\t\r", b"   "))
+
+
 class WordTokenizer:
     """Token ids of texts, looked up word by word.
 
-    For tokenizers that never join characters across white space the tokens of a
-    text are those of its words in order. Each distinct word is tokenized once
-    and remembered; when there are ``REMEMBERED`` of them, the memory starts anew.
+    This is for tokenizers that ignore case and never join characters across
+    white space: the tokens of a text are then those of its words in order. Each
+    distinct word is tokenized once and remembered; when there are
+    ``REMEMBERED`` of them, the memory starts anew.
     """
 
     def __init__(self, path: str):
@@ -47,29 +55,35 @@ class WordTokenizer:
         self.ids, self.starts, self.sizes = np.empty(0, np.uint32), np.zeros(1, np.int64), np.zeros(1, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        new = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-        sizes = np.array([len(x) for x in new], np.int64)
+        new = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, new), np.int64, len(new))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, *new])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.uint32, int(sizes.sum()))])
         self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
 
     def encode(self, texts: list[str | None], end: int) -> list[np.ndarray]:
         """Ids of each text, followed by ``end``; a null text counts as empty."""
         if len(self.index) > REMEMBERED:
             self._forget()
-        split = [(t or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        words = [w for s in split for w in s]
-        if missing := sorted(set(words) - self.index.keys()):
+        plain = [(t or "").encode("utf-8", "replace").translate(PLAIN) for t in texts]
+        words = b" ".join(plain).decode().split(" ")
+        if missing := list(set(words) - self.index.keys()):
             self._learn(missing)
         at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
         sizes = self.sizes[at]
         ends = np.cumsum(sizes)
         flat = self.ids[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(ends[-1])] if len(at) else self.ids[:0]
-        cuts = ends[np.cumsum([len(s) for s in split]) - 1]
+        cuts = ends[np.cumsum([p.count(b" ") + 1 for p in plain]) - 1]
         return [np.append(x, np.uint32(end)) for x in np.split(flat, cuts[:-1])]
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The worker process's tokenizer, which keeps its memory of words from task to task."""
+    return WordTokenizer(path)
+
+
 def cut(n_tokens: int) -> list[tuple[int, int]]:
     """Start and length of a document's pieces: full sequences, the remaining whole units, the tail."""
     full, rest = divmod(n_tokens, LENGTH)
@@ -89,7 +103,7 @@ def size_class(length: int) -> int:
 def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", end_id: int = 2) -> DataFrame:
     """Every document's pieces with their ids (little-endian unsigned 32-bit) and their rank among the task's pieces of that size."""
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, part, ranks = WordTokenizer(tokenizer), TaskContext.get().partitionId(), {}
+        words, part, ranks = word_tokenizer(tokenizer), TaskContext.get().partitionId(), {}
         for batch in batches:
             for a, b in groups_of_texts(batch["text"].tolist(), 1_000_000):
                 rows = []

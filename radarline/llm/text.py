@@ -1,4 +1,4 @@
-"""Shared helpers of the text operators: word hashing in numpy, row keys, and tables written on the way.
+"""Shared helpers of the text operators: word hashing in numpy, row keys and columns.
 
 Word hashes are 64 bits wide. They are computed for many texts at once, on the
 UTF-8 bytes: a word's hash is a polynomial of its bytes, taken from running
@@ -8,15 +8,12 @@ over words.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from radarline.session import shared_dir
-
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 #: Every byte but ASCII white space belongs to a word.
 SPACED = np.array([b not in WHITE_SPACE for b in range(256)])
@@ -135,16 +132,3 @@ def with_columns_replaced(df: DataFrame, **columns: Column) -> DataFrame:
     taken = {c.lower() for c in columns}
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in taken],
                      *[c.alias(n) for n, c in columns.items()])
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as a table in the cluster's shared folder and read back.
-
-    This cuts the lineage: work behind the table is not repeated when a later
-    stage fails or an executor is lost. The table lies in the session's folder
-    below ``spark.checkpoint.dir``.
-    """
-    spark = df.sparkSession
-    path = f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
