@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radarline.llm import chat_format, decontamination, language_id, near_duplicates, packing, quality_rules, toxicity
-from radarline.llm.text import is_in_fold
+from radarline.llm import chat_format, decontamination, language_id, line_dedup, near_duplicates, packing, quality_rules, toxicity
+from radarline.llm.text import is_in_fold, row_key
 from radarline.sources.tables import table_path
 
 
@@ -74,3 +74,13 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the smallest id of its group of near-duplicates."""
     groups = near_duplicates.near_duplicate_groups(read(spark, tables_dir, "documents").select("doc_id", "text"))
     return groups.select(F.col("id").alias("doc_id"), "group_id")
+
+
+def repeated_lines_by_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the numbers of its lines that repeat an earlier line of the corpus."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    removed = line_dedup.removed_by_document(docs)
+    rows = docs.select(row_key("doc_id", "text").alias("key"), F.greatest(F.size(F.split("text", "\n", -1)), F.lit(0)).cast("long").alias("n_lines")).select("key.*", "n_lines")
+    same = rows["id"].eqNullSafe(removed["id"]) & (rows["text_hash"] == removed["text_hash"])
+    numbers = F.coalesce(removed["removed"], F.array().cast("array<int>"))
+    return rows.join(removed, same, "left").select(rows["id"].alias("doc_id"), "n_lines", F.size(numbers).cast("long").alias("n_removed"), numbers.alias("removed_lines"))
