@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radarline.llm import chat_format, decontamination, language_id, line_dedup, near_duplicates, packing, quality_rules, toxicity
+from radarline.llm import chat_format, decontamination, language_id, line_dedup, near_duplicates, packing, personal_data, quality_rules, suffix_tree, toxicity
 from radarline.llm.text import is_in_fold, row_key
 from radarline.sources.tables import table_path
 
@@ -84,3 +84,22 @@ def repeated_lines_by_document(spark: SparkSession, tables_dir: str) -> DataFram
     same = rows["id"].eqNullSafe(removed["id"]) & (rows["text_hash"] == removed["text_hash"])
     numbers = F.coalesce(removed["removed"], F.array().cast("array<int>"))
     return rows.join(removed, same, "left").select(rows["id"].alias("doc_id"), "n_lines", F.size(numbers).cast("long").alias("n_removed"), numbers.alias("removed_lines"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number, digest and list of the spans of personal data in every document."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.fit(docs))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *[number(k) for k in ("email", "ip", "card", "phone")],
+                        F.sha2(listed("pattern_spans").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document; one in seven documents is held out of the counts."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = is_in_fold("doc_id", 7, 2)
+    counts = suffix_tree.count_corpus(docs.where(~held_out))
+    scores = suffix_tree.score_texts(docs, counts, suffix_tree.grow(counts)).withColumnRenamed("id", "doc_id")
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", F.col("unigram_score").alias("base_score"), "score")
