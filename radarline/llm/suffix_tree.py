@@ -14,6 +14,7 @@ and Spark adds the tasks up.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,10 +27,10 @@ from pyspark.sql import functions as F
 from radarline.llm.text import LOWER_ASCII, groups_of_texts, mix, word_hashes
 from radarline.sources.scratch import written
 
-DEPTH = 5
+DEPTH = 6
 #: A context must save at least this share of a nat for each byte of the corpus, and so many nats for each next byte it has seen.
-SHARE = 1e-5
-NATS = 3.0
+SHARE = 2e-6
+NATS = 1.0
 #: Words seen in at least one of so many places are looked up in a broadcast table, which therefore has at most that many rows.
 FREQUENT = 1 << 20
 END = 10
@@ -139,6 +140,10 @@ def grow(counts: DataFrame) -> Automaton:
     at = np.fromiter((index[s] for s in zip(rows["d"], rows["context"])), np.int64, len(rows))
     table[at, classes[rows["next"]]] = rows["n"]
     probs, moves = np.empty_like(table), np.zeros((len(order), width), np.int32)
+    children = defaultdict(list)
+    for (d, context), i in index.items():
+        if d and classes[context & 255] < len(present):
+            children[index[d - 1, context >> 8]].append((classes[context & 255], i))
     spare = 256 - len(present)
     probs[0] = (table[0] + 1) / (table[0].sum() + 256)
     probs[0, -1] = 1 / (table[0].sum() + 256) if spare else 0.0
@@ -148,10 +153,8 @@ def grow(counts: DataFrame) -> Automaton:
             nexts = max(1, np.count_nonzero(table[i]))
             probs[i] = (table[i] + nexts * probs[shorter_state]) / (table[i].sum() + nexts)
             moves[i] = moves[shorter_state]
-        for c in range(len(present)):
-            longer = index.get((d + 1, (context << 8) | int(present[c])))
-            if longer is not None:
-                moves[i, c] = longer
+        for c, longer in children[i]:
+            moves[i, c] = longer
     return Automaton(classes.astype(np.uint8), np.log10(np.maximum(probs, 1e-300)).astype(np.float32), moves, index[1, END])
 
 
