@@ -8,22 +8,24 @@ are drawn only up to a time by which all registers are usually taken, so most
 shingles cost a single random number.
 
 Candidates share a band of registers and are verified on whole shingle sets.
-Groups are connected components of the verified links. Within a band every
-document is first compared with the band's smallest id only; documents that
-stay apart from it are then compared with the other components in the band. No
-link is lost, but a group of n copies costs about n comparisons, not n squared.
+Groups are connected components of the verified links. Within a band all
+documents are compared with one of them at a time. When few are left outside the
+band's main component, each of these is compared with every other component in
+the band. No link is lost, but a group of n copies costs some n comparisons, not
+n squared.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from radarline.llm.text import groups_of_texts, mix, shingle_hashes, word_hashes
 from radarline.operators.graph import connected_components
+from radarline.operators.sizing import broadcast_if_small
 from radarline.sources.scratch import written
 
 WORDS = 5
@@ -31,6 +33,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 REGISTERS = BANDS * ROWS
 HASHES = T.ArrayType(T.LongType())
+#: Registers whose lowest bits may differ between similar texts. At similarity 0.8 ten of a hundred do so, with a deviation of three.
+DIFFERING = 30
+#: Once so many comparisons for each row of a band suffice, all that are left are made.
+PAIRS_PER_ROW = 8
 _UNIT = 2.0**-53
 
 
@@ -66,8 +72,8 @@ def sketch(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _sketches(texts: list[str | None]) -> pd.DataFrame:
-    """Hash of each text's shingle set (0: no words) and its band hashes."""
-    sets, bands = np.zeros(len(texts), np.int64), [None] * len(texts)
+    """Hash of each text's shingle set (0: no words), its band hashes, and the lowest bit of every register."""
+    sets, bands, bits = np.zeros(len(texts), np.int64), [None] * len(texts), np.zeros((len(texts), 2), np.int64)
     salts = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
     for a, b in groups_of_texts(texts):
         words, bounds = word_hashes(texts[a:b])
@@ -79,15 +85,19 @@ def _sketches(texts: list[str | None]) -> pd.DataFrame:
             distinct, counts = shingles[first], np.diff(np.append(first, len(shingles)))
             total = mix(distinct).sum(dtype=np.uint64) | np.uint64(1)
             sets[a + i] = total.astype(np.int64)
-            rows = sketch(distinct, counts).reshape(BANDS, ROWS)
+            registers = sketch(distinct, counts)
+            low = np.zeros(128, np.uint8)
+            low[:REGISTERS] = mix(registers) & np.uint64(1)
+            bits[a + i] = np.packbits(low).view(np.int64)
+            rows = registers.reshape(BANDS, ROWS)
             key = salts.copy()
             for k in range(ROWS):
                 key = mix(key * np.uint64(3) + rows[:, k])
             bands[a + i] = key.astype(np.int64)
-    return pd.DataFrame({"shingle_set": sets, "bands": bands})
+    return pd.DataFrame({"shingle_set": sets, "bands": bands, "bits_a": bits[:, 0], "bits_b": bits[:, 1]})
 
 
-sketches = F.pandas_udf(lambda texts: _sketches(list(texts)), T.StructType().add("shingle_set", "long").add("bands", HASHES))
+sketches = F.pandas_udf(lambda texts: _sketches(list(texts)), T.StructType().add("shingle_set", "long").add("bands", HASHES).add("bits_a", "long").add("bits_b", "long"))
 
 
 def _sets(texts: pd.Series) -> pd.Series:
@@ -101,11 +111,46 @@ def _sets(texts: pd.Series) -> pd.Series:
 shingle_sets = F.pandas_udf(_sets, HASHES)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``src, dst`` whose shingle sets have at least the wanted Jaccard similarity."""
+def _can_match(a: str, b: str) -> Column:
+    """False if the sketches of two documents differ too much for similar texts."""
+    apart = lambda c: F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}")))
+    return apart("bits_a") + apart("bits_b") <= DIFFERING
+
+
+def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs ``src, dst`` of documents whose shingle sets have at least the wanted Jaccard similarity."""
+    pairs = written(pairs.distinct(), "candidate-pairs")
+    near = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    sets = written(docs.join(broadcast_if_small(near), "id", "left_semi").dropDuplicates(["id"]).select("id", shingle_sets("text").alias("shingles")), "candidate-shingles")
     common = F.size(F.array_intersect("a.shingles", "b.shingles"))
-    return (pairs.distinct().join(sets.alias("a"), F.col("src") == F.col("a.id")).join(sets.alias("b"), F.col("dst") == F.col("b.id"))
-            .where(common >= SIMILARITY * (F.size("a.shingles") + F.size("b.shingles") - common)).select("src", "dst"))
+    return written(pairs.join(sets.alias("a"), F.col("src") == F.col("a.id")).join(sets.alias("b"), F.col("dst") == F.col("b.id"))
+                   .where(common >= SIMILARITY * (F.size("a.shingles") + F.size("b.shingles") - common)).select("src", "dst"), "links")
+
+
+def _links(shared: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links that connect all similar documents among those that share a band."""
+    links, turn = None, 0
+    members = shared.withColumn("c", F.col("id"))
+    while True:
+        # Bands with more than one component: the largest is their main one.
+        main = members.groupBy("band", "c").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(
+            F.max(F.struct("n", "c")).alias("top"), F.sum("n").alias("all"), F.count(F.lit(1)).alias("components")).where("components > 1")
+        bands = written(main.select("band", F.col("top.c").alias("main"), "all", (F.col("all") - F.col("top.n")).alias("outside")), "open-bands")
+        rows, pairs = bands.agg(F.coalesce(F.sum("all"), F.lit(0)), F.coalesce(F.sum(F.col("all") * F.col("outside")), F.lit(0))).first()
+        open_rows = members.join(bands.select("band", "main"), "band")
+        last = pairs <= PAIRS_PER_ROW * rows
+        chosen = open_rows.where("c <> main")
+        if not last:  # one document of each band, another one each time
+            chosen = chosen.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "c", "main", "bits_a", "bits_b")).alias("d")).select("band", "d.*")
+        found = chosen.alias("a").join(open_rows.alias("b"), "band").where((F.col("a.c") != F.col("b.c")) & _can_match("a", "b")).select(
+            F.least("a.id", "b.id").alias("src"), F.greatest("a.id", "b.id").alias("dst"))
+        new = _verified(found, docs)
+        links = new if links is None else links.unionByName(new)
+        if last:
+            return links
+        labels = connected_components(links).withColumnRenamed("node", "id")
+        members = written(shared.join(labels, "id", "left").select(*shared.columns, F.coalesce("component", "id").alias("c")), "labelled-bands")
+        turn += 1
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -116,33 +161,19 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     Texts without words, and rows with a null id, are groups of their own.
     Repeated ids count as one document.
     """
-    found = docs.select(F.col(doc_id).alias("id"), sketches(F.col(text)).alias("s")).select("id", "s.shingle_set", "s.bands")
+    found = docs.select(F.col(doc_id).alias("id"), sketches(F.col(text)).alias("s")).select("id", "s.*")
     rows = written(found, "document-sketches")
     usable = rows.where("shingle_set <> 0 AND id IS NOT NULL")
     # Documents with equal shingle sets are represented by the smallest id.
     same = usable.groupBy("shingle_set").agg(F.min("id").alias("head"))
-    member = written(usable.join(same, "shingle_set").select("id", "head", "bands"), "document-members")
-    banded = member.where("id = head").select("id", F.explode("bands").alias("band"))
-    heads = banded.groupBy("band").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "first")
-    shared = written(banded.join(heads, "band").distinct(), "shared-bands")
-
-    near = shared.select("id").distinct()
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(near, "id", "left_semi")
-    sets = written(texts.select("id", shingle_sets("text").alias("shingles")).dropDuplicates(["id"]), "candidate-shingles")
-    links = written(_verified(shared.where("id <> first").select(F.col("first").alias("src"), F.col("id").alias("dst")), sets), "first-links")
-
-    # Components that still meet in a band are compared across: one document of a component stands against each of another.
-    labels = connected_components(links)
-    labelled = shared.join(labels.withColumnsRenamed({"node": "id"}), "id", "left").select("band", "id", F.coalesce("component", "id").alias("c"))
-    largest = labelled.groupBy("band", "c").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(
-        F.max(F.struct("n", "c"))["c"].alias("main"), F.count(F.lit(1)).alias("components")).where("components > 1")
-    open_bands = labelled.join(largest, "band").select("band", "id", "c", "main")
-    apart = open_bands.where("c <> main").select("band", F.col("id").alias("src"), F.col("c").alias("c_src"))
-    across = apart.join(open_bands, "band").where((F.col("c") != F.col("c_src")) & ((F.col("c") == F.col("main")) | (F.col("src") < F.col("id"))))
-    more = _verified(across.select("src", F.col("id").alias("dst")), sets)
-
-    groups = connected_components(links.unionByName(more)).withColumnsRenamed({"node": "head"})
-    grouped = member.select("id", "head").distinct().join(groups, "head", "left").select("id", F.coalesce("component", "head").alias("group_id"))
+    member = written(usable.select("id", "shingle_set").join(same, "shingle_set").select("id", "head").distinct(), "document-members")
+    heads = usable.join(same, (usable["id"] == same["head"]) & (usable["shingle_set"] == same["shingle_set"]), "left_semi")
+    banded = heads.select("id", "bits_a", "bits_b", F.explode("bands").alias("band"))
+    several = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    shared = written(banded.join(several, "band").distinct(), "shared-bands")
+    links = _links(shared, docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")))
+    groups = connected_components(links).withColumnsRenamed({"node": "head"})
+    grouped = member.join(groups, "head", "left").select("id", F.coalesce("component", "head").alias("group_id"))
     return rows.select("id").join(grouped, "id", "left").select("id", F.coalesce("group_id", "id").alias("group_id"))
 
 
