@@ -28,7 +28,9 @@ from radarline.sources.scratch import written
 
 #: Word frequencies are kept for so many groups of words.
 GROUPS = 1 << 14
-ORDER = ("id", "text_hash", "line_no")
+PLACE = ("id", "text_hash", "line_no")
+#: Which of two distinct lines came first.
+ORDER = ("id", "line_no", "line")
 #: Lets Parquet keep a dictionary of the word hashes of a whole file.
 DICTIONARY = 64 << 20
 
@@ -59,8 +61,9 @@ def _prefixes(lines: DataFrame) -> DataFrame:
     n = F.size("words")
     digest = F.aggregate("words", F.lit(0).cast("bigint"), lambda d, w: d.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(F.lit(63)).cast("int"))))
-    return lines.select("line", *ORDER, n.alias("n"), digest.alias("digest"),
+    rows = lines.select(*ORDER, n.alias("n"), digest.alias("digest"),
                         F.posexplode(F.slice("words", F.lit(1), n - F.ceil(n * 4 / 5).cast("int") + 1)).alias("at", "word"))
+    return rows.select("word", *ORDER, "n", "digest", "at")
 
 
 def _can_match(a: str, b: str) -> Column:
@@ -96,27 +99,28 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     keyed = docs.select(row_key(doc_id, text).alias("key"), F.posexplode(F.split(F.col(text), "\n", -1)).alias("line_no", "content"))
     lines = keyed.where(F.length(F.translate("content", SPACES, "")) > 0).select("key.*", "line_no", "content")
     classes = frequency_classes(docs, text)
-    first = lines.groupBy("content").agg(F.min(F.struct(*ORDER)).alias("first"))
+    first = lines.groupBy("content").agg(F.min(F.struct("id", "line_no", "text_hash")).alias("first"))
     options = {"parquet.dictionary.page.size": str(DICTIONARY)}
     distinct = written(first.select(F.xxhash64("content").alias("line"), "first.*", word_set(F.col("content"), classes).alias("words")), "distinct-lines", options)
 
-    rows = _prefixes(distinct)
+    # Lists of lines by word are dealt out once, for the search of their first lines and for both sides of the join.
+    rows = _prefixes(distinct).repartition("word")
     own = F.struct("line", "n", "at", "digest")
     listed = rows.withColumn("head", F.first(own).over(Window.partitionBy("word").orderBy(*ORDER)))
     near_head = F.coalesce(_can_match("", "head."), F.lit(False))
     followers = listed.where(F.col("line") != F.col("head.line"))
     to_head = followers.where(near_head).select(F.col("line").alias("later"), F.col("head.line").alias("earlier"))
-    pairs = written(to_head.unionByName(_with_list(followers.where(~near_head), listed)).distinct(), "line-pairs")
+    pairs = written(to_head.unionByName(_with_list(followers.where(~near_head), rows)).distinct(), "line-pairs")
     found = written(_similar(pairs, distinct), "similar-lines")
     # Lines that only looked like the first of a list may still resemble another line in it.
     open_lines = written(pairs.select("later").distinct().join(found, "later", "left_anti").withColumnRenamed("later", "line"), "open-lines")
     again = _prefixes(distinct.join(broadcast_if_small(open_lines), "line", "left_semi"))
-    more = _similar(written(_with_list(broadcast_if_small(again), rows).distinct().join(pairs, ["later", "earlier"], "left_anti"), "line-pairs"), distinct)
+    more = _similar(written(_with_list(broadcast_if_small(again), _prefixes(distinct)).distinct().join(pairs, ["later", "earlier"], "left_anti"), "line-pairs"), distinct)
 
     removed = found.unionByName(more).withColumnRenamed("later", "line").withColumn("removed", F.lit(True))
-    verdict = distinct.select("line", F.struct(*ORDER).alias("first")).join(removed, "line", "left")
-    return lines.select(*ORDER, F.xxhash64("content").alias("line")).join(verdict, "line").where(
-        F.col("removed") | ~F.struct(*ORDER).eqNullSafe(F.col("first"))).select(*ORDER).distinct()
+    verdict = distinct.select("line", F.struct(*PLACE).alias("first")).join(removed, "line", "left")
+    return lines.select(*PLACE, F.xxhash64("content").alias("line")).join(verdict, "line").where(
+        F.col("removed") | ~F.struct(*PLACE).eqNullSafe(F.col("first"))).select(*PLACE).distinct()
 
 
 def removed_by_document(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
