@@ -2,7 +2,6 @@
 
 from radarline.functions.calendar import (
     duration_seconds,
-    event_date,
     time_band,
     time_of_day_micros,
     week_start,
@@ -20,7 +19,7 @@ from radarline.functions.text import (
 )
 
 __all__ = [
-    "contains_any", "duration_seconds", "event_date", "fallback_if_blank", "html_escape", "is_blank",
+    "contains_any", "duration_seconds", "fallback_if_blank", "html_escape", "is_blank",
     "norm", "not_blank", "split_recipients", "strip_space", "time_band", "time_of_day_micros",
     "week_start", "weekday_label",
 ]

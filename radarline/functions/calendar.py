@@ -41,9 +41,6 @@ def _micros(hms: str) -> int:
     return (h * 3600 + m * 60 + s) * MICROS_PER_SECOND
 
 
-def event_date(ts: Column | str) -> Column:
-    return F.to_date(_c(ts))
-
 
 def weekday_label(ts: Column | str) -> Column:
     """Portuguese weekday name of a timestamp or date."""

@@ -208,9 +208,12 @@ def approx_distinct_drivers(av: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 # ---------------------------------------------------------------- job entry points
 
-def _av(spark: SparkSession, tables_dir: str, cfg: ReportConfig = ReportConfig(), extra: bool = False) -> DataFrame:
+def _av(spark: SparkSession, tables_dir: str, cfg: ReportConfig = ReportConfig(), extra: bool = False,
+        as_of: dt.date | None = None) -> DataFrame:
+    """All violations, or only those of the report window before ``as_of``."""
     t = load_tables(spark, tables_dir, contacts=False)
-    return all_violations(t.events, t.sessions, t.history, cfg, extra=extra)
+    window = None if as_of is None else V.report_window(as_of, cfg.window_days)
+    return all_violations(t.events, t.sessions, t.history, cfg, extra=extra, window=window)
 
 
 def all_violations_job(spark: SparkSession, tables_dir: str, cfg: ReportConfig = ReportConfig()) -> DataFrame:
@@ -240,24 +243,24 @@ def reoffence_after_gap_job(spark: SparkSession, tables_dir: str, gap: int = 14)
 
 def exceedance_by_driver_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Last week's count, worst and mean excess over the limit per named driver and site."""
-    return exceedance_by_driver(_av(spark, tables_dir), to_date(as_of))
+    return exceedance_by_driver(_av(spark, tables_dir, as_of=to_date(as_of)), to_date(as_of))
 
 
 def violation_time_band_counts_job(spark: SparkSession, tables_dir: str,
                                    as_of: dt.date | str | None = None) -> DataFrame:
     """Last week's violations per site, weekday and time band."""
-    return violation_time_band_counts(_av(spark, tables_dir), to_date(as_of))
+    return violation_time_band_counts(_av(spark, tables_dir, as_of=to_date(as_of)), to_date(as_of))
 
 
 def state_city_rollup_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Last week's violations per state and city, with state subtotals and a total."""
-    return state_city_rollup(_av(spark, tables_dir, extra=True), to_date(as_of))
+    return state_city_rollup(_av(spark, tables_dir, extra=True, as_of=to_date(as_of)), to_date(as_of))
 
 
 def top_locations_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None,
                       k: int = 10) -> DataFrame:
     """Each site's addresses with the most violations last week."""
-    return top_locations(_av(spark, tables_dir, extra=True), to_date(as_of), k)
+    return top_locations(_av(spark, tables_dir, extra=True, as_of=to_date(as_of)), to_date(as_of), k)
 
 
 def manager_weekly_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,7 +280,7 @@ def monthly_top_drivers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cross_site_drivers_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Named drivers with violations at two or more sites in one report week."""
-    return cross_site_drivers(_av(spark, tables_dir), to_date(as_of))
+    return cross_site_drivers(_av(spark, tables_dir, as_of=to_date(as_of)), to_date(as_of))
 
 
 def speed_histogram_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:

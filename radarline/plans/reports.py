@@ -12,6 +12,7 @@ message and export; other report dates are never touched.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import html
 from collections.abc import Sequence
 
@@ -20,15 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from radarline.config import DEFAULT_FIRST_AS_OF, DEFAULT_LAST_AS_OF, ReportConfig, report_dates, to_date
-from radarline.functions.calendar import weekday_label
-from radarline.functions.text import html_escape, norm, not_blank, split_recipients
-from radarline.operators.filters import filter_min_duration
-from radarline.operators.ranking import top_k_per_group
+from radarline.functions.text import html_escape, split_recipients
 from radarline.operators.recipients import recipient_directory
 from radarline.plans import violations as V
 from radarline.plans.sites import route_by_site, site_detail_rows, site_top_drivers
 from radarline.plans.trends import tagged_violations
-from radarline.plans.weekly import count_by_driver_site, detail_rows, ranking_order, top_drivers
+from radarline.plans.weekly import detail_rows, top_drivers
 from radarline.schemas import DETAIL_COLUMNS, DETAIL_SCHEMA, OUTBOX_SCHEMA, RANKING_COLUMNS
 from radarline.session import job_root
 from radarline.sources import sinks
@@ -42,15 +40,8 @@ TABLE_HEAD = ("<thead><tr>" + "".join(f"<th>{html.escape(c, quote=False)}</th>"
 
 # Default message template; ``{table}`` marks where the ranking goes.
 DEFAULT_TEMPLATE = (
-    "<html><body>"
-    "<style>table{border-collapse:collapse}td,th{border:1px solid #999;padding:3px 6px}"
-    "thead{background:#ED7D31;color:#fff}</style>"
-    "<p>Olá,</p>"
-    "<p>Segue em anexo o detalhamento semanal dos excessos de velocidade. "
-    "Abaixo estão os motoristas com mais excessos na semana:</p>"
-    "{table}"
-    "<p>Atenciosamente,</p>"
-    "</body></html>"
+    '<html lang="pt"><body><h3>Excessos de velocidade: resumo da semana</h3>{table}'
+    "<p>Todos os registros do período estão no arquivo anexo.</p></body></html>"
 )
 
 
@@ -193,6 +184,15 @@ def global_report(spark: SparkSession, tables_dir: str, as_of: dt.date, cfg: Rep
     return msg
 
 
+def write_site_files(site_detail: DataFrame, folder: str, cfg: ReportConfig) -> None:
+    """Write each site's rows, newest first, as one file that has the site's attachment name."""
+    ordered = site_detail.repartition("obra").sortWithinPartitions("obra", F.col(V.TS).desc())
+    sinks.write_csv(ordered, folder, partition_by=("obra",))
+    # One row per site, as many as the contact table lists.
+    names = site_detail.select("obra").distinct().select("obra", safe_file_name(F.col("obra"), cfg.detail_file_stem).alias("file_name"))
+    sinks.name_partition_files(site_detail.sparkSession, folder, "obra", names)
+
+
 def site_reports(spark: SparkSession, tables_dir: str, as_of: dt.date, cfg: ReportConfig, root: str,
                  weekly: DataFrame | None = None, contacts: DataFrame | None = None,
                  template: str = DEFAULT_TEMPLATE) -> DataFrame:
@@ -207,8 +207,7 @@ def site_reports(spark: SparkSession, tables_dir: str, as_of: dt.date, cfg: Repo
     directory = recipient_directory(contacts)
     routed = route_by_site(weekly, directory)
     site_detail = site_detail_rows(routed)
-    sinks.write_csv(site_detail.orderBy(F.col("obra"), F.col(V.TS).desc()),
-                    f"{lay['sites']}/as_of={as_of.isoformat()}", partition_by=("obra",))
+    write_site_files(site_detail, f"{lay['sites']}/as_of={as_of.isoformat()}", cfg)
     ranking = site_top_drivers(routed, cfg, position="posicao")
     msgs = site_messages(directory, site_detail, ranking, cfg, template)
     _write_outbox_part(msgs, root, as_of, "site")
@@ -228,70 +227,39 @@ def report_run(spark: SparkSession, tables_dir: str, as_of: dt.date, cfg: Report
     return read_outbox(spark, root, [as_of])
 
 
+def _fingerprints(weekly: DataFrame, contacts: DataFrame, dates: Sequence[dt.date], settings: str) -> dict[dt.date, str]:
+    """For each report date a digest of everything its report is made from."""
+    total = lambda df: F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
+    people = contacts.agg(F.count(F.lit(1)), total(contacts)).first()
+    rows = {r[0]: (r[1], r[2]) for r in weekly.groupBy("as_of").agg(F.count(F.lit(1)), total(weekly)).collect()}
+    return {d: hashlib.sha256(repr((settings, tuple(people), rows.get(d))).encode("utf-8")).hexdigest() for d in dates}
+
+
 def report_backfill(spark: SparkSession, tables_dir: str, dates: Sequence[dt.date], cfg: ReportConfig, root: str,
                     template: str = DEFAULT_TEMPLATE) -> DataFrame:
-    """Rebuild the outbox and exports of many report dates in one pass over the tables.
+    """Rebuild the outbox and exports of many report dates from one pass over the tables.
 
-    Finished dates (with a completion marker) are skipped, so a restart goes
-    on with the first unfinished week and leaves finished ones unchanged.
+    A finished date is left alone while its violations, the contacts, the
+    settings and the template are what they were; so a restart goes on with the
+    unfinished weeks, and late rows or new settings rebuild the weeks they concern.
     """
     lay = _layout(root)
     t = load_tables(spark, tables_dir, contacts=True)
-    pending = [d for d in dates if not sinks.marker_exists(spark, f"{lay['done']}/as_of={d.isoformat()}")]
-    if pending:
-        tag = pending[0].isoformat() + "_" + pending[-1].isoformat()
-        tagged = _stage(tagged_violations(t.events, t.sessions, t.history, list(pending), cfg),
-                        f"{lay['staging']}/backfill={tag}")
-        weekly = tagged.select("as_of", *V.WEEKLY_COLUMNS)
-        _backfill_global(spark, weekly, pending, cfg, root, template)
-        _backfill_sites(weekly, t.contacts, cfg, root, template)
-        for d in pending:
-            sinks.write_marker(spark, f"{lay['done']}/as_of={d.isoformat()}")
+    tag = dates[0].isoformat() + "_" + dates[-1].isoformat()
+    path = f"{lay['staging']}/backfill={tag}"
+    tagged = tagged_violations(t.events, t.sessions, t.history, list(dates), cfg).select("as_of", *V.WEEKLY_COLUMNS)
+    tagged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("as_of").parquet(path)
+    weekly = spark.read.schema(tagged.schema).parquet(path)
+    for d, fingerprint in _fingerprints(weekly, t.contacts, dates, repr((cfg, template))).items():
+        done = f"{lay['done']}/as_of={d.isoformat()}"
+        if sinks.read_marker(spark, done) != fingerprint:
+            week = weekly.where(F.col("as_of") == F.lit(d)).select(*V.WEEKLY_COLUMNS)
+            global_report(spark, tables_dir, d, cfg, root, week, template)
+            site_reports(spark, tables_dir, d, cfg, root, week, t.contacts, template)
+            sinks.write_marker(spark, done, fingerprint)
     return read_outbox(spark, root, list(dates))
 
 
-def _backfill_global(spark: SparkSession, weekly: DataFrame, dates: Sequence[dt.date], cfg: ReportConfig,
-                     root: str, template: str) -> None:
-    lay = _layout(root)
-    detail = (filter_min_duration(weekly, cfg.min_duration_s)
-              .withColumn("Dia_da_semana", weekday_label(V.TS)).select("as_of", *DETAIL_COLUMNS))
-    (detail.orderBy("as_of", F.col(V.TS).desc()).write.mode("overwrite").options(**sinks.CSV_WRITE)
-     .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").csv(lay["global"]))
-    counts = count_by_driver_site(detail, "as_of")
-    ranking = top_k_per_group(counts, ["as_of"], ranking_order(), cfg.top_k, position="posicao", keep_position=True)
-    tables = ranking_tables(ranking, ["as_of"], "posicao")
-    n_detail = detail.groupBy("as_of").agg(F.count(F.lit(1)).alias("n_detail_rows"))
-    weeks = spark.createDataFrame([(d,) for d in dates], "as_of date")
-    recipients = F.array(*[F.lit(r) for r in clean_recipients(cfg.recipients)]).cast("array<string>")
-    msgs = (weeks.join(n_detail, "as_of", "left").join(tables, "as_of", "left").select(
-        "as_of", F.lit("global").alias("scope"), F.lit(None).cast("string").alias("obra"),
-        F.lit(cfg.sender).alias("sender"), recipients.alias("recipients"), F.lit(cfg.title).alias("subject"),
-        render_report_body(F.coalesce("table_html", table_html(F.lit(None))), template).alias("body_html"),
-        F.concat(F.lit(cfg.detail_file_stem + "_"), F.col("as_of").cast("string"), F.lit(".csv")).alias("attachment_name"),
-        F.coalesce("n_detail_rows", F.lit(0)).cast("long").alias("n_detail_rows"),
-        F.coalesce("n_ranking_rows", F.lit(0)).cast("long").alias("n_ranking_rows")))
-    (msgs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("as_of", "scope").parquet(lay["outbox"]))
-
-
-def _backfill_sites(weekly: DataFrame, contacts: DataFrame, cfg: ReportConfig, root: str, template: str) -> None:
-    lay = _layout(root)
-    directory = recipient_directory(contacts)
-    routed = route_by_site(weekly, directory)
-    site_detail = site_detail_rows(routed, "as_of")
-    (site_detail.orderBy("as_of", "obra", F.col(V.TS).desc()).write.mode("overwrite").options(**sinks.CSV_WRITE)
-     .option("partitionOverwriteMode", "dynamic").partitionBy("as_of", "obra").csv(lay["sites"]))
-    named = routed.where(not_blank("nm_colaborador"))
-    counts = named.groupBy("as_of", "obra", norm("nm_colaborador").alias("_kn")).agg(
-        F.min("nm_colaborador").alias("nm_colaborador"), F.min("ds_obra").alias("ds_obra"),
-        F.count(F.lit(1)).alias("qtd_excesso_semana"))
-    ranking = top_k_per_group(counts, ["as_of", "obra"], [F.col("qtd_excesso_semana").desc(), F.col("_kn").asc()],
-                              cfg.top_k, position="posicao", keep_position=True)
-    msgs = site_messages(directory, site_detail, ranking, cfg, template, group=("as_of",))
-    (msgs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("as_of", "scope").parquet(lay["outbox"]))
-
-
 def read_global_export(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     folder = f"{_layout(root)['global']}/as_of={as_of.isoformat()}"
     return sinks.read_csv(spark, folder, DETAIL_SCHEMA)
@@ -362,8 +330,7 @@ def export_site_detail_job(spark: SparkSession, tables_dir: str, as_of: dt.date
     weekly = V.weekly_violations(t.events, t.sessions, t.history, d, cfg)
     routed = route_by_site(weekly, recipient_directory(t.contacts))
     site_detail = site_detail_rows(routed)
-    sinks.write_csv(site_detail.orderBy(F.col("obra"), F.col(V.TS).desc()),
-                    f"{_layout(root)['sites']}/as_of={d.isoformat()}", partition_by=("obra",))
+    write_site_files(site_detail, f"{_layout(root)['sites']}/as_of={d.isoformat()}", cfg)
     return read_site_exports(spark, root, d)
 
 

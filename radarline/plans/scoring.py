@@ -38,13 +38,17 @@ from radarline.sources.tables import load_tables, read_table
 NIGHT_BANDS = ("21:00 - 00:00", "00:00 - 03:00", "03:00 - 06:00")
 
 
+#: Weeks before the report date that a score looks back on.
+WEEKS = 8
+
+
 def _weights(as_of: dt.date, weeks: int, half_life: float):
     """Weight of each of the ``weeks`` weeks before ``as_of`` (most recent first) and their sum."""
     w = [0.5 ** (j / half_life) for j in range(weeks)]
     return w, sum(w)
 
 
-def weighted_weekly_rate(weekly_counts: DataFrame, key: list[str], as_of: dt.date, weeks: int = 8,
+def weighted_weekly_rate(weekly_counts: DataFrame, key: list[str], as_of: dt.date, weeks: int = WEEKS,
                          half_life: float = 2.0) -> DataFrame:
     """Exponentially weighted mean weekly count over the ``weeks`` weeks before ``as_of``."""
     last_week = as_of - dt.timedelta(days=7)
@@ -58,14 +62,14 @@ def weighted_weekly_rate(weekly_counts: DataFrame, key: list[str], as_of: dt.dat
         F.max("semana").alias("ultima_semana"))
 
 
-def driver_risk_score(av: DataFrame, as_of: dt.date, weeks: int = 8, half_life: float = 2.0) -> DataFrame:
+def driver_risk_score(av: DataFrame, as_of: dt.date, weeks: int = WEEKS, half_life: float = 2.0) -> DataFrame:
     per_driver = driver_weekly_history(av).groupBy("semana", "motorista").agg(F.sum("n_eventos").alias("n_eventos"))
     rate = weighted_weekly_rate(per_driver, ["motorista"], as_of, weeks, half_life)
     return rate.withColumn("risco", F.lit(1.0) - F.exp(-F.col("taxa_ponderada"))).withColumn(
         "as_of", F.lit(as_of))
 
 
-def site_violation_forecast(av: DataFrame, as_of: dt.date, weeks: int = 8, half_life: float = 2.0) -> DataFrame:
+def site_violation_forecast(av: DataFrame, as_of: dt.date, weeks: int = WEEKS, half_life: float = 2.0) -> DataFrame:
     per_site = with_keys(av).groupBy("semana", "obra").agg(F.count_distinct("id_excesso").alias("n_eventos"))
     rate = weighted_weekly_rate(per_site, ["obra"], as_of, weeks, half_life)
     return rate.select("obra", F.lit(as_of).alias("semana_prevista"),
@@ -140,21 +144,24 @@ def missing_category_inference(events: DataFrame, history: DataFrame, cfg: Repor
 
 # ---------------------------------------------------------------- job entry points
 
-def _av(spark: SparkSession, tables_dir: str, cfg: ReportConfig) -> DataFrame:
+def _av(spark: SparkSession, tables_dir: str, cfg: ReportConfig, as_of: dt.date | None = None) -> DataFrame:
+    """All violations, or only those of the weeks that a score for ``as_of`` looks back on."""
     t = load_tables(spark, tables_dir, contacts=False)
-    return all_violations(t.events, t.sessions, t.history, cfg)
+    # A calendar week that starts on the last day still counts, so the window reaches a week further.
+    window = None if as_of is None else (as_of - dt.timedelta(days=7 * WEEKS), as_of + dt.timedelta(days=6))
+    return all_violations(t.events, t.sessions, t.history, cfg, window=window)
 
 
 def driver_risk_score_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None,
                           cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """Each named driver's probability of a violation in the week starting ``as_of``."""
-    return driver_risk_score(_av(spark, tables_dir, cfg), to_date(as_of))
+    return driver_risk_score(_av(spark, tables_dir, cfg, to_date(as_of)), to_date(as_of))
 
 
 def site_violation_forecast_job(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None,
                                 cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """Each site's forecast violation count for the week starting ``as_of``."""
-    return site_violation_forecast(_av(spark, tables_dir, cfg), to_date(as_of))
+    return site_violation_forecast(_av(spark, tables_dir, cfg, to_date(as_of)), to_date(as_of))
 
 
 def driver_behaviour_clusters_job(spark: SparkSession, tables_dir: str, k: int = 4,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 S, L, D, TS, DT = T.StringType(), T.LongType(), T.DoubleType(), T.TimestampNTZType(), T.DateType()
@@ -76,9 +75,3 @@ def check_schema(actual: T.StructType, expected: T.StructType, name: str) -> Non
         raise SchemaMismatch(
             f"{name}: columns or types differ from the declared schema "
             f"(missing={missing}, unexpected={extra}, wrong type={wrong})")
-
-
-def conform(df: DataFrame, expected: T.StructType, name: str) -> DataFrame:
-    """Validate a DataFrame against a schema and return it unchanged."""
-    check_schema(df.schema, expected, name)
-    return df

@@ -60,11 +60,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for report outputs: ``radarline.output.dir`` or a folder under the shared one."""
+    """Root folder for report outputs: ``radarline.output.dir``, or a folder in the checkpoint directory.
+
+    Spark adds a folder of the session's own to the checkpoint directory; outputs
+    lie beside it, so a job resumes in a later session with the same setting.
+    """
     configured = spark.conf.get("radarline.output.dir", None)
     if configured:
         return configured.rstrip("/")
-    return shared_dir(spark).rstrip("/") + "/radarline-output"
+    return shared_dir(spark).rstrip("/").rpartition("/")[0] + "/radarline-output"
 
 
 def fresh_output(spark: SparkSession, name: str) -> str:

@@ -1,13 +1,12 @@
-"""Incremental, restartable merge of newly loaded event slices into a deduplicated table.
-
-The source is cut into slices of increasing load time (``dh_carga``). Each
-slice keeps one row per new ``id_excesso`` (an anti-join against the ids
-already in the target, reading only that column) and is written as its own
-folder of the target; a commit marker carrying the slice's upper load-time
-bound is written after it. A restart continues after the last committed
-mark. Replaying a slice rewrites its own folder and excludes that folder
-from the ids it checks against, so a half-written slice is simply redone
-and nothing is lost or doubled.
+"""Incremental, restartable merge of newly loaded events into a deduplicated table.
+
+A run continues at the largest load time (``dh_carga``) that an earlier run has
+read, that value included, and cuts what follows into slices. Each slice keeps
+one row per new ``id_excesso``. Copies of an id are identical rows, so only
+stored rows of the same load times can hold one. A slice is written as its own
+folder, named by the time it starts at, and then its largest load time is
+committed. A slice that was not committed is written again from the same start,
+so nothing is lost or doubled.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from radarline.sources import sinks
 from radarline.sources.tables import read_table
 
 LOAD_TS = "dh_carga"
-MARK_FORMAT = "%Y%m%dT%H%M%S"
+MARK_FORMAT = "%Y%m%dT%H%M%S.%f"
 
 
 def _mark(ts: dt.datetime) -> str:
@@ -42,29 +41,21 @@ def committed_marks(spark: SparkSession, target: str) -> list[str]:
                   if s.getPath().getName().startswith("mark="))
 
 
-def slice_bounds(lo: dt.datetime, hi: dt.datetime, width: dt.timedelta) -> list[tuple[dt.datetime, dt.datetime]]:
-    """Half-open load-time slices [a, b) covering [lo, hi], aligned to midnight of ``lo``."""
-    start = dt.datetime.combine(lo.date(), dt.time())
-    out = []
-    while start <= hi:
-        out.append((start, start + width))
-        start += width
-    return out
-
-
 def merge_slice(spark: SparkSession, source: DataFrame, target: str, lo: dt.datetime, hi: dt.datetime) -> None:
-    """Insert the slice's new ids into the target, as the slice's own folder, then commit its mark."""
-    mark = _mark(hi)
-    data = f"{target}/data"
-    rows = source.where((F.col(LOAD_TS) >= F.lit(lo).cast("timestamp_ntz"))
-                        & (F.col(LOAD_TS) < F.lit(hi).cast("timestamp_ntz")))
-    rows = rows.distinct()  # copies of an id are identical rows
+    """Write the new ids loaded in [lo, hi) to the slice's own folder, then commit the largest load time read."""
+    mark, data = _mark(lo), f"{target}/data"
+    since = F.col(LOAD_TS) >= F.lit(lo).cast("timestamp_ntz")
+    rows = source.where(since & (F.col(LOAD_TS) < F.lit(hi).cast("timestamp_ntz")))
+    last = rows.agg(F.max(LOAD_TS)).first()[0]
+    if last is None:
+        return
+    new = rows.where(F.col(LOAD_TS) <= F.lit(last).cast("timestamp_ntz")).distinct()
     if sinks.path_exists(spark, data):
         known = (spark.read.schema(_target_schema()).option("basePath", data).parquet(data)
-                 .where(F.col("slice") != F.lit(mark)).select("id_excesso"))
-        rows = rows.join(known, "id_excesso", "left_anti")
-    rows.write.mode("overwrite").parquet(f"{data}/slice={mark}")
-    sinks.write_marker(spark, f"{target}/_commits/mark={mark}")
+                 .where(since & (F.col("slice") != F.lit(mark))).select("id_excesso"))
+        new = new.join(known, "id_excesso", "left_anti")
+    new.write.mode("overwrite").parquet(f"{data}/slice={mark}")
+    sinks.write_marker(spark, f"{target}/_commits/mark={_mark(last)}")
 
 
 def _target_schema() -> T.StructType:
@@ -72,22 +63,15 @@ def _target_schema() -> T.StructType:
 
 
 def incremental_load(spark: SparkSession, source: DataFrame, target: str,
-                     slice_width: dt.timedelta = dt.timedelta(days=7), max_slices: int | None = None) -> DataFrame:
-    """Merge every not yet committed slice of ``source`` into ``target``; return the target table.
-
-    ``max_slices`` stops after that many slices (a partial run, as after a stop).
-    """
+                     slice_width: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
+    """Merge everything in ``source`` that ``target`` does not hold yet; return the target table."""
     bounds = source.agg(F.min(LOAD_TS).alias("lo"), F.max(LOAD_TS).alias("hi")).first()
-    done = set(committed_marks(spark, target))
-    merged = 0
     if bounds["lo"] is not None:
-        for lo, hi in slice_bounds(bounds["lo"], bounds["hi"], slice_width):
-            if _mark(hi) in done:
-                continue
-            if max_slices is not None and merged >= max_slices:
-                break
-            merge_slice(spark, source, target, lo, hi)
-            merged += 1
+        marks = committed_marks(spark, target)
+        start = dt.datetime.strptime(marks[-1], MARK_FORMAT) if marks else bounds["lo"]
+        while start <= bounds["hi"]:
+            merge_slice(spark, source, target, start, start + slice_width)
+            start += slice_width
     return read_target(spark, target)
 
 

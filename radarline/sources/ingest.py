@@ -1,7 +1,7 @@
 """Ingestion of the raw tables into curated tables, with rejected rows set aside.
 
 Each job validates the input schema first, then writes the clean rows and the
-rejected rows (with a reason) in one pass over the input; together they hold
+rejected rows (with a reason), each by a scan of its own; together they hold
 every input row exactly once. The event table is written partitioned by
 event date without a shuffle: rows arrive roughly in load order, so each
 task writes only a few date folders.
@@ -75,8 +75,9 @@ def ingest_speed_events_job(spark: SparkSession, tables_dir: str, target: str |
     """Load the events into a date-partitioned table; rows without time or speed go to quarantine."""
     root = target or job_root(spark, "ingest", tables_dir)
     clean_path, _ = ingest_events(spark, tables_dir, root)
-    df = spark.read.parquet(clean_path)
-    return df.select(*SPEED_EVENTS.names, F.col("dt_excesso").cast("date").alias("dt_excesso"), "duracao_s")
+    # The declared schema also holds when no row was clean and no file was written.
+    schema = clean_events(spark.createDataFrame([], SPEED_EVENTS)).schema
+    return spark.read.schema(schema).parquet(clean_path).select(*schema.names)
 
 
 def speed_events_quarantine_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

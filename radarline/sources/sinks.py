@@ -29,9 +29,8 @@ CSV_READ = {**CSV_WRITE, "multiLine": "true", "emptyValue": EMPTY_MARK, "mode":
 def write_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), single_file: bool = False) -> None:
     """Write ``df`` (already ordered) as CSV with a header, replacing ``path``.
 
-    ``single_file`` writes one file for a message attachment: the sort stays
-    distributed, only the final ordered stream is written by one task.
-    Otherwise the range-partitioned parts are written in parallel and their
+    ``single_file`` writes one file for a message attachment, which one task
+    sorts and writes. Otherwise the range-partitioned parts are written in parallel and their
     part numbers follow the sort order.
     """
     out = df.coalesce(1) if single_file else df
@@ -71,10 +70,38 @@ def name_single_part(spark: SparkSession, folder: str, file_name: str) -> str:
     return target.toString()
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (overwriting one that exists)."""
+def name_partition_files(spark: SparkSession, folder: str, column: str, file_names: DataFrame) -> None:
+    """Give the one data file in each partition folder of ``column`` its name.
+
+    ``file_names`` has the columns ``column`` and ``file_name``, a row for each partition at least.
+    """
+    fs, base = _fs(spark, folder)
+    unescape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    wanted = {r[column]: r["file_name"] for r in file_names.select(column, "file_name").collect()}
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if name.startswith(f"{column}=") and (value := unescape(name.removeprefix(f"{column}="))) in wanted:
+            name_single_part(spark, status.getPath().toString(), wanted[value])
+
+
+def write_marker(spark: SparkSession, path: str, content: str = "") -> None:
+    """Create a marker file (overwriting one that exists)."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(content, "utf-8"))
+    out.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The content of a marker file; None if there is none."""
     fs, p = _fs(spark, path)
-    fs.create(p, True).close()
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def marker_exists(spark: SparkSession, path: str) -> bool:

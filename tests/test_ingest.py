@@ -43,27 +43,32 @@ def test_contacts_need_seven_data_columns(spark, tmp_path):
         read_contacts_positional(spark, str(tmp_path))
 
 
-def test_incremental_load_resumes_without_loss_or_copies(spark, odd_dir, out_dir):
+def test_incremental_load_resumes_without_loss_or_copies(spark, odd_dir, out_dir, monkeypatch):
     src = read_table(spark, odd_dir, "speed_events")
     target = out_dir + "/target"
-    partial = incremental.incremental_load(spark, src, target, dt.timedelta(days=7), max_slices=3)
-    assert 0 < partial.count() < src.select("id_excesso").distinct().count()
-    marks = incremental.committed_marks(spark, target)
-    assert len(marks) == 3
-    done = incremental.incremental_load(spark, src, target, dt.timedelta(days=7))
-    again = incremental.incremental_load(spark, src, target, dt.timedelta(days=7))
+    merge, calls = incremental.merge_slice, []
+
+    def stopping(*args):
+        if len(calls) == 3:
+            raise KeyboardInterrupt
+        calls.append(args)
+        merge(*args)
+
+    monkeypatch.setattr(incremental, "merge_slice", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        incremental.incremental_load(spark, src, target, dt.timedelta(days=7))
+    monkeypatch.setattr(incremental, "merge_slice", merge)
+    assert 0 < incremental.read_target(spark, target).count() < src.select("id_excesso").distinct().count()
     want = sorted(map(repr, src.distinct().collect()))
-    assert sorted(map(repr, done.collect())) == want
-    assert sorted(map(repr, again.collect())) == want
+    for _ in range(2):
+        assert sorted(map(repr, incremental.incremental_load(spark, src, target, dt.timedelta(days=7)).collect())) == want
 
 
-def test_replayed_slice_changes_nothing(spark, odd_dir, out_dir):
+def test_rows_added_to_a_loaded_week_are_merged(spark, odd_dir, out_dir):
     src = read_table(spark, odd_dir, "speed_events")
+    middle = src.agg(F.expr("percentile(unix_micros(cast(dh_carga as timestamp)), 0.6)")).first()[0]
+    part = src.where(F.expr(f"unix_micros(cast(dh_carga as timestamp)) <= {middle}"))
     target = out_dir + "/t2"
-    incremental.incremental_load(spark, src, target, dt.timedelta(days=14), max_slices=2)
-    lo = src.agg(F.min("dh_carga")).first()[0]
-    start = dt.datetime.combine(lo.date(), dt.time()) + dt.timedelta(days=14)
-    incremental.merge_slice(spark, src, target, start, start + dt.timedelta(days=14))
-    incremental.merge_slice(spark, src, target, start, start + dt.timedelta(days=14))
-    got = incremental.read_target(spark, target)
-    assert got.count() == got.select("id_excesso").distinct().count()
+    incremental.incremental_load(spark, part, target)
+    got = incremental.incremental_load(spark, src, target)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, src.distinct().collect()))

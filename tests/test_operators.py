@@ -126,3 +126,10 @@ def test_report_date_tagging_equals_window_check(spark, days, step, n):
     want = sorted((i, a) for i, d in enumerate(days) for a in dates
                   if a - dt.timedelta(days=7) <= (BASE + dt.timedelta(days=d)).date() <= a - dt.timedelta(days=1))
     assert got == want
+
+
+def test_components_of_a_long_chain(spark):
+    nodes = [0, *range(200, 0, -1)]
+    edges = spark.createDataFrame(list(zip(nodes, nodes[1:])), "src long, dst long")
+    got = connected_components(edges).collect()
+    assert len(got) == 201 and {r["component"] for r in got} == {0}

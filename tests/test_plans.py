@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from edge_tables import AS_OF
 
-from radarline.plans import history, sites, weekly
+from radarline import session
+from radarline.plans import history, scoring, sites, weekly
 
 
 def _plan(df) -> str:
@@ -47,3 +49,17 @@ def test_curated_events_prune_date_partitions(spark, sf_dir, out_dir):
     raw = load_tables(spark, sf_dir)
     want = weekly_violations(raw.events, raw.sessions, raw.history, AS_OF)
     assert sorted(map(repr, df.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_outputs_stay_in_one_place_across_sessions(spark):
+    parent = spark.sparkContext._jsc.sc().getCheckpointDir().get().rpartition("/")[0]
+    assert session.output_root(spark) == f"{parent}/radarline-output"
+
+
+@pytest.mark.parametrize("job", [history.exceedance_by_driver_job, history.cross_site_drivers_job,
+                                 scoring.driver_risk_score_job, scoring.site_violation_forecast_job])
+def test_reports_on_some_weeks_read_only_these(spark, sf_dir, job):
+    plan = _plan(job(spark, sf_dir))
+    assert "GreaterThanOrEqual(dh_excesso_velocidade,20" in plan
+    # A report that needs no driver names does not read the sessions at all.
+    assert "GreaterThanOrEqual(dh_ult_mov,20" in plan or "dh_ult_mov" not in plan

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
+import dataclasses
 import datetime as dt
+import glob
 import os
 
 from edge_tables import AS_OF
@@ -107,3 +110,32 @@ def test_site_export_replaces_earlier_folders(spark, edge_dir, out_dir):
     reports.export_site_detail_job(spark, edge_dir, AS_OF, out_dir)
     folders = sorted(f for f in os.listdir(f"{out_dir}/exports/sites/as_of={AS_OF}") if f.startswith("obra="))
     assert folders == ["obra=A", "obra=D%27OESTE"]
+
+
+def _attachment(root, row):
+    day = row["as_of"].isoformat()
+    folder = f"{root}/exports/global/as_of={day}" if row["scope"] == "global" else f"{root}/exports/sites/as_of={day}/*"
+    return glob.glob(f"{folder.removeprefix('file:')}/{row['attachment_name']}")
+
+
+def test_every_attachment_is_a_file_with_the_stated_rows(spark, sf_dir, out_dir):
+    outbox = reports.report_backfill(spark, sf_dir, [dt.date(2024, 1, 1), dt.date(2024, 1, 8), dt.date(2024, 1, 15)], CFG, out_dir).collect()
+    assert {r["scope"] for r in outbox} == {"global", "site"} and len({r["as_of"] for r in outbox}) == 3
+    for row in outbox:
+        files = _attachment(out_dir, row)
+        assert len(files) == 1, row["attachment_name"]
+        rows = list(csv.DictReader(open(files[0], encoding="utf-8", newline="")))
+        times = [r["dh_excesso_velocidade"] for r in rows]
+        assert len(rows) == row["n_detail_rows"] and times == sorted(times, reverse=True)
+
+
+def test_backfill_rebuilds_only_weeks_that_changed(spark, sf_dir, out_dir, monkeypatch):
+    dates, done = [dt.date(2024, 1, 15), dt.date(2024, 1, 22), dt.date(2024, 1, 29)], []
+    real = reports.global_report
+    monkeypatch.setattr(reports, "global_report", lambda s, t, d, *a: done.append(d) or real(s, t, d, *a))
+    reports.report_backfill(spark, sf_dir, dates[1:2], CFG, out_dir)
+    reports.report_backfill(spark, sf_dir, dates, CFG, out_dir)
+    assert done == [dates[1], dates[0], dates[2]]
+    other = dataclasses.replace(CFG, title="Outro assunto")
+    again = reports.report_backfill(spark, sf_dir, dates, other, out_dir).where("scope = 'global'").collect()
+    assert len(done) == 6 and {r["subject"] for r in again} == {"Outro assunto"}
