@@ -31,6 +31,8 @@ GROUPS = 1 << 14
 PLACE = ("id", "text_hash", "line_no")
 #: Which of two distinct lines came first.
 ORDER = ("id", "line_no", "line")
+#: Rows of up to seven numbers that may be broadcast, some 50 MB.
+SMALL = 1_000_000
 #: Lets Parquet keep a dictionary of the word hashes of a whole file.
 DICTIONARY = 64 << 20
 
@@ -63,7 +65,9 @@ def _prefixes(lines: DataFrame) -> DataFrame:
         F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(F.lit(63)).cast("int"))))
     rows = lines.select(*ORDER, n.alias("n"), digest.alias("digest"),
                         F.posexplode(F.slice("words", F.lit(1), n - F.ceil(n * 4 / 5).cast("int") + 1)).alias("at", "word"))
-    return rows.select("word", *ORDER, "n", "digest", "at")
+    # Values that cannot be null need no null filters, which would tell the two sides of the join apart and deal the rows out twice.
+    sure = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return rows.select(sure("word"), "id", sure("line_no"), sure("line"), sure("n"), sure("digest"), sure("at"))
 
 
 def _can_match(a: str, b: str) -> Column:
@@ -74,11 +78,16 @@ def _can_match(a: str, b: str) -> Column:
             & (9 * F.bit_count(F.col(f"{a}digest").bitwiseXOR(F.col(f"{b}digest"))) <= na + nb))
 
 
+def _small_to_all(table: DataFrame) -> DataFrame:
+    """A written table of numbers, broadcast if a count shows that it has at most ``SMALL`` rows."""
+    return F.broadcast(table) if table.count() <= SMALL else table
+
+
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """``later`` of those pairs whose word sets are similar."""
     words = lines.select("line", "words")
     common = F.size(F.array_intersect("a.words", "b.words"))
-    return (broadcast_if_small(pairs).join(words.alias("a"), F.col("later") == F.col("a.line")).join(words.alias("b"), F.col("earlier") == F.col("b.line"))
+    return (_small_to_all(pairs).join(words.alias("a"), F.col("later") == F.col("a.line")).join(words.alias("b"), F.col("earlier") == F.col("b.line"))
             .where(9 * common >= 4 * (F.size("a.words") + F.size("b.words"))).select("later").distinct())
 
 
@@ -114,8 +123,8 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     found = written(_similar(pairs, distinct), "similar-lines")
     # Lines that only looked like the first of a list may still resemble another line in it.
     open_lines = written(pairs.select("later").distinct().join(found, "later", "left_anti").withColumnRenamed("later", "line"), "open-lines")
-    again = _prefixes(distinct.join(broadcast_if_small(open_lines), "line", "left_semi"))
-    more = _similar(written(_with_list(broadcast_if_small(again), _prefixes(distinct)).distinct().join(pairs, ["later", "earlier"], "left_anti"), "line-pairs"), distinct)
+    again = written(_prefixes(distinct.join(_small_to_all(open_lines), "line", "left_semi")), "open-prefixes")
+    more = _similar(written(_with_list(_small_to_all(again), _prefixes(distinct)).distinct().join(pairs, ["later", "earlier"], "left_anti"), "line-pairs"), distinct)
 
     removed = found.unionByName(more).withColumnRenamed("later", "line").withColumn("removed", F.lit(True))
     verdict = distinct.select("line", F.struct(*PLACE).alias("first")).join(removed, "line", "left")
