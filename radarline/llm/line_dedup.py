@@ -4,7 +4,7 @@ A line is removed if an earlier line, by document id and position, has at least
 four fifths of their joint words in common (Jaccard similarity 0.8). Equal lines
 are merged first. The words of each remaining line are ordered by rarity; two
 similar lines must then share a word in their prefixes, so only prefixes are
-joined. Filters on length, on the position of the shared word and on a 64-bit
+joined. Filters on length, on the position of the shared word and on a 128-bit
 digest of the word sets discard pairs that cannot be similar, and the rest is
 verified on all words.
 
@@ -21,61 +21,62 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from radarline.llm.quality_rules import SPACES, bound_to, words_of
+from radarline.llm.quality_rules import bound_to
 from radarline.llm.text import row_key
 from radarline.operators.sizing import broadcast_if_small
 from radarline.sources.scratch import written
 
 #: Word frequencies are kept for so many groups of words.
-GROUPS = 1 << 14
+GROUPS = 1 << 16
 PLACE = ("id", "text_hash", "line_no")
 #: Which of two distinct lines came first.
 ORDER = ("id", "line_no", "line")
-#: Rows of up to seven numbers that may be broadcast, some 50 MB.
+#: Rows of a few numbers that may be broadcast, some 50 MB.
 SMALL = 1_000_000
-#: Lets Parquet keep a dictionary of the word hashes of a whole file.
-DICTIONARY = 64 << 20
+BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
+HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
-def _group(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(GROUPS)).cast("int")
-
-
-def frequency_classes(docs: DataFrame, text: str) -> bytes:
-    """For each group of words one byte, larger for words seen more often in all of ``docs``."""
-    counts = docs.select(F.explode(words_of(F.lower(text))).alias("w")).groupBy(_group(F.col("w")).alias("g")).agg(F.count(F.lit(1)).alias("n"))
-    classes = bytearray(GROUPS)
+def frequency_classes(docs: DataFrame, text: str) -> Column:
+    """For each group of words a number that is larger for words seen more often in all of ``docs``, as a constant array."""
+    words = docs.select(F.explode(F.split(F.lower(text), BETWEEN_WORDS)).alias("w"))
+    counts = words.groupBy(F.xxhash64("w").bitwiseAND(F.lit(GROUPS - 1)).alias("g")).agg(F.count(F.lit(1)).alias("n"))
+    classes = [0] * GROUPS
     for row in counts.collect():  # at most GROUPS rows
         classes[row["g"]] = min(60, int(row["n"]).bit_length())
-    return bytes(classes)
+    return F.split(F.lit(",".join(map(str, classes))), ",").cast("array<bigint>")
 
 
-def word_set(line: Column, classes: bytes) -> Column:
+def word_set(line: Column, classes: Column) -> Column:
     """Distinct words of a line as ascending numbers: the frequency class in front of 57 bits of the word's hash."""
-    number = lambda w: bound_to(F.xxhash64(w), lambda h: F.shiftleft(
-        F.ascii(F.substring(F.lit(classes), F.pmod(h, F.lit(GROUPS)).cast("int") + 1, F.lit(1)).cast("string")).cast("bigint"), 57).bitwiseOR(
-            F.shiftrightunsigned(h, 7)))
-    return F.sort_array(F.array_distinct(F.transform(words_of(F.lower(line)), number)))
+    hashes = F.transform(F.array_remove(F.split(F.lower(line), BETWEEN_WORDS), ""), lambda w: F.xxhash64(w))
+    number = lambda h: F.shiftleft(F.coalesce(F.get(classes, h.bitwiseAND(F.lit(GROUPS - 1)).cast("int")), F.lit(0).cast("bigint")), 57).bitwiseOR(F.shiftrightunsigned(h, 7))
+    return F.sort_array(F.transform(F.array_distinct(hashes), number))
+
+
+def _signed(words: Column) -> Column:
+    """What finds and filters a line's partners: number of words, 128-bit digest of the set, and its rarest words."""
+    n = F.size(words)
+    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(F.lit(63)).cast("int"))
+    half = lambda at: F.aggregate(words, F.lit(0).cast("bigint"), lambda d, w: F.when(w.bitwiseAND(F.lit(64)) == at, d.bitwiseXOR(bit(w))).otherwise(d))
+    return F.struct(n.alias("n"), half(0).alias("low"), half(64).alias("high"), F.slice(words, F.lit(1), n - F.ceil(n * 4 / 5).cast("int") + 1).alias("prefix"))
 
 
 def _prefixes(lines: DataFrame) -> DataFrame:
     """A row for each word in a line's prefix, with what the filters need."""
-    n = F.size("words")
-    digest = F.aggregate("words", F.lit(0).cast("bigint"), lambda d, w: d.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(F.lit(63)).cast("int"))))
-    rows = lines.select(*ORDER, n.alias("n"), digest.alias("digest"),
-                        F.posexplode(F.slice("words", F.lit(1), n - F.ceil(n * 4 / 5).cast("int") + 1)).alias("at", "word"))
+    rows = lines.select(*ORDER, "n", "low", "high", F.posexplode("prefix").alias("at", "word"))
     # Values that cannot be null need no null filters, which would tell the two sides of the join apart and deal the rows out twice.
     sure = lambda c: F.coalesce(c, F.lit(0)).alias(c)
-    return rows.select(sure("word"), "id", sure("line_no"), sure("line"), sure("n"), sure("digest"), sure("at"))
+    return rows.select(sure("word"), "id", sure("line_no"), sure("line"), sure("n"), sure("low"), sure("high"), sure("at"))
 
 
 def _can_match(a: str, b: str) -> Column:
-    """False if lines ``a`` and ``b``, which share the word at hand, cannot reach the similarity."""
-    na, nb, pa, pb = F.col(f"{a}n"), F.col(f"{b}n"), F.col(f"{a}at"), F.col(f"{b}at")
-    most = F.least(pa, pb) + F.least(na - pa, nb - pb)
+    """False if lines ``a`` and ``b`` cannot reach the similarity, given that the word at hand is the first one they share."""
+    na, nb = F.col(f"{a}n"), F.col(f"{b}n")
+    most = F.least(na - F.col(f"{a}at"), nb - F.col(f"{b}at"))
+    apart = lambda half: F.bit_count(F.col(f"{a}{half}").bitwiseXOR(F.col(f"{b}{half}")))
     return ((5 * na >= 4 * nb) & (5 * nb >= 4 * na) & (9 * most >= 4 * (na + nb))
-            & (9 * F.bit_count(F.col(f"{a}digest").bitwiseXOR(F.col(f"{b}digest"))) <= na + nb))
+            & (9 * (apart("low") + apart("high")) <= na + nb))
 
 
 def _small_to_all(table: DataFrame) -> DataFrame:
@@ -84,17 +85,20 @@ def _small_to_all(table: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``later`` of those pairs whose word sets are similar."""
-    words = lines.select("line", "words")
+    """``later`` of those pairs whose word sets are similar. Only lines that occur in a pair are read again."""
+    near = written(pairs.select(F.explode(F.array("later", "earlier")).alias("line")).distinct(), "candidate-lines")
+    words = F.transform(F.array_remove(F.split(F.lower("content"), BETWEEN_WORDS), ""), lambda w: F.xxhash64(w))
+    texts = lines.select("line", "content").join(_small_to_all(near), "line", "left_semi")
+    sets = written(texts.select("line", F.array_distinct(words).alias("words")), "candidate-words")
     common = F.size(F.array_intersect("a.words", "b.words"))
-    return (_small_to_all(pairs).join(words.alias("a"), F.col("later") == F.col("a.line")).join(words.alias("b"), F.col("earlier") == F.col("b.line"))
+    return (_small_to_all(pairs).join(sets.alias("a"), F.col("later") == F.col("a.line")).join(sets.alias("b"), F.col("earlier") == F.col("b.line"))
             .where(9 * common >= 4 * (F.size("a.words") + F.size("b.words"))).select("later").distinct())
 
 
 def _with_list(these: DataFrame, all_rows: DataFrame) -> DataFrame:
     """Pairs of the given lines with every earlier line that shares a prefix word and can match."""
     earlier = F.struct(*[f"b.{c}" for c in ORDER]) < F.struct(*[f"a.{c}" for c in ORDER])
-    return these.alias("a").join(all_rows.alias("b"), (F.col("a.word") == F.col("b.word")) & earlier & _can_match("a.", "b.")).select(
+    return these.alias("a").join(all_rows.alias("b"), (F.col("a.word") == F.col("b.word")) & _can_match("a.", "b.") & earlier).select(
         F.col("a.line").alias("later"), F.col("b.line").alias("earlier"))
 
 
@@ -105,16 +109,17 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     without a word stay, and so do all lines of null and empty texts. Rows that
     repeat id and text count as one document; a null id comes first.
     """
-    keyed = docs.select(row_key(doc_id, text).alias("key"), F.posexplode(F.split(F.col(text), "\n", -1)).alias("line_no", "content"))
-    lines = keyed.where(F.length(F.translate("content", SPACES, "")) > 0).select("key.*", "line_no", "content")
+    # The key is made before the lines are taken apart, so that a text is hashed once and not for each line.
+    keyed = docs.select(row_key(doc_id, text).alias("key"), F.split(F.col(text), "\n", -1).alias("contents"))
+    lines = keyed.select("key", F.posexplode("contents").alias("line_no", "content")).where(F.col("content").rlike(HAS_WORD)).select("key.*", "line_no", "content")
     classes = frequency_classes(docs, text)
-    first = lines.groupBy("content").agg(F.min(F.struct("id", "line_no", "text_hash")).alias("first"))
-    options = {"parquet.dictionary.page.size": str(DICTIONARY)}
-    distinct = written(first.select(F.xxhash64("content").alias("line"), "first.*", word_set(F.col("content"), classes).alias("words")), "distinct-lines", options)
+    first = lines.groupBy("content").agg(F.min(F.struct("id", "line_no", "text_hash")).alias("first"), F.count(F.lit(1)).alias("copies"))
+    signed = bound_to(word_set(F.col("content"), classes), _signed)
+    distinct = written(first.select(F.xxhash64("content").alias("line"), "first.*", "copies", "content", signed.alias("s")).select("*", "s.*").drop("s"), "distinct-lines")
 
     # Lists of lines by word are dealt out once, for the search of their first lines and for both sides of the join.
     rows = _prefixes(distinct).repartition("word")
-    own = F.struct("line", "n", "at", "digest")
+    own = F.struct("line", "n", "at", "low", "high")
     listed = rows.withColumn("head", F.first(own).over(Window.partitionBy("word").orderBy(*ORDER)))
     near_head = F.coalesce(_can_match("", "head."), F.lit(False))
     followers = listed.where(F.col("line") != F.col("head.line"))
@@ -124,10 +129,10 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     # Lines that only looked like the first of a list may still resemble another line in it.
     open_lines = written(pairs.select("later").distinct().join(found, "later", "left_anti").withColumnRenamed("later", "line"), "open-lines")
     again = written(_prefixes(distinct.join(_small_to_all(open_lines), "line", "left_semi")), "open-prefixes")
-    more = _similar(written(_with_list(_small_to_all(again), _prefixes(distinct)).distinct().join(pairs, ["later", "earlier"], "left_anti"), "line-pairs"), distinct)
+    rest = written(_with_list(_small_to_all(again), _prefixes(distinct)).distinct().join(pairs, ["later", "earlier"], "left_anti"), "line-pairs")
 
-    removed = found.unionByName(more).withColumnRenamed("later", "line").withColumn("removed", F.lit(True))
-    verdict = distinct.select("line", F.struct(*PLACE).alias("first")).join(removed, "line", "left")
+    removed = found.unionByName(_similar(rest, distinct)).withColumnRenamed("later", "line").withColumn("removed", F.lit(True))
+    verdict = distinct.select("line", "copies", F.struct(*PLACE).alias("first")).join(removed, "line", "left").where("removed OR copies > 1")
     return lines.select(*PLACE, F.xxhash64("content").alias("line")).join(verdict, "line").where(
         F.col("removed") | ~F.struct(*PLACE).eqNullSafe(F.col("first"))).select(*PLACE).distinct()
 
@@ -146,4 +151,4 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     joined = docs.join(found, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text)) == F.col("_hash")), "left")
     kept = F.array_join(F.filter(F.split(F.col(text), "\n", -1), lambda line, i: ~F.array_contains("_removed", i)), "\n")
     cleaned = joined.withColumn(text, F.when(F.col("_removed").isNull(), F.col(text)).otherwise(kept))
-    return cleaned.where(F.col("_removed").isNull() | (F.length(F.translate(F.col(text), SPACES, "")) > 0)).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return cleaned.where(F.col("_removed").isNull() | F.col(text).rlike(HAS_WORD)).select(*[F.col(f"`{c}`") for c in docs.columns])
