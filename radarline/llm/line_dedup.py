@@ -4,14 +4,15 @@ A line is removed if an earlier line, by document id and position, has at least
 four fifths of their joint words in common (Jaccard similarity 0.8). Equal lines
 are merged first. The words of each remaining line are ordered by rarity; two
 similar lines must then share a word in their prefixes, so only prefixes are
-joined. Filters on length, on the position of the shared word and on a 128-bit
+joined, and of the shorter line of a pair only about half a prefix. Filters on length, on the position of the shared word and on a 128-bit
 digest of the word sets discard pairs that cannot be similar, and the rest is
 verified on all words.
 
 Copies of one line with small changes would make every pair of them a candidate.
-So each line is compared with the first line of a shared word's list, if it can
-resemble that one, and only otherwise with the whole list. Lines that turn out
-to differ from those first lines are compared with the whole lists afterwards.
+So where many lines share a prefix word, each is compared with the first of them,
+if it can resemble that one, and only otherwise with the whole list. Lines that
+turn out to differ from those first lines are compared with the whole lists
+afterwards.
 
 All steps are DataFrame expressions.
 """
@@ -27,19 +28,27 @@ from radarline.operators.sizing import broadcast_if_small
 from radarline.sources.scratch import written
 
 #: Word frequencies are kept for so many groups of words.
-GROUPS = 1 << 16
+GROUPS = 1 << 18
 PLACE = ("id", "text_hash", "line_no")
 #: Which of two distinct lines came first.
 ORDER = ("id", "line_no", "line")
+#: In a longer list of lines that share a word, lines are compared with the first one before all others.
+LONG_LIST = 1000
 #: Rows of a few numbers that may be broadcast, some 50 MB.
 SMALL = 1_000_000
-BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
 HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
+def split_words(text: Column) -> Column:
+    """Words of ``text`` in lower case, with an empty one for each further white space. One space as the separator needs no pattern."""
+    for c in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(c), F.lit(" "))
+    return F.split(F.lower(text), " ")
+
+
 def frequency_classes(docs: DataFrame, text: str) -> Column:
     """For each group of words a number that is larger for words seen more often in all of ``docs``, as a constant array."""
-    words = docs.select(F.explode(F.split(F.lower(text), BETWEEN_WORDS)).alias("w"))
+    words = docs.select(F.explode(split_words(F.col(text))).alias("w")).where("w <> ''")
     counts = words.groupBy(F.xxhash64("w").bitwiseAND(F.lit(GROUPS - 1)).alias("g")).agg(F.count(F.lit(1)).alias("n"))
     classes = [0] * GROUPS
     for row in counts.collect():  # at most GROUPS rows
@@ -49,7 +58,7 @@ def frequency_classes(docs: DataFrame, text: str) -> Column:
 
 def word_set(line: Column, classes: Column) -> Column:
     """Distinct words of a line as ascending numbers: the frequency class in front of 57 bits of the word's hash."""
-    hashes = F.transform(F.array_remove(F.split(F.lower(line), BETWEEN_WORDS), ""), lambda w: F.xxhash64(w))
+    hashes = F.transform(F.array_remove(split_words(line), ""), lambda w: F.xxhash64(w))
     number = lambda h: F.shiftleft(F.coalesce(F.get(classes, h.bitwiseAND(F.lit(GROUPS - 1)).cast("int")), F.lit(0).cast("bigint")), 57).bitwiseOR(F.shiftrightunsigned(h, 7))
     return F.sort_array(F.transform(F.array_distinct(hashes), number))
 
@@ -62,12 +71,9 @@ def _signed(words: Column) -> Column:
     return F.struct(n.alias("n"), half(0).alias("low"), half(64).alias("high"), F.slice(words, F.lit(1), n - F.ceil(n * 4 / 5).cast("int") + 1).alias("prefix"))
 
 
-def _prefixes(lines: DataFrame) -> DataFrame:
+def _prefixes(lines: DataFrame, *more: str) -> DataFrame:
     """A row for each word in a line's prefix, with what the filters need."""
-    rows = lines.select(*ORDER, "n", "low", "high", F.posexplode("prefix").alias("at", "word"))
-    # Values that cannot be null need no null filters, which would tell the two sides of the join apart and deal the rows out twice.
-    sure = lambda c: F.coalesce(c, F.lit(0)).alias(c)
-    return rows.select(sure("word"), "id", sure("line_no"), sure("line"), sure("n"), sure("low"), sure("high"), sure("at"))
+    return lines.select("line", "n", "low", "high", *more, F.posexplode("prefix").alias("at", "word"))
 
 
 def _can_match(a: str, b: str) -> Column:
@@ -85,21 +91,27 @@ def _small_to_all(table: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``later`` of those pairs whose word sets are similar. Only lines that occur in a pair are read again."""
-    near = written(pairs.select(F.explode(F.array("later", "earlier")).alias("line")).distinct(), "candidate-lines")
-    words = F.transform(F.array_remove(F.split(F.lower("content"), BETWEEN_WORDS), ""), lambda w: F.xxhash64(w))
-    texts = lines.select("line", "content").join(_small_to_all(near), "line", "left_semi")
-    sets = written(texts.select("line", F.array_distinct(words).alias("words")), "candidate-words")
-    common = F.size(F.array_intersect("a.words", "b.words"))
-    return (_small_to_all(pairs).join(sets.alias("a"), F.col("later") == F.col("a.line")).join(sets.alias("b"), F.col("earlier") == F.col("b.line"))
-            .where(9 * common >= 4 * (F.size("a.words") + F.size("b.words"))).select("later").distinct())
-
-
-def _with_list(these: DataFrame, all_rows: DataFrame) -> DataFrame:
-    """Pairs of the given lines with every earlier line that shares a prefix word and can match."""
-    earlier = F.struct(*[f"b.{c}" for c in ORDER]) < F.struct(*[f"a.{c}" for c in ORDER])
-    return these.alias("a").join(all_rows.alias("b"), (F.col("a.word") == F.col("b.word")) & _can_match("a.", "b.") & earlier).select(
-        F.col("a.line").alias("later"), F.col("b.line").alias("earlier"))
+    """``later``: the later line of each pair ``a, b`` whose word sets are similar. Only lines that occur in a pair are read again."""
+    near = written(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "candidate-lines")
+    words = F.transform(F.array_remove(split_words(F.col("content")), ""), lambda w: F.xxhash64(w))
+    texts = lines.select(*ORDER, "content").join(_small_to_all(near), "line", "left_semi")
+    sets = written(texts.select("line", F.struct(*ORDER).alias("place"), F.array_distinct(words).alias("words")), "candidate-words")
+    common = F.size(F.array_intersect("x.words", "y.words"))
+    later = F.when(F.col("x.place") > F.col("y.place"), F.col("a")).otherwise(F.col("b"))
+    return (_small_to_all(pairs).join(sets.alias("x"), F.col("a") == F.col("x.line")).join(sets.alias("y"), F.col("b") == F.col("y.line"))
+            .where(9 * common >= 4 * (F.size("x.words") + F.size("y.words"))).select(later.alias("later")).distinct())
+
+
+def _pairs(longer: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Pairs of a line and a shorter one that share a prefix word and can match.
+
+    Similar lines have at least 4/9 of their joint words in common, so 8/9 of the
+    shorter one: one of its first words up to the remaining ninth is shared.
+    """
+    starts = shorter.where(F.expr("at <= n - ceil(n * 8 / 9)"))
+    is_shorter = (F.col("b.n") < F.col("a.n")) | ((F.col("b.n") == F.col("a.n")) & (F.col("b.line") < F.col("a.line")))
+    found = longer.alias("a").join(starts.alias("b"), (F.col("a.word") == F.col("b.word")) & is_shorter & _can_match("a.", "b."))
+    return found.select(F.least("a.line", "b.line").alias("a"), F.greatest("a.line", "b.line").alias("b"))
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -113,25 +125,30 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     keyed = docs.select(row_key(doc_id, text).alias("key"), F.split(F.col(text), "\n", -1).alias("contents"))
     lines = keyed.select("key", F.posexplode("contents").alias("line_no", "content")).where(F.col("content").rlike(HAS_WORD)).select("key.*", "line_no", "content")
     classes = frequency_classes(docs, text)
-    first = lines.groupBy("content").agg(F.min(F.struct("id", "line_no", "text_hash")).alias("first"), F.count(F.lit(1)).alias("copies"))
+    first = lines.groupBy(F.xxhash64("content").alias("line")).agg(
+        F.min(F.struct("id", "line_no", "text_hash")).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("content").alias("content"))
     signed = bound_to(word_set(F.col("content"), classes), _signed)
-    distinct = written(first.select(F.xxhash64("content").alias("line"), "first.*", "copies", "content", signed.alias("s")).select("*", "s.*").drop("s"), "distinct-lines")
+    distinct = written(first.select("line", "first.*", "copies", "content", signed.alias("s")).select("*", "s.*").drop("s"), "distinct-lines")
 
-    # Lists of lines by word are dealt out once, for the search of their first lines and for both sides of the join.
-    rows = _prefixes(distinct).repartition("word")
+    rows = _prefixes(distinct)
+    long_lists = _small_to_all(written(rows.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LONG_LIST).select("word"), "long-lists"))
+    short = rows.join(long_lists, "word", "left_anti")
     own = F.struct("line", "n", "at", "low", "high")
-    listed = rows.withColumn("head", F.first(own).over(Window.partitionBy("word").orderBy(*ORDER)))
-    near_head = F.coalesce(_can_match("", "head."), F.lit(False))
-    followers = listed.where(F.col("line") != F.col("head.line"))
-    to_head = followers.where(near_head).select(F.col("line").alias("later"), F.col("head.line").alias("earlier"))
-    pairs = written(to_head.unionByName(_with_list(followers.where(~near_head), rows)).distinct(), "line-pairs")
+    listed = _prefixes(distinct, "id", "line_no").join(long_lists, "word", "left_semi").withColumn("head", F.first(own).over(Window.partitionBy("word").orderBy(*ORDER)))
+    listed = written(listed.withColumn("near_head", F.coalesce(_can_match("", "head."), F.lit(False))), "long-list-rows")
+    is_head = F.col("line") == F.col("head.line")
+    to_head = written(listed.where(F.col("near_head") & ~is_head).select(
+        F.col("line").alias("follower"), F.least("line", "head.line").alias("a"), F.greatest("line", "head.line").alias("b")).distinct(), "first-line-pairs")
+    apart, others = listed.where(~F.col("near_head") & ~is_head), listed.where(F.col("near_head") | is_head)
+    pairs = _pairs(short, short).unionByName(_pairs(apart, listed)).unionByName(_pairs(others, apart)).unionByName(to_head.select("a", "b"))
+    pairs = written(pairs.distinct(), "line-pairs")
     found = written(_similar(pairs, distinct), "similar-lines")
     # Lines that only looked like the first of a list may still resemble another line in it.
-    open_lines = written(pairs.select("later").distinct().join(found, "later", "left_anti").withColumnRenamed("later", "line"), "open-lines")
-    again = written(_prefixes(distinct.join(_small_to_all(open_lines), "line", "left_semi")), "open-prefixes")
-    rest = written(_with_list(_small_to_all(again), _prefixes(distinct)).distinct().join(pairs, ["later", "earlier"], "left_anti"), "line-pairs")
+    open_lines = written(to_head.select(F.col("follower").alias("line")).distinct().join(found, F.col("line") == F.col("later"), "left_anti"), "open-lines")
+    again = _small_to_all(written(_prefixes(distinct.join(_small_to_all(open_lines), "line", "left_semi")), "open-prefixes"))
+    rest = written(_pairs(again, rows).unionByName(_pairs(rows, again)).distinct().join(pairs, ["a", "b"], "left_anti"), "line-pairs")
 
-    removed = found.unionByName(_similar(rest, distinct)).withColumnRenamed("later", "line").withColumn("removed", F.lit(True))
+    removed = found.unionByName(_similar(rest, distinct)).distinct().withColumnRenamed("later", "line").withColumn("removed", F.lit(True))
     verdict = distinct.select("line", "copies", F.struct(*PLACE).alias("first")).join(removed, "line", "left").where("removed OR copies > 1")
     return lines.select(*PLACE, F.xxhash64("content").alias("line")).join(verdict, "line").where(
         F.col("removed") | ~F.struct(*PLACE).eqNullSafe(F.col("first"))).select(*PLACE).distinct()

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from radarline.llm import decontamination, line_dedup, near_duplicates
 
 SPACED = re.compile(r"[^ \t-\r]+")
@@ -14,7 +16,10 @@ def _first_of_id(rows):
     return sorted({r[0]: r[1] for r in reversed(rows) if r[0] is not None}.items())
 
 
-def test_repeated_lines(docs, rows, no_docs):
+@pytest.mark.parametrize("long_list", [1, line_dedup.LONG_LIST])
+def test_repeated_lines(docs, rows, no_docs, monkeypatch, long_list):
+    """With short and with long lists of lines by word: the small rows only make lists of a few lines."""
+    monkeypatch.setattr(line_dedup, "LONG_LIST", long_list)
     seen, want = [], set()
     for key, text in [(None, r[1]) for r in rows if r[0] is None and r[1]] + _first_of_id(rows):
         for at, line in enumerate((text or "").split("\n")):
