@@ -2,7 +2,8 @@
 
 The event stream (new files of the event table, in load order) is processed
 in micro-batches with ``foreachBatch``. Driver sessions and the category
-history are read as tables and joined to each batch. Results live in Parquet
+history are given as functions that read these tables. Each batch calls them
+anew, so rows added while a stream runs count from the next batch on. Results live in Parquet
 tables, partitioned by event day, week or plate bucket and by micro-batch id
 (``epoch``) for the append-only feeds; a batch only reads back the stored
 partitions its own rows can repeat,
@@ -34,6 +35,9 @@ from radarline.sources import sinks
 
 TS = "dh_excesso_velocidade"
 EPISODE_BUCKETS = 64
+TableReader = Callable[[], DataFrame]
+RESULT_TYPES = {"semana": "date", "dt": "date", "obra": "string", "motorista": "string", "placa": "string", "n_eventos": "bigint",
+                "inicio": "timestamp_ntz", "fim": "timestamp_ntz", "velocidade_max": "double"}
 
 
 def event_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -97,14 +101,13 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
     return writer.start()
 
 
-def violation_feed(stream: DataFrame, sessions: DataFrame, history: DataFrame, sink: str, checkpoint: str,
+def violation_feed(stream: DataFrame, sessions: TableReader, history: TableReader, sink: str, checkpoint: str,
                    cfg: ReportConfig = ReportConfig(), available_now: bool = True):
     """Append each batch's confirmed, attributed violations not already in ``sink``."""
     spark = stream.sparkSession
-    heavy = heavy_lookup(history, cfg)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = _batch_violations(batch, sessions, heavy, cfg).cache()
+        rows = _batch_violations(batch, sessions(), heavy_lookup(history(), cfg), cfg).cache()
         days = _touched(rows, "dt")
         fresh = _new_rows(spark, rows, sink, epoch, ["id_excesso", "nm_colaborador", "dt"], "dt", days)
         _write_epoch(fresh, sink, epoch, "dt")
@@ -114,6 +117,9 @@ def violation_feed(stream: DataFrame, sessions: DataFrame, history: DataFrame, s
 
 
 def read_feed(spark: SparkSession, sink: str) -> DataFrame:
+    """The feed's rows so far; none if no batch has been written."""
+    if not sinks.path_exists(spark, sink):
+        return spark.createDataFrame([], _feed_schema())
     full = T.StructType([*_feed_schema().fields, T.StructField("epoch", T.LongType(), True)])
     return spark.read.schema(full).option("basePath", sink).parquet(sink).select(*ALL_VIOLATION_COLUMNS)
 
@@ -145,45 +151,46 @@ def _counting_job(stream: DataFrame, keys_of: Callable[[DataFrame], DataFrame],
     return _run(stream, handle, checkpoint, available_now)
 
 
-def weekly_driver_counts(stream: DataFrame, sessions: DataFrame, history: DataFrame, root: str, checkpoint: str,
+def weekly_driver_counts(stream: DataFrame, sessions: TableReader, history: TableReader, root: str, checkpoint: str,
                          cfg: ReportConfig = ReportConfig(), available_now: bool = True):
     """Per-driver weekly violation counts; a late row updates its own week."""
-    heavy = heavy_lookup(history, cfg)
 
     def keys(batch: DataFrame) -> DataFrame:
-        av = _batch_violations(batch, sessions, heavy, cfg).where(not_blank("nm_colaborador"))
+        av = _batch_violations(batch, sessions(), heavy_lookup(history(), cfg), cfg).where(not_blank("nm_colaborador"))
         return av.select("semana", norm("nm_colaborador").alias("motorista"), norm("ds_obra").alias("obra"),
                          "id_excesso")
 
     return _counting_job(stream, keys, ["semana", "motorista", "obra"], "semana", root, checkpoint, available_now)
 
 
-def site_daily_counts(stream: DataFrame, history: DataFrame, root: str, checkpoint: str,
+def site_daily_counts(stream: DataFrame, history: TableReader, root: str, checkpoint: str,
                       cfg: ReportConfig = ReportConfig(), available_now: bool = True):
     """Daily violation counts per site for dashboards; late rows update their day."""
-    heavy = heavy_lookup(history, cfg)
 
     def keys(batch: DataFrame) -> DataFrame:
-        ev = with_vehicle_class(batch.where(F.col(TS).isNotNull()), None, cfg, heavy=heavy).where(is_violation())
+        ev = with_vehicle_class(batch.where(F.col(TS).isNotNull()), None, cfg, heavy=heavy_lookup(history(), cfg)).where(is_violation())
         return ev.select(norm("ds_obra").alias("obra"), F.to_date(TS).alias("dt"), "id_excesso")
 
     return _counting_job(stream, keys, ["obra", "dt"], "dt", root, checkpoint, available_now)
 
 
 def read_counts(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(f"{root}/result").select(*columns)
+    """The named columns of a result table; no rows if no batch has been written."""
+    schema = ", ".join(f"{c} {RESULT_TYPES[c]}" for c in columns)
+    if not sinks.path_exists(spark, f"{root}/result"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/result").select(*columns)
 
 
-def episode_feed(stream: DataFrame, sessions: DataFrame, history: DataFrame, root: str, checkpoint: str,
+def episode_feed(stream: DataFrame, sessions: TableReader, history: TableReader, root: str, checkpoint: str,
                  gap_minutes: float = 10.0, cfg: ReportConfig = ReportConfig(), available_now: bool = True):
     """Vehicle speeding episodes kept current: each batch recomputes the plate buckets it touches."""
     spark = stream.sparkSession
     events_path, result_path = f"{root}/events", f"{root}/result"
     bucket = F.pmod(F.xxhash64(norm("cd_placa")), F.lit(EPISODE_BUCKETS))
-    heavy = heavy_lookup(history, cfg)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        av = _batch_violations(batch, sessions, heavy, cfg)
+        av = _batch_violations(batch, sessions(), heavy_lookup(history(), cfg), cfg)
         ev = av.select("id_excesso", "cd_placa", TS, "nu_velocidade").distinct()
         ev = ev.withColumn("bucket", bucket).cache()
         touched = _touched(ev, "bucket")
