@@ -9,10 +9,12 @@ shingles cost a single random number.
 
 Candidates share a band of registers and are verified on whole shingle sets.
 Groups are connected components of the verified links. Within a band all
-documents are compared with one of them at a time. When few are left outside the
-band's main component, each of these is compared with every other component in
-the band. No link is lost, but a group of n copies costs some n comparisons, not
-n squared.
+documents are compared with one of them first, then with twice as many each
+time; compared documents leave the band, as all their links in it are known. When
+few are left outside the band's main component, each of these is compared with
+every other component in the band. No link is lost, but a group of n copies costs
+some n comparisons, not n squared. Only documents that share a band without being
+similar are all compared with each other.
 """
 
 from __future__ import annotations
@@ -132,16 +134,18 @@ def _links(shared: DataFrame, docs: DataFrame) -> DataFrame:
     links, turn = None, 0
     members = shared.withColumn("c", F.col("id"))
     while True:
+        # A number from 0 to 1 for each document, another one each time.
+        members = members.withColumn("draw", F.xxhash64("id", F.lit(turn)) / F.lit(2.0**64) + 0.5)
         # Bands with more than one component: the largest is their main one.
-        main = members.groupBy("band", "c").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(
-            F.max(F.struct("n", "c")).alias("top"), F.sum("n").alias("all"), F.count(F.lit(1)).alias("components")).where("components > 1")
-        bands = written(main.select("band", F.col("top.c").alias("main"), "all", (F.col("all") - F.col("top.n")).alias("outside")), "open-bands")
+        main = members.groupBy("band", "c").agg(F.count(F.lit(1)).alias("n"), F.min("draw").alias("least")).groupBy("band").agg(
+            F.max(F.struct("n", "c")).alias("top"), F.sum("n").alias("all"), F.min("least").alias("least"), F.count(F.lit(1)).alias("components")).where("components > 1")
+        # The document with the least number is compared, and as many more as the turn adds; in the end that is the whole band.
+        bands = written(main.select("band", F.col("top.c").alias("main"), "all", (F.col("all") - F.col("top.n")).alias("outside"),
+                                    F.greatest("least", F.lit(2.0**turn - 1) / F.col("all")).alias("bound")), "open-bands")
         rows, pairs = bands.agg(F.coalesce(F.sum("all"), F.lit(0)), F.coalesce(F.sum(F.col("all") * F.col("outside")), F.lit(0))).first()
-        open_rows = members.join(bands.select("band", "main"), "band")
+        open_rows = members.join(bands.select("band", "main", "bound"), "band")
         last = pairs <= PAIRS_PER_ROW * rows
-        chosen = open_rows.where("c <> main")
-        if not last:  # one document of each band, another one each time
-            chosen = chosen.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "c", "main", "bits_a", "bits_b")).alias("d")).select("band", "d.*")
+        chosen = open_rows.where("c <> main" if last else "draw <= bound")
         found = chosen.alias("a").join(open_rows.alias("b"), "band").where((F.col("a.c") != F.col("b.c")) & _can_match("a", "b")).select(
             F.least("a.id", "b.id").alias("src"), F.greatest("a.id", "b.id").alias("dst"))
         new = _verified(found, docs)
@@ -149,7 +153,8 @@ def _links(shared: DataFrame, docs: DataFrame) -> DataFrame:
         if last:
             return links
         labels = connected_components(links).withColumnRenamed("node", "id")
-        members = written(shared.join(labels, "id", "left").select(*shared.columns, F.coalesce("component", "id").alias("c")), "labelled-bands")
+        rest = open_rows.where("draw > bound").select(*shared.columns)
+        members = written(rest.join(labels, "id", "left").select(*shared.columns, F.coalesce("component", "id").alias("c")), "labelled-bands")
         turn += 1
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -54,6 +55,20 @@ def test_near_duplicates(docs, rows, no_docs):
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_documents_that_share_a_passage_without_being_similar(spark):
+    """Half of all shingles are common to any two of the first 120 texts, which thus share bands but no link."""
+    rng = random.Random(3)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    passage = words(200)
+    texts = [" ".join(passage + words(100)) for _ in range(120)]
+    texts += [t + " end" for t in texts[:5]]
+    bands = near_duplicates._sketches(texts)["bands"]
+    sizes = Counter(b for row in bands for b in row).values()
+    assert sum(n * (n - 1) for n in sizes if n > 1) > near_duplicates.PAIRS_PER_ROW * sum(n for n in sizes if n > 1)
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {(r["id"], r["group_id"]) for r in groups.collect()} == {(i, i if i < 120 else i - 120) for i in range(125)}
+
+
 def test_benchmark_passages(spark, docs, rows, no_docs):
     rng, words_of = random.Random(1), lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
     long = words_of(rows[51][1])
