@@ -1,9 +1,10 @@
 """Near-duplicate documents by ProbMinHash, banding and exact verification.
 
-Documents are weighted sets of five-word shingles. Each shingle is the seed of a
-Poisson process whose rate is its weight; every arrival falls into one of the
-sketch's registers, and a register keeps the shingle that arrives first. The
-share of equal registers estimates the probability Jaccard similarity. Arrivals
+Documents are sets of five-word shingles. Each shingle is the seed of a Poisson
+process; every arrival falls into one of the sketch's registers, and a register
+keeps the shingle that arrives first. All shingles weigh the same however often a
+text repeats them, so the share of equal registers estimates the very Jaccard
+similarity that is verified. Arrivals
 are drawn only up to a time by which all registers are usually taken, so most
 shingles cost a single random number.
 
@@ -47,27 +48,26 @@ def _exponential(state: np.ndarray) -> np.ndarray:
     return -np.log(((state >> np.uint64(11)).astype(np.float64) + 0.5) * _UNIT)
 
 
-def sketch(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each register the shingle that arrives first. Weights grow with the logarithm of a shingle's count."""
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each register the one of the distinct shingles that arrives first."""
     registers = np.zeros(REGISTERS, dtype=np.uint64)
     if not len(shingles):
         return registers
-    rates = 1.0 + np.log(counts)
-    first = _exponential(mix(shingles)) / rates
-    horizon = REGISTERS * (np.log(REGISTERS) + 2.0) / rates.sum()
+    first = _exponential(mix(shingles))
+    horizon = REGISTERS * (np.log(REGISTERS) + 2.0) / len(shingles)
     while True:
         best = np.full(REGISTERS, np.inf)
         now = np.flatnonzero(first < horizon)
-        time, state, rate, seed = first[now], mix(shingles[now]), rates[now], shingles[now]
+        time, state, seed = first[now], mix(shingles[now]), shingles[now]
         while len(time):
             place = (mix(state ^ np.uint64(0xA5A5A5A5)) % np.uint64(REGISTERS)).astype(np.int64)
             order = np.lexsort((seed, -time))  # the earliest arrival is written last
             better = order[time[order] < best[place[order]]]
             best[place[better]], registers[place[better]] = time[better], seed[better]
             state = mix(state + np.uint64(0x9E3779B97F4A7C15))
-            time = time + _exponential(state) / rate
+            time = time + _exponential(state)
             on = time < horizon
-            time, state, rate, seed = time[on], state[on], rate[on], seed[on]
+            time, state, seed = time[on], state[on], seed[on]
         if np.isfinite(best).all():
             return registers
         horizon *= 2
@@ -80,14 +80,12 @@ def _sketches(texts: list[str | None]) -> pd.DataFrame:
     for a, b in groups_of_texts(texts):
         words, bounds = word_hashes(texts[a:b])
         for i in range(b - a):
-            shingles = np.sort(shingle_hashes(words[bounds[i]:bounds[i + 1]], WORDS))
-            if not len(shingles):
+            distinct = np.unique(shingle_hashes(words[bounds[i]:bounds[i + 1]], WORDS))
+            if not len(distinct):
                 continue
-            first = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
-            distinct, counts = shingles[first], np.diff(np.append(first, len(shingles)))
             total = mix(distinct).sum(dtype=np.uint64) | np.uint64(1)
             sets[a + i] = total.astype(np.int64)
-            registers = sketch(distinct, counts)
+            registers = sketch(distinct)
             low = np.zeros(128, np.uint8)
             low[:REGISTERS] = mix(registers) & np.uint64(1)
             bits[a + i] = np.packbits(low).view(np.int64)

@@ -69,6 +69,16 @@ def test_documents_that_share_a_passage_without_being_similar(spark):
     assert {(r["id"], r["group_id"]) for r in groups.collect()} == {(i, i if i < 120 else i - 120) for i in range(125)}
 
 
+def test_similar_texts_share_a_band_however_often_a_passage_repeats():
+    """The passage that only one text of each pair has stands there 50 times; 83 % of all shingles are common."""
+    rng = random.Random(4)
+    words = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    for _ in range(60):
+        common = words(200)
+        bands = near_duplicates._sketches([common, common + (" " + words(35)) * 50])["bands"]
+        assert set(bands[0]) & set(bands[1])
+
+
 def test_benchmark_passages(spark, docs, rows, no_docs):
     rng, words_of = random.Random(1), lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
     long = words_of(rows[51][1])
