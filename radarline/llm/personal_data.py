@@ -3,9 +3,10 @@
 The patterns find well-formed e-mail addresses, IP addresses, card and phone
 numbers. The random field adds what no fixed pattern covers, such as keys and
 passwords. It scores whole candidate spans (their shape, checksums, the word in
-front), and a dynamic program over spans of bounded length chooses borders and
-kinds of all spans of a passage together. It learns from the patterns' own
-finds and a few known forms of credentials in a bounded sample of texts.
+front), and a dynamic program over spans of bounded length and whole words
+chooses borders and kinds of all spans of a passage together. It learns from the
+patterns' own finds and from credentials told by their form or by the word in
+front, in a bounded sample of texts in which every kind has its share.
 
 Only passages with a digit or an @ can hold such data; all other characters
 count as outside, whatever the weights. Texts are searched whole.
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from radarline.llm.text import with_columns_replaced
@@ -33,14 +34,18 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: Credentials that the random field learns from.
+#: Credentials that the random field learns from: of a known form, or long words with letters and digits that are assigned to a telling name.
 KNOWN_SECRET = re.compile(r"AKIA[0-9A-Z]{16}|(?<=password=)[0-9a-f]{8,}")
+NAMED_SECRET = re.compile(r"""(?i:token|key|secret|password)["']?\s{0,3}[=:]\s{0,3}["']?((?=[A-Za-z_+/-]*[0-9])(?=[0-9_+/-]*[A-Za-z])[A-Za-z0-9]+(?:[_+/-]+[A-Za-z0-9]+)*)""")
+NAMED_LENGTH = 16
 
-#: Longest span in tokens, sample of texts for fitting, and distinct passages fitted on.
+#: Longest span in tokens (whole words can be longer), sample of texts for fitting, and distinct passages fitted on: without personal data, and with each kind.
 LONGEST = 16
 SAMPLE_ROWS = 20_000
 PASSAGES = 400
+PASSAGES_OF_KIND = 100
 TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|[^A-Za-z0-9]")
+WORD = re.compile(r"[A-Za-z0-9]+(?:[_+/-]+[A-Za-z0-9]+)*")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -90,6 +95,18 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def known_spans(text: str, start: int, end: int) -> set[Span]:
+    """What the random field is to find in a passage: spans of the patterns and known credentials, without overlaps."""
+    known = [("secret", m.start(), m.end()) for m in KNOWN_SECRET.finditer(text)]
+    known += [("secret", *m.span(1)) for m in NAMED_SECRET.finditer(text) if len(m[1]) >= NAMED_LENGTH]
+    gold, taken = set(), 0
+    for s in sorted([*pattern_spans(text), *known], key=lambda s: (s[1], -s[2])):
+        if s[1] >= max(taken, start) and s[2] <= end:
+            gold.add(s)
+            taken = s[2]
+    return gold
+
+
 def passages(text: str) -> Iterator[tuple[int, int]]:
     """Ranges of neighbouring words that each hold a digit or an @."""
     start = end = -1
@@ -118,8 +135,10 @@ def _shape(s: str) -> str:
 def _features(s: str, before: str, after: str) -> list[str]:
     """Properties of a whole candidate span and its neighbourhood."""
     digits, letters = sum(c.isdigit() for c in s), sum(c.isalpha() for c in s)
-    out = ["span", f"digits={min(digits, 20)}", f"whole={not before[-1:].isalnum() and not after[:1].isalnum()}"]
-    if s.isalnum() and digits and letters:
+    # Words of letters and digits have weights of their own, so that keys do not make long numbers look like keys.
+    mixed = s.isalnum() and digits > 0 and letters > 0
+    out = [f"span={mixed}", f"digits={mixed}{min(digits, 20)}", f"whole={mixed}{not before[-1:].isalnum() and not after[:1].isalnum()}"]
+    if mixed:
         out += [f"mixed={min(len(s) // 4, 8)}", f"case={s.isupper()}{s.islower()}", f"cue={(re.findall(r'[A-Za-z]+', before[-24:]) or [''])[-1].lower()}"]
     else:
         out.append("shape=" + _shape(s)[:24])
@@ -142,10 +161,13 @@ class SpanField:
         borders = [t.start() for t in tokens] + [end]
         able = [t[0].isalnum() for t in tokens]
         spans = []
+        number = {b: i for i, b in enumerate(borders)}
+        words = {number[m.start()]: number[m.end()] for m in WORD.finditer(text, start, end)}
         for i, first in enumerate(tokens):
             if not (able[i] or first[0] in "+("):
                 continue
-            for j in range(i, min(len(tokens), i + LONGEST)):
+            near = min(len(tokens), i + LONGEST)
+            for j in [*range(i, near), *([words[i] - 1] if words.get(i, 0) > near else [])]:
                 s = text[borders[i]:borders[j + 1]]
                 if able[j] and len(s) >= 6 and any(c in "0123456789@" for c in s):
                     spans.append((i, j + 1, _features(s, text[max(0, borders[i] - 32):borders[i]], text[borders[j + 1]:borders[j + 1] + 1])))
@@ -175,16 +197,8 @@ class SpanField:
                         self.weights[kind, f] += rate * (error - 1e-3 * self.weights[kind, f])
 
     def fit(self, examples: list[tuple[str, int, int]], epochs: int = 8) -> SpanField:
-        """Learn from passages, given as texts with ranges, and what the patterns find in them."""
-        prepared = []
-        for text, start, end in examples:
-            gold, taken = set(), 0
-            known = [("secret", m.start(), m.end()) for m in KNOWN_SECRET.finditer(text)]
-            for s in sorted([*pattern_spans(text), *known], key=lambda s: (s[1], -s[2])):
-                if s[1] >= max(taken, start) and s[2] <= end:
-                    gold.add(s)
-                    taken = s[2]
-            prepared.append((*self.candidates(text, start, end), gold))
+        """Learn from passages, given as texts with ranges, and the spans known in them."""
+        prepared = [(*self.candidates(text, start, end), known_spans(text, start, end)) for text, start, end in examples]
         for epoch in range(epochs):
             for borders, spans, gold in prepared:
                 self._step(borders, spans, gold, 0.3 / (1 + epoch))
@@ -236,7 +250,7 @@ def all_spans(text: str, field: SpanField) -> tuple[list[Span], list[Span]]:
 
 
 def fit(docs: DataFrame, text: str = "text") -> SpanField:
-    """Learn from passages in about ``SAMPLE_ROWS`` texts, one for each shape and ``PASSAGES`` at most."""
+    """Learn from passages in about ``SAMPLE_ROWS`` texts, one for each shape: the most frequent ones of each kind and of those without personal data."""
     texts = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
     share = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
 
@@ -246,13 +260,18 @@ def fit(docs: DataFrame, text: str = "text") -> SpanField:
             for t in batch["text"]:
                 for a, b in passages(t):
                     if b - a <= 200:
-                        rows.setdefault(_shape(t[a:b]), (t[max(0, a - 32):b + 1], min(a, 32), min(a, 32) + b - a))
-            yield pd.DataFrame([(k, *v) for k, v in rows.items()], columns=["shape", "text", "start", "end"])
+                        example = (t[max(0, a - 32):b + 1], min(a, 32), min(a, 32) + b - a)
+                        for kind in {s[0] for s in known_spans(*example)} or {""}:
+                            rows.setdefault((kind, _shape(t[a:b])), example)
+            yield pd.DataFrame([(*k, *v) for k, v in rows.items()], columns=["kind", "shape", "text", "start", "end"])
 
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    found = sample.mapInPandas(cut_out, "shape string, text string, start int, end int").groupBy("shape").agg(
-        F.min(F.struct("text", "start", "end")).alias("e"), F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "shape").limit(PASSAGES).select("e.*").collect()
-    return SpanField().fit([(r["text"], r["start"], r["end"]) for r in found])
+    shapes = sample.mapInPandas(cut_out, "kind string, shape string, text string, start int, end int").groupBy("kind", "shape").agg(
+        F.min(F.struct("text", "start", "end")).alias("e"), F.count(F.lit(1)).alias("n"))
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("n"), "shape"))
+    found = shapes.withColumn("place", place).where(F.col("place") <= PASSAGES).where((F.col("kind") == "") | (F.col("place") <= PASSAGES_OF_KIND)).orderBy(
+        "place", "kind").select("e.*").collect()
+    return SpanField().fit(list(dict.fromkeys((r["text"], r["start"], r["end"]) for r in found)))
 
 
 def find_personal_data(docs: DataFrame, field: SpanField, text: str = "text") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 
 import numpy as np
@@ -84,6 +85,19 @@ def test_personal_data(spark):
     assert all(found[t]["spans"] == [] for t in texts[9:12])
 
 
+def test_credentials_are_learnt_among_many_other_passages(spark):
+    """Made-up tokens of 40 hex digits; the other texts have 600 common shapes without personal data."""
+    rng = random.Random(2)
+    tokens = ["".join(rng.choice("0123456789abcdef") for _ in range(40)) for _ in range(30)]
+    plain = [f"see part {'x-' * (i % 25)}{i % 7}{'.a' * (i // 25)} of it" for i in range(600)] * 2
+    docs = spark.createDataFrame([(t,) for t in [*plain, *(f'set token = "{k}" here' for k in tokens[:20])]], "text string")
+    field = personal_data.fit(docs)
+    for k in tokens[20:]:
+        text = f'set token = "{k}" here'
+        assert personal_data.all_spans(text, field)[1] == [("secret", 13, 53)]
+    assert not any(personal_data.all_spans(t, field)[1] for t in plain[:600])
+
+
 def test_suffix_tree_scores(docs, rows, no_docs):
     counts = suffix_tree.count_corpus(docs)
     got = suffix_tree.score_texts(docs, counts, suffix_tree.grow(counts)).collect()
