@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import assert_same
+from comparison import assert_same
 
 from radarline.config import DEFAULT_AS_OF, DEFAULT_FIRST_AS_OF, DEFAULT_LAST_AS_OF
 from radarline.plans import audits, events, fleet, history, reports, sites, trends, weekly
