@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radarline.llm import chat_format, decontamination, language_id, line_dedup, near_duplicates, packing, personal_data, quality_rules, suffix_tree, toxicity
+from radarline.llm import (chat_format, decontamination, language_id, line_dedup, manifest, near_duplicates, packing, personal_data, quality_rules,
+                           similarity_join, suffix_tree, toxicity, whitening)
 from radarline.llm.text import is_in_fold, row_key
 from radarline.sources.tables import table_path
 
@@ -103,3 +104,25 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = suffix_tree.count_corpus(docs.where(~held_out))
     scores = suffix_tree.score_texts(docs, counts, suffix_tree.grow(counts)).withColumnRenamed("id", "doc_id")
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", F.col("unigram_score").alias("base_score"), "score")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first whitened components of every usable embedding; a deviation that no long can hold is null."""
+    done = whitening.whitened_embeddings(read(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+    return done.select(F.col("id").alias("vec_id"), "component", "n", F.col("deviation").try_cast("long").alias("deviation"), "whitened", "explained", "identity_error")
+
+
+def verified_rows(docs: DataFrame, received_text: str) -> DataFrame:
+    """The manifest of ``docs``, and whether each row with the text of ``received_text`` in place of its own still leads to the root."""
+    digest = lambda text: manifest.row_digest(["doc_id", "source", "lang", "n_chars", text])
+    leaves = docs.select("doc_id", "source", digest("text").alias("leaf"), digest(received_text).alias("received_leaf"))
+    listed = manifest.manifest(leaves, "leaf", "source", "doc_id")
+    folded = listed.withColumn("folded_root", manifest.folded_root(F.col("received_leaf"), F.col("witness")))
+    return folded.select("doc_id", "leaf", "subroot", "root", manifest.joined_digest(manifest.siblings(F.col("witness"))).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the number of its shingles and the smallest id that similar documents lead to."""
+    found = similarity_join.similar_documents(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
