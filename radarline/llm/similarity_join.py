@@ -34,6 +34,8 @@ WORDS = 5
 COUNTERS = 1 << 18
 #: Counters that are added up together.
 STRIP = 1 << 14
+#: Size of the filters that tell which rows a later step may need; the more are marked, the more others pass as well.
+BITS = 1 << 26
 
 
 def _sets(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -107,7 +109,52 @@ def _shared_counts(left: pd.Series, right: pd.Series) -> pd.Series:
 
 
 shared_counts = F.pandas_udf(_shared_counts, T.LongType())
-shingle_sets = F.pandas_udf(lambda texts: pd.Series([s.astype(np.int64) for s in _sets(list(texts))]), T.ArrayType(T.LongType()))
+
+
+def marked_bits(hashes: DataFrame) -> np.ndarray:
+    """A bit for each value that the last bits of a hash can have, set for those in the only column of ``hashes``; ``BITS`` / 8 bytes for any number of rows."""
+    place = hashes.select((F.col(hashes.columns[0]).bitwiseAND(F.lit(BITS - 1)) + 1).alias("place"))
+    parts = place.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect()
+    bits = np.zeros((BITS >> 15, 1 << 12), np.uint8)
+    for part in parts:
+        bits[part["part"] - 1] = np.frombuffer(part["bits"], np.uint8)
+    return bits.ravel()
+
+
+def _is_marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    at = hashes & (BITS - 1)
+    return (bits[at >> 3] >> (at & 7) & 1).astype(bool)
+
+
+def incidence_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``node, shingles`` of the ``wanted`` documents (``node, id, text_hash``); texts stay where they are read."""
+    bits = marked_bits(wanted.select("text_hash"))
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch[_is_marked(bits, batch["text_hash"].to_numpy())]
+            if len(batch):
+                yield batch[["id", "text_hash"]].assign(shingles=[s.astype(np.int64) for s in _sets(batch["text"].tolist())])
+
+    found = docs.where("id IS NOT NULL").mapInPandas(find, f"id {docs.schema['id'].dataType.simpleString()}, text_hash long, shingles array<long>")
+    return found.join(wanted, ["id", "text_hash"]).select("node", "shingles").dropDuplicates(["node"])
+
+
+def repeated_shingles(rows: DataFrame) -> DataFrame:
+    """``rows`` (``node, n_shingles, first``) with the place of each first shingle that other documents have too, apart from some that none has."""
+    counts = rows.select(F.explode("first").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    bits = marked_bits(counts.where("n > 1").select("shingle"))
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sizes = batch["first"].map(len).to_numpy()
+            shingles = np.concatenate([*batch["first"], np.empty(0, np.int64)])
+            kept = np.flatnonzero(_is_marked(bits, shingles))
+            row = np.repeat(np.arange(len(batch)), sizes)[kept]
+            at = kept - (np.cumsum(sizes) - sizes)[row]
+            yield pd.DataFrame({"shingle": shingles[kept], "node": batch["node"].to_numpy()[row], "n_shingles": batch["n_shingles"].to_numpy()[row], "at": at})
+
+    return rows.mapInPandas(find, "shingle long, node long, n_shingles long, at long")
 
 
 def _fits(a: str, b: str) -> Column:
@@ -120,8 +167,7 @@ def _links(pairs: DataFrame, docs: DataFrame, classes: DataFrame, percent: int)
     pairs = written(pairs.distinct(), "candidate-pairs")
     wanted = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     wanted = written(classes.join(wanted, "node", "left_semi").select("node", "head.id", "head.text_hash"), "candidate-documents")
-    found = docs.join(wanted, ["id", "text_hash"]).select("node", "text").dropDuplicates(["node"])
-    rows = written(found.select("node", shingle_sets("text").alias("shingles")), "incidence-rows")
+    rows = written(incidence_rows(docs, wanted), "incidence-rows")
     both = pairs.join(rows.select(F.col("node").alias("src"), F.col("shingles").alias("a")), "src").join(
         rows.select(F.col("node").alias("dst"), F.col("shingles").alias("b")), "dst")
     counted = both.select("src", "dst", (F.size("a") + F.size("b")).alias("sizes"), shared_counts("a", "b").alias("shared"))
@@ -151,11 +197,11 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     # Equal sets are one row of the matrix; the smallest id stands for them.
     heads = usable.groupBy("set_a", "set_b").agg(F.min(F.struct("id", "text_hash")).alias("head"))
     classes = written(heads.withColumn("node", F.monotonically_increasing_id()), "equal-sets")
-    rows = usable.join(classes.select("node", "head.id", "head.text_hash"), ["id", "text_hash"]).dropDuplicates(["node"])
+    heads = usable.join(classes.select("node", "head.id", "head.text_hash"), ["id", "text_hash"])
+    entries = repeated_shingles(written(heads.select("node", "n_shingles", "first"), "distinct-sets"))
     # Sizes x and y need (x + y) * percent / (100 + percent) shared shingles; from here on, no more than n_shingles - at can be.
     reach = F.floor((F.col("n_shingles") - F.col("at")) * (100 + percent) / percent) - F.col("n_shingles")
-    entries = rows.select("node", "n_shingles", F.posexplode("first").alias("at", "shingle")).select("shingle", "node", "n_shingles", reach.alias("reach"))
-    entries = _open_entries(entries, "node")
+    entries = _open_entries(written(entries.select("shingle", "node", "n_shingles", reach.alias("reach")), "matrix-entries"), "node")
     # The document with the most reach for its size has the fewest shingles of its own, so it is similar to the most others.
     share = (F.col("reach") / F.col("n_shingles")).alias("share")
     centres = entries.groupBy("shingle").agg(F.max(F.struct(share, F.xxhash64("node").alias("draw"), "node", "n_shingles", "reach")).alias("centre"))
