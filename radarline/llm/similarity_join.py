@@ -78,7 +78,7 @@ def shingle_levels(docs: DataFrame) -> np.ndarray:
 
 
 def first_shingles(docs: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
-    """``id, text_hash, n_shingles, set_a, set_b, first``: the size of each document's set, its 128-bit digest, and the shingles that name candidates."""
+    """``id, row_hash, n_shingles, set_a, set_b, first``: the size of each document's set, its 128-bit digest, and the shingles that name candidates."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -90,10 +90,10 @@ def first_shingles(docs: DataFrame, levels: np.ndarray, percent: int) -> DataFra
                 digest = [mix(shingles + np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64) for salt in (1, 2)]
                 rows.append((n, *digest, first.astype(np.int64)))
             found = pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "first"])
-            yield found.assign(id=batch["id"].to_numpy(), text_hash=batch["text_hash"].to_numpy())
+            yield found.assign(id=batch["id"].to_numpy(), row_hash=batch["row_hash"].to_numpy())
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(find, f"n_shingles long, set_a long, set_b long, first array<long>, id {kind}, text_hash long")
+    return docs.mapInPandas(find, f"n_shingles long, set_a long, set_b long, first array<long>, id {kind}, row_hash long")
 
 
 def _shared_counts(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -127,17 +127,17 @@ def _is_marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def incidence_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``node, shingles`` of the ``wanted`` documents (``node, id, text_hash``); texts stay where they are read."""
-    bits = marked_bits(wanted.select("text_hash"))
+    """``node, shingles, is_src, is_dst`` of the ``wanted`` documents (which have ``id`` and ``row_hash`` as well); texts stay where they are read."""
+    bits = marked_bits(wanted.select("row_hash"))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch[_is_marked(bits, batch["text_hash"].to_numpy())]
+            batch = batch[_is_marked(bits, batch["row_hash"].to_numpy())]
             if len(batch):
-                yield batch[["id", "text_hash"]].assign(shingles=[s.astype(np.int64) for s in _sets(batch["text"].tolist())])
+                yield batch[["id", "row_hash"]].assign(shingles=[s.astype(np.int64) for s in _sets(batch["text"].tolist())])
 
-    found = docs.where("id IS NOT NULL").mapInPandas(find, f"id {docs.schema['id'].dataType.simpleString()}, text_hash long, shingles array<long>")
-    return found.join(wanted, ["id", "text_hash"]).select("node", "shingles").dropDuplicates(["node"])
+    found = docs.where("id IS NOT NULL").mapInPandas(find, f"id {docs.schema['id'].dataType.simpleString()}, row_hash long, shingles array<long>")
+    return found.join(wanted, ["id", "row_hash"]).dropDuplicates(["id", "row_hash"]).select("node", "shingles", "is_src", "is_dst")
 
 
 def repeated_shingles(rows: DataFrame) -> DataFrame:
@@ -165,11 +165,13 @@ def _fits(a: str, b: str) -> Column:
 def _links(pairs: DataFrame, docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Those of the ``pairs`` (``src, dst``) whose sets are similar enough."""
     pairs = written(pairs.distinct(), "candidate-pairs")
-    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    wanted = written(classes.join(wanted, "node", "left_semi").select("node", "head.id", "head.text_hash"), "candidate-documents")
+    sides = pairs.select(F.col("src").alias("node"), F.lit(True).alias("is_src"), F.lit(False).alias("is_dst")).unionByName(
+        pairs.select(F.col("dst").alias("node"), F.lit(False).alias("is_src"), F.lit(True).alias("is_dst")))
+    sides = sides.groupBy("node").agg(F.max("is_src").alias("is_src"), F.max("is_dst").alias("is_dst"))
+    wanted = written(classes.join(sides, "node").select("node", "head.id", "head.row_hash", "is_src", "is_dst"), "candidate-documents")
     rows = written(incidence_rows(docs, wanted), "incidence-rows")
-    both = pairs.join(rows.select(F.col("node").alias("src"), F.col("shingles").alias("a")), "src").join(
-        rows.select(F.col("node").alias("dst"), F.col("shingles").alias("b")), "dst")
+    both = pairs.join(rows.where("is_dst").select(F.col("node").alias("dst"), F.col("shingles").alias("b")), "dst").join(
+        rows.where("is_src").select(F.col("node").alias("src"), F.col("shingles").alias("a")), "src")
     counted = both.select("src", "dst", (F.size("a") + F.size("b")).alias("sizes"), shared_counts("a", "b").alias("shared"))
     return written(counted.where(F.col("shared") * 100 >= percent * (F.col("sizes") - F.col("shared"))).select("src", "dst"), "links")
 
@@ -191,13 +193,13 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     no links. Rows that repeat an id are compared by their own texts. A row with a null id has no links
     and a null component. An empty table gives no rows.
     """
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).withColumn("row_hash", F.xxhash64("id", "text"))
     sets = written(first_shingles(texts, shingle_levels(texts), percent), "first-shingles")
     usable = sets.where("n_shingles > 0 AND id IS NOT NULL")
     # Equal sets are one row of the matrix; the smallest id stands for them.
-    heads = usable.groupBy("set_a", "set_b").agg(F.min(F.struct("id", "text_hash")).alias("head"))
+    heads = usable.groupBy("set_a", "set_b").agg(F.min(F.struct("id", "row_hash")).alias("head"))
     classes = written(heads.withColumn("node", F.monotonically_increasing_id()), "equal-sets")
-    heads = usable.join(classes.select("node", "head.id", "head.text_hash"), ["id", "text_hash"])
+    heads = usable.join(classes.select("node", "head.id", "head.row_hash"), ["id", "row_hash"])
     entries = repeated_shingles(written(heads.select("node", "n_shingles", "first"), "distinct-sets"))
     # Sizes x and y need (x + y) * percent / (100 + percent) shared shingles; from here on, no more than n_shingles - at can be.
     reach = F.floor((F.col("n_shingles") - F.col("at")) * (100 + percent) / percent) - F.col("n_shingles")
