@@ -65,6 +65,16 @@ def split_recipients(col: Column | str) -> Column:
     return F.transform(F.split(_c(col), RECIPIENT_SEPARATORS, -1), lambda x: strip_space(x))
 
 
+def recipient_header(recipients: Column | str) -> Column:
+    """The To header of a message: its addresses in order, joined with a comma and a blank."""
+    return F.array_join(_c(recipients), ", ")
+
+
+def header_value(col: Column | str) -> Column:
+    """A text that is safe in a mail header: one blank for each line break, no surrounding white space."""
+    return strip_space(F.regexp_replace(_c(col), "\\r\\n|[\\r\\n]", " "))
+
+
 def html_escape(col: Column | str) -> Column:
     """Escape &, < and > for an HTML table cell; NULL becomes an empty cell."""
     c = F.coalesce(_c(col).cast("string"), F.lit(""))

@@ -200,10 +200,10 @@ def approx_speed_quantiles(events: DataFrame, history: DataFrame, accuracy: int
                     F.col("_q")[2].alias("p99"))
 
 
-def approx_distinct_drivers(av: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct named drivers per week and site from a HyperLogLog++ sketch."""
-    return with_keys(named(av)).groupBy("semana", "obra").agg(
-        F.approx_count_distinct("motorista", rsd).alias("motoristas_aprox"))
+def approx_distinct_drivers(av: DataFrame, size: int = 15) -> DataFrame:
+    """Distinct named drivers per week and site from a theta sketch, which is exact up to 2^``size`` drivers."""
+    sketch = F.theta_sketch_agg("motorista", size)
+    return with_keys(named(av)).groupBy("semana", "obra").agg(F.theta_sketch_estimate(sketch).alias("motoristas_aprox"))
 
 
 # ---------------------------------------------------------------- job entry points

@@ -777,3 +777,27 @@ MESSAGE_RECIPIENTS = "WITH run AS (" + WEEKLY_REPORT_RUN + """)
 SELECT as_of, scope, obra, CAST(pos AS INTEGER) AS pos, endereco, sender, subject, attachment_name FROM (
   SELECT *, unnest(recipients) AS endereco, generate_subscripts(recipients, 1) AS pos FROM run
 )"""
+
+LATE_VIOLATION_SUPPLEMENT = "WITH " + VIOLATION_ROWS_CTE + """
+SELECT nm_resolvido AS nm_colaborador, cd_placa, ds_obra, id_rastreador, ibutton_resolvido AS id_ibutton, dh_excesso_velocidade, hr_duracao,
+  fl_distancia, nu_velocidade, ds_endereco, nm_cidade, nm_uf, ds_categoria, """ + WEEKDAY + """ AS Dia_da_semana, dh_carga,
+  (SELECT min(r) FROM (SELECT CAST(unnest(generate_series(DATE '{as_of}' - 7000, DATE '{as_of}', INTERVAL 7 DAY)) AS DATE) AS r)
+   WHERE r > CAST(dh_excesso_velocidade AS DATE)) AS relatorio
+FROM vrows
+WHERE CAST(dh_excesso_velocidade AS DATE) < DATE '{as_of}' - 7 AND dh_carga >= DATE '{as_of}' - 7 AND dh_carga < DATE '{as_of}' AND """ + DURATION_SECONDS + """ >= 30"""
+
+# Line breaks in header values become blanks; surrounding white space goes.
+_HEADER = "regexp_replace(regexp_replace({value}, '\\r\\n|[\\r\\n]', ' ', 'g'), '^" + WS + "+|" + WS + "+$', '', 'g')"
+
+WEEKLY_MAIL_FILES = "WITH run AS (" + WEEKLY_REPORT_RUN + """)
+SELECT as_of, scope, obra, regexp_replace(attachment_name, '[.]csv$', '') || '.eml' AS arquivo, """ + ", ".join(
+    _HEADER.replace("{value}", v) + f" AS {n}" for v, n in (("sender", "from_header"), ("array_to_string(recipients, ', ')", "to_header"), ("subject", "subject"))) + """,
+  attachment_name, n_detail_rows FROM run"""
+
+DRIVER_RANK_POSITIONS = "WITH history AS (" + DRIVER_WEEKLY_HISTORY + """),
+totals AS (SELECT motorista, obra, CAST(sum(n_eventos) AS BIGINT) AS n_eventos FROM history GROUP BY ALL)
+SELECT row_number() OVER w AS posicao, motorista, obra, n_eventos, sum(n_eventos) OVER w / sum(n_eventos) OVER () AS parcela_acumulada
+FROM totals WINDOW w AS (ORDER BY n_eventos DESC, motorista, obra NULLS LAST ROWS UNBOUNDED PRECEDING)"""
+
+DISTINCT_DRIVERS_ANY_PERIOD = "WITH " + ALL_VIOLATIONS_CTE + """
+SELECT obra, count(DISTINCT motorista) AS motoristas_aprox FROM av WHERE named AND semana BETWEEN DATE '{first}' AND DATE '{last}' GROUP BY obra"""

@@ -143,6 +143,12 @@ def _layout(root: str) -> dict[str, str]:
             "outbox": f"{root}/outbox", "done": f"{root}/_done"}
 
 
+def export_folders(root: str, as_of: dt.date) -> list[str]:
+    """The folders with the detail exports of one report date: the global one and those of the sites."""
+    lay = _layout(root)
+    return [f"{lay[kind]}/as_of={as_of.isoformat()}" for kind in ("global", "sites")]
+
+
 def _stage(df: DataFrame, path: str) -> DataFrame:
     """Materialise an intermediate result as a table in the shared folder and read it back."""
     df.write.mode("overwrite").parquet(path)
@@ -176,7 +182,7 @@ def global_report(spark: SparkSession, tables_dir: str, as_of: dt.date, cfg: Rep
     detail = detail_rows(weekly, cfg)
     folder = f"{lay['global']}/as_of={as_of.isoformat()}"
     name = f"{cfg.detail_file_stem}_{as_of.isoformat()}.csv"
-    sinks.write_csv(detail.orderBy(F.col(V.TS).desc()), folder, single_file=True)
+    sinks.write_csv(detail, folder, newest_first=V.TS)
     sinks.name_single_part(spark, folder, name)
     ranking = top_drivers(detail, cfg, position="posicao")
     msg = global_message(spark, detail, ranking, cfg, name, template)
@@ -316,7 +322,7 @@ def export_weekly_detail_job(spark: SparkSession, tables_dir: str, as_of: dt.dat
     t = load_tables(spark, tables_dir, contacts=False)
     detail = detail_rows(V.weekly_violations(t.events, t.sessions, t.history, d, cfg), cfg)
     folder = f"{_layout(root)['global']}/as_of={d.isoformat()}"
-    sinks.write_csv(detail.orderBy(F.col(V.TS).desc()), folder, single_file=True)
+    sinks.write_csv(detail, folder, newest_first=V.TS)
     sinks.name_single_part(spark, folder, f"{cfg.detail_file_stem}_{d.isoformat()}.csv")
     return read_global_export(spark, root, d)
 

@@ -26,14 +26,15 @@ CSV_WRITE = {
 CSV_READ = {**CSV_WRITE, "multiLine": "true", "emptyValue": EMPTY_MARK, "mode": "FAILFAST"}
 
 
-def write_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), single_file: bool = False) -> None:
-    """Write ``df`` (already ordered) as CSV with a header, replacing ``path``.
+def write_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), newest_first: str | None = None) -> None:
+    """Write ``df`` as CSV with a header, replacing ``path``.
 
-    ``single_file`` writes one file for a message attachment, which one task
-    sorts and writes. Otherwise the range-partitioned parts are written in parallel and their
-    part numbers follow the sort order.
+    ``newest_first`` names a time column and makes one file for a message
+    attachment, which one task sorts and writes. Otherwise each task writes
+    files of its own, with its rows in the order that they have.
     """
-    out = df.coalesce(1) if single_file else df
+    # Rows are sorted after they have come together: merging sorted partitions wouldn't keep an order.
+    out = df if newest_first is None else df.repartition(1).sortWithinPartitions(F.col(newest_first).desc())
     # The whole folder is replaced, whatever the session's partition overwrite mode.
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").options(**CSV_WRITE)
     if partition_by:
@@ -84,6 +85,20 @@ def name_partition_files(spark: SparkSession, folder: str, column: str, file_nam
             name_single_part(spark, status.getPath().toString(), wanted[value])
 
 
+def name_files_by_partition(spark: SparkSession, folder: str, column: str) -> None:
+    """Move the one data file of each partition of ``column`` into ``folder`` under the partition's value, and drop the emptied partition folders."""
+    fs, base = _fs(spark, folder)
+    unescape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if name.startswith(f"{column}="):
+            written = name_single_part(spark, status.getPath().toString(), unescape(name.removeprefix(f"{column}=")))
+            part = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(written)
+            if not fs.rename(part, base):
+                raise RuntimeError(f"could not move {written} to {folder}")
+            fs.delete(status.getPath(), False)
+
+
 def write_marker(spark: SparkSession, path: str, content: str = "") -> None:
     """Create a marker file (overwriting one that exists)."""
     fs, p = _fs(spark, path)
