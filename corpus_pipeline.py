@@ -18,8 +18,14 @@ from radarline.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without text or letters; the others get the language found in their text."""
-    found = language_id.identify_languages(docs, language_id.fit(docs))
+    """Drops documents without text or letters; the others get the language found in their text.
+
+    If no document says its language, there is nothing to learn from, and all texts with letters stay as they are.
+    """
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify_languages(docs, model)
     known = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
     return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 

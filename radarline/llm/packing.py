@@ -11,24 +11,26 @@ where they lie and only the histogram passes through the driver.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from radarline.llm.text import LOWER_ASCII, groups_of_texts
 from radarline.sources.scratch import written
 
 LENGTH = 4096
 UNIT = 64
-#: Distinct words whose tokens a worker remembers.
-REMEMBERED = 600_000
+#: Bytes of words and their tokens that a worker remembers, and what a word takes besides its letters and tokens.
+REMEMBERED, PER_WORD = 64_000_000, 180
 #: The linear program ends when its number of sequences is at most this share above the least possible.
 GAP = 1e-4
 
@@ -37,45 +39,113 @@ GAP = 1e-4
 PLAIN = LOWER_ASCII.translate(bytes.maketrans(b"\n\t\r", b"   "))
 
 
+class WordNumbers(dict):
+    """Numbers words in the order in which they are first looked up; ``new`` has those without tokens yet."""
+
+    def __init__(self, words: list[str]):
+        super().__init__(zip(words, range(len(words))))
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        number = self[word] = len(self)
+        return number
+
+
+class PieceTokenizer:
+    """Token ids of single words, without the steps of a tokenizer that prepare whole texts.
+
+    Words of Latin letters are cut by the tokenizer's own pattern and given to
+    its model piece by piece. All others, and all words of tokenizers that prepare texts in another way, go
+    through the whole tokenizer.
+    """
+
+    LAST_LATIN = "\u024f"
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        steps = (json.loads(self.tokenizer.to_str())["pre_tokenizer"] or {}).get("pretokenizers", [])
+        known = [s["type"] for s in steps] == ["Split", "ByteLevel"] and steps[0]["invert"] and not steps[1]["add_prefix_space"] and not steps[1]["use_regex"]
+        self.pattern = regex.compile(steps[0]["pattern"]["Regex"]) if known else None
+        self.model = self.tokenizer.model
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        # Spelling of each Latin character in the model's vocabulary.
+        self.spelling = {code: as_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(33, ord(self.LAST_LATIN) + 1)}
+
+    def ids(self, words: list[str]) -> list[list[int]]:
+        words = [word.lower() for word in words]
+        simple = [self.pattern is not None and word != "" and max(word) <= self.LAST_LATIN and word.isprintable()
+                  and not any(token in word for token in self.added) for word in words]
+        others = iter(self.tokenizer.encode_batch_fast([w for w, s in zip(words, simple) if not s], add_special_tokens=False))
+        pieces: dict[str, list[int]] = {}
+        out = []
+        for word, is_simple in zip(words, simple):
+            if not is_simple:
+                out.append(next(others).ids)
+                continue
+            ids = []
+            for piece in self.pattern.findall(word):
+                if piece not in pieces:
+                    pieces[piece] = [t.id for t in self.model.tokenize(piece.translate(self.spelling))]
+                ids += pieces[piece]
+            out.append(ids)
+        return out
+
+
 class WordTokenizer:
     """Token ids of texts, looked up word by word.
 
     This is for tokenizers that ignore case and never join characters across
     white space: the tokens of a text are then those of its words in order. Each
-    distinct word is tokenized once and remembered; when there are
-    ``REMEMBERED`` of them, the memory starts anew.
+    distinct word is tokenized once and remembered. When the words take more than ``REMEMBERED``
+    bytes, only those that occurred most are kept.
     """
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
+        self.tokenizer = PieceTokenizer(path)
+        self.numbers = WordNumbers([])
+        self.ids, self.starts, self.sizes, self.uses = np.empty(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.held = 0
 
-    def _forget(self) -> None:
-        self.index = {"": 0}
-        self.ids, self.starts, self.sizes = np.empty(0, np.uint32), np.zeros(1, np.int64), np.zeros(1, np.int64)
+    def _flat(self, at: np.ndarray) -> np.ndarray:
+        """Ids of the numbered words, one after the other."""
+        sizes = self.sizes[at]
+        ends = np.cumsum(sizes)
+        return self.ids[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(ends[-1])] if len(at) else self.ids[:0]
 
-    def _learn(self, words: list[str]) -> None:
-        new = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _learn(self) -> None:
+        words, self.numbers.new = self.numbers.new, []
+        new = self.tokenizer.ids(words)
         sizes = np.fromiter(map(len, new), np.int64, len(new))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.uint32, int(sizes.sum()))])
-        self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
+        self.held += sum(map(len, words)) + PER_WORD * len(words) + 4 * int(sizes.sum())
+
+    def _forget(self) -> None:
+        """Keep the more frequent half of the words, or fewer if most occurred once."""
+        kept = np.argsort(-self.uses, kind="stable")[:len(self.uses) // 2]
+        kept = np.sort(kept[self.uses[kept] > 1])
+        words = list(self.numbers)
+        self.ids, self.sizes, self.uses = self._flat(kept), self.sizes[kept], self.uses[kept]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.numbers = WordNumbers([words[k] for k in kept])
+        self.held = sum(map(len, self.numbers)) + PER_WORD * len(kept) + 4 * len(self.ids)
 
     def encode(self, texts: list[str | None], end: int) -> list[np.ndarray]:
         """Ids of each text, followed by ``end``; a null text counts as empty."""
-        if len(self.index) > REMEMBERED:
+        if self.held > REMEMBERED:
             self._forget()
         plain = [(t or "").encode("utf-8", "replace").translate(PLAIN) for t in texts]
         words = b" ".join(plain).decode().split(" ")
-        if missing := list(set(words) - self.index.keys()):
-            self._learn(missing)
-        at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
-        sizes = self.sizes[at]
-        ends = np.cumsum(sizes)
-        flat = self.ids[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(ends[-1])] if len(at) else self.ids[:0]
+        at = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        self._learn()
+        self.uses += np.bincount(at, minlength=len(self.uses))
+        ends = np.cumsum(self.sizes[at])
         cuts = ends[np.cumsum([p.count(b" ") + 1 for p in plain]) - 1]
-        return [np.append(x, np.uint32(end)) for x in np.split(flat, cuts[:-1])]
+        return [np.append(x, np.uint32(end)) for x in np.split(self._flat(at), cuts[:-1])]
 
 
 @cache

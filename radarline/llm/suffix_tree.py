@@ -8,8 +8,8 @@ corpus's code length. That share bounds the number of contexts for any corpus,
 so the tree, turned into an automaton with a table row per context, can be
 broadcast.
 
-Counts cover all training texts: tasks sum up their texts' byte and word counts
-and Spark adds the tasks up.
+Counts cover all training texts: tasks add up the byte and word counts of as many texts
+as fit into their memory, and Spark adds up those sums.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ FREQUENT = 1 << 20
 END = 10
 END_WORD = mix(np.array([END], dtype=np.uint64))
 STEPS = 512
+#: Counts that a task holds before it hands them on.
+HELD = 1_000_000
 
 
 def _stream(text: str | None) -> bytes:
@@ -55,8 +57,6 @@ class Tally:
         self.keys.append(keys[first])
         self.counts.append(np.diff(np.append(first, len(keys))) if counts is None else np.add.reduceat(counts, first) if len(first) else counts)
         self.size += len(first)
-        if counts is None and self.size > 6_000_000:
-            self.merge()
 
     def merge(self) -> tuple[np.ndarray, np.ndarray]:
         keys, counts = np.concatenate([np.empty(0, np.uint64), *self.keys]), np.concatenate([np.empty(0, np.int64), *self.counts])
@@ -69,7 +69,16 @@ class Tally:
 def count_corpus(docs: DataFrame, text: str = "text") -> DataFrame:
     """``kind, key, n``: counts of byte runs (kind 0: ``DEPTH`` bytes of context and the next) and of words (kind 1)."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        runs, words = Tally(), Tally()
+        tallies = runs, words = Tally(), Tally()
+
+        def handed_on(least: int) -> Iterator[pd.DataFrame]:
+            for kind, tally in enumerate(tallies):
+                if tally.size > least:
+                    keys, counts = tally.merge()
+                    tally.__init__()
+                    for at in range(0, len(keys), 200_000):
+                        yield pd.DataFrame({"kind": kind, "key": keys[at:at + 200_000].view(np.int64), "n": counts[at:at + 200_000]})
+
         for batch in batches:
             for a, b in groups_of_texts(batch["text"].tolist()):
                 texts = batch["text"][a:b].tolist()
@@ -82,10 +91,8 @@ def count_corpus(docs: DataFrame, text: str = "text") -> DataFrame:
                 keys = keys[(x[DEPTH:] != 0) & ~((x[DEPTH:] == END) & (x[DEPTH - 1:-1] == 0))]
                 runs.add(keys)
                 words.add(np.concatenate([word_hashes(texts)[0], np.repeat(END_WORD, len(texts))]))
-        for kind, tally in enumerate((runs, words)):
-            keys, counts = tally.merge()
-            for at in range(0, len(keys), 200_000):
-                yield pd.DataFrame({"kind": kind, "key": keys[at:at + 200_000].view(np.int64), "n": counts[at:at + 200_000]})
+                yield from handed_on(HELD)
+        yield from handed_on(0)
 
     rows = docs.select(F.col(text).alias("text")).mapInPandas(count, "kind int, key long, n long")
     return written(rows.groupBy("kind", "key").agg(F.sum("n").alias("n")), "corpus-counts")

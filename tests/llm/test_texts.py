@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from radarline.llm import chat_format, language_id, packing, personal_data, quality_rules, suffix_tree, toxicity
@@ -135,3 +136,13 @@ def test_packing_places_every_token_once(docs, rows, no_docs):
         assert p["offset"] == at.get(p["sequence_id"], 0)
         at[p["sequence_id"]] = p["offset"] + p["length"]
     assert max(at.values()) <= packing.LENGTH and packing.pack(no_docs, path).count() == 0
+
+
+@pytest.mark.parametrize("remembered", [packing.REMEMBERED, 2000])
+def test_word_tokenizer_agrees_with_whole_tokenizer(rows, monkeypatch, remembered):
+    """Made-up words of several scripts; a small memory forgets words between texts."""
+    monkeypatch.setattr(packing, "REMEMBERED", remembered)
+    words = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = [t for _, t, *_ in rows if t] + ["\u00dcn\u00ef \u00c7A'S 1\u00b2\u00bd \'\'\' it's don't _a_ \u00a35 \u00df \u0130I \ufb01 e\u0301 \u01c4", "\u65e5\u672c a\u0085b x<|endoftext|>y"]
+    for text in texts + texts:
+        assert words.encode([text], 2)[0].tolist() == [*words.tokenizer.tokenizer.encode(text, add_special_tokens=False).ids, 2]
