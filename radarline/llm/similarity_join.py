@@ -17,6 +17,7 @@ link between groups is lost, and a group of n copies doesn't cost n squared.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +32,7 @@ from radarline.sources.scratch import written
 
 WORDS = 5
 #: Counters of the shingles' frequencies; a counter stands for all shingles with the same last bits.
-COUNTERS = 1 << 18
+COUNTERS = 1 << 20
 #: Counters that are added up together.
 STRIP = 1 << 14
 #: Size of the filters that tell which rows a later step may need; the more are marked, the more others pass as well.
@@ -56,17 +57,17 @@ def shingle_levels(docs: DataFrame) -> np.ndarray:
     Every document is counted. The result has one byte a counter for any corpus.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(COUNTERS, np.int64)
+        counts = np.zeros(COUNTERS, np.int32)
         for batch in batches:
             for shingles in _sets(batch["text"].tolist()):
                 np.add.at(counts, _counter(shingles), 1)
         strips = counts.reshape(-1, STRIP)
-        yield pd.DataFrame({"strip": range(len(strips)), "counts": [s.astype("<i8").tobytes() for s in strips]})
+        yield pd.DataFrame({"strip": range(len(strips)), "counts": [zlib.compress(s.astype("<i4").tobytes(), 1) for s in strips]})
 
     def add(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros(STRIP, np.int64)
         for part in parts["counts"]:
-            total += np.frombuffer(part, "<i8")
+            total += np.frombuffer(zlib.decompress(part), "<i4")
         return pd.DataFrame({"strip": [key[0]], "counts": [np.minimum(4 * np.log2(1 + total), 255).astype(np.uint8).tobytes()]})
 
     kind = "strip int, counts binary"
@@ -126,18 +127,17 @@ def _is_marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[at >> 3] >> (at & 7) & 1).astype(bool)
 
 
-def incidence_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``node, shingles, is_src, is_dst`` of the ``wanted`` documents (which have ``id`` and ``row_hash`` as well); texts stay where they are read."""
-    bits = marked_bits(wanted.select("row_hash"))
-
+def incidence_rows(docs: DataFrame, src: np.ndarray, dst: np.ndarray) -> DataFrame:
+    """``id, row_hash, shingles, is_src, is_dst`` of the documents marked in either filter; texts stay where they are read."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch[_is_marked(bits, batch["row_hash"].to_numpy())]
+            sides = {"is_src": _is_marked(src, batch["row_hash"].to_numpy()), "is_dst": _is_marked(dst, batch["row_hash"].to_numpy())}
+            batch = batch.assign(**sides)[sides["is_src"] | sides["is_dst"]]
             if len(batch):
-                yield batch[["id", "row_hash"]].assign(shingles=[s.astype(np.int64) for s in _sets(batch["text"].tolist())])
+                yield batch[["id", "row_hash", *sides]].assign(shingles=[s.astype(np.int64) for s in _sets(batch["text"].tolist())])
 
-    found = docs.where("id IS NOT NULL").mapInPandas(find, f"id {docs.schema['id'].dataType.simpleString()}, row_hash long, shingles array<long>")
-    return found.join(wanted, ["id", "row_hash"]).dropDuplicates(["id", "row_hash"]).select("node", "shingles", "is_src", "is_dst")
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.where("id IS NOT NULL").mapInPandas(find, f"id {kind}, row_hash long, is_src boolean, is_dst boolean, shingles array<long>")
 
 
 def repeated_shingles(rows: DataFrame) -> DataFrame:
@@ -164,16 +164,16 @@ def _fits(a: str, b: str) -> Column:
 
 def _links(pairs: DataFrame, docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Those of the ``pairs`` (``src, dst``) whose sets are similar enough."""
-    pairs = written(pairs.distinct(), "candidate-pairs")
-    sides = pairs.select(F.col("src").alias("node"), F.lit(True).alias("is_src"), F.lit(False).alias("is_dst")).unionByName(
-        pairs.select(F.col("dst").alias("node"), F.lit(False).alias("is_src"), F.lit(True).alias("is_dst")))
-    sides = sides.groupBy("node").agg(F.max("is_src").alias("is_src"), F.max("is_dst").alias("is_dst"))
-    wanted = written(classes.join(sides, "node").select("node", "head.id", "head.row_hash", "is_src", "is_dst"), "candidate-documents")
-    rows = written(incidence_rows(docs, wanted), "incidence-rows")
-    both = pairs.join(rows.where("is_dst").select(F.col("node").alias("dst"), F.col("shingles").alias("b")), "dst").join(
-        rows.where("is_src").select(F.col("node").alias("src"), F.col("shingles").alias("a")), "src")
-    counted = both.select("src", "dst", (F.size("a") + F.size("b")).alias("sizes"), shared_counts("a", "b").alias("shared"))
-    return written(counted.where(F.col("shared") * 100 >= percent * (F.col("sizes") - F.col("shared"))).select("src", "dst"), "links")
+    for side in ("src", "dst"):
+        pairs = pairs.distinct().join(classes.select(F.col("node").alias(side), F.col("head.id").alias(f"{side}_id"), F.col("head.row_hash").alias(f"{side}_hash")), side)
+    pairs = written(pairs, "candidate-pairs")
+    rows = written(incidence_rows(docs, marked_bits(pairs.select("src_hash")), marked_bits(pairs.select("dst_hash"))), "incidence-rows")
+    both = pairs
+    for side in ("dst", "src"):
+        own = rows.where(f"is_{side}").select(F.col("id").alias(f"{side}_id"), F.col("row_hash").alias(f"{side}_hash"), F.col("shingles").alias(f"{side}_set"))
+        both = both.join(own, [f"{side}_id", f"{side}_hash"])
+    counted = both.select("src", "dst", (F.size("src_set") + F.size("dst_set")).alias("sizes"), shared_counts("src_set", "dst_set").alias("shared"))
+    return written(counted.where(F.col("shared") * 100 >= percent * (F.col("sizes") - F.col("shared"))).select("src", "dst").distinct(), "links")
 
 
 def _open_entries(entries: DataFrame, joined: str) -> DataFrame:
@@ -210,7 +210,8 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     centres = written(centres.select("shingle", "centre.node", "centre.n_shingles", "centre.reach"), "column-centres")
     near = entries.alias("a").join(centres.alias("b"), "shingle").where((F.col("a.node") != F.col("b.node")) & _fits("a", "b"))
     links = _links(near.select(F.col("b.node").alias("src"), F.col("a.node").alias("dst")), texts, classes, percent)
-    # Documents that are linked to the same centre are joined by it.
+    # A centre has now been compared with its whole column. Documents that are linked to the same centre are joined by it.
+    entries = entries.join(centres.select("shingle", "node"), ["shingle", "node"], "left_anti")
     joined = links.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("centre"))
     entries = _open_entries(entries.join(joined, "node", "left").withColumn("joined", F.coalesce("centre", "node")).drop("centre"), "joined")
     rest = entries.alias("a").join(entries.alias("b"), "shingle").where(
