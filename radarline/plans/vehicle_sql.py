@@ -73,3 +73,40 @@ SELECT a.placa, b.placa, count(*), count(DISTINCT CAST(a.t AS DATE)), min(least(
 FROM e a JOIN e b ON a.endereco = b.endereco AND a.placa < b.placa AND a.uf IS NOT DISTINCT FROM b.uf AND a.cidade IS NOT DISTINCT FROM b.cidade
   AND abs(epoch_us(a.t) - epoch_us(b.t)) <= {minutes} * 60000000
 GROUP BY a.placa, b.placa"""
+
+SILENT_TRACKERS = """WITH
+s AS (SELECT upper(rtrim(cd_placa)) AS placa, dh_ini_mov AS a, dh_ult_mov AS b FROM driver_sessions WHERE cd_placa IS NOT NULL AND dh_ini_mov <= dh_ult_mov),
+parts AS (
+  SELECT placa, false AS na_semana, a, least(b, TIMESTAMP '{as_of}' - INTERVAL 7 DAY) AS b FROM s WHERE a < TIMESTAMP '{as_of}' - INTERVAL 7 DAY
+  UNION ALL
+  SELECT placa, true, greatest(a, TIMESTAMP '{as_of}' - INTERVAL 7 DAY), least(b, TIMESTAMP '{as_of}') FROM s
+  WHERE a < TIMESTAMP '{as_of}' AND b > TIMESTAMP '{as_of}' - INTERVAL 7 DAY
+),
+reached AS (
+  SELECT *, max(b) OVER (PARTITION BY placa, na_semana ORDER BY a, b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS until FROM parts
+),
+hours AS (
+  SELECT placa, na_semana, sum(greatest(0, epoch_us(b) - greatest(epoch_us(a), coalesce(epoch_us(until), epoch_us(a))))) / 3.6e9 AS h
+  FROM reached GROUP BY ALL
+),
+e AS (
+  SELECT upper(rtrim(cd_placa)) AS placa, count(DISTINCT id_excesso) AS n, max(dh_excesso_velocidade) AS ultimo FROM speed_events
+  WHERE dh_excesso_velocidade < TIMESTAMP '{as_of}' - INTERVAL 7 DAY GROUP BY 1
+)
+SELECT w.placa, w.h, CASE WHEN p.h > 0 THEN w.h * coalesce(e.n, 0) / p.h END, e.ultimo
+FROM hours w LEFT JOIN hours p ON p.placa = w.placa AND NOT p.na_semana LEFT JOIN e ON e.placa = w.placa
+WHERE w.na_semana AND w.h > 0 AND w.placa NOT IN (
+  SELECT upper(rtrim(cd_placa)) FROM speed_events WHERE CAST(dh_excesso_velocidade AS DATE) BETWEEN DATE '{as_of}' - 7 AND DATE '{as_of}' - 1)"""
+
+SHIFT_HOUR_RISK = "WITH " + ALL_VIOLATIONS_CTE + """,
+s AS (SELECT DISTINCT * FROM driver_sessions WHERE cd_placa IS NOT NULL AND dh_ini_mov <= dh_ult_mov),
+pairs AS (
+  SELECT CAST(greatest(0, ceil((epoch_us(t) - epoch_us(dh_ini_mov)) / 3.6e9) - 1) AS BIGINT) AS hora
+  FROM (SELECT DISTINCT id_excesso, cd_placa, dh_excesso_velocidade AS t FROM av) e
+  JOIN s ON upper(rtrim(s.cd_placa)) = upper(rtrim(e.cd_placa)) AND t BETWEEN dh_ini_mov AND dh_ult_mov
+),
+counted AS (SELECT hora, count(*) AS n FROM pairs GROUP BY hora),
+filled AS (
+  SELECT hora, n, (SELECT sum(greatest(0, least((epoch_us(dh_ult_mov) - epoch_us(dh_ini_mov)) / 3.6e9, hora + 1) - hora)) FROM s) AS horas FROM counted
+)
+SELECT hora, n, horas, CASE WHEN horas > 0 THEN 100 * n / horas END FROM filled"""
