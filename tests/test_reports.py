@@ -54,7 +54,7 @@ def test_exports_round_trip_exactly(spark, tmp_path):
     # Made-up values chosen to stress the delimited format.
     rows = [("a,b", 'quote "x"', "line\nbreak", "", None, " trailing ", dt.datetime(2024, 1, 2, 3, 4, 5, 120001))]
     df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string, f string, t timestamp_ntz")
-    sinks.write_csv(df, str(tmp_path / "x"), single_file=True)
+    sinks.write_csv(df, str(tmp_path / "x"), newest_first="t")
     back = sinks.read_csv(spark, str(tmp_path / "x"), df.schema).collect()
     assert [tuple(r) for r in back] == rows
 
