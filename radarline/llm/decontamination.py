@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radarline.llm.quality_rules import bound_to
-from radarline.llm.text import row_key
+from radarline.llm.text import row_key, unused_names
 from radarline.operators.sizing import broadcast_if_small
 from radarline.sources.scratch import written
 
@@ -118,5 +118,6 @@ def is_contaminated() -> Column:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that are not contaminated, with their columns as they are."""
-    bad = benchmark_hits(docs, benchmark, doc_id, text).where(is_contaminated()).select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(bad, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text)) == F.col("_hash")), "left_anti")
+    key, text_hash = unused_names(docs, "id", "hash")
+    bad = benchmark_hits(docs, benchmark, doc_id, text).where(is_contaminated()).select(F.col("id").alias(key), F.col("text_hash").alias(text_hash)).distinct()
+    return docs.join(bad, F.col(doc_id).eqNullSafe(F.col(key)) & (F.xxhash64(F.col(text)) == F.col(text_hash)), "left_anti")

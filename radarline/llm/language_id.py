@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from radarline.llm.text import groups_of_texts, with_columns_replaced
+from radarline.llm.text import groups_of_texts, unused_names, with_columns_replaced
 
 ORDERS = (1, 2, 3)
 BUCKETS = 1 << 15
@@ -125,6 +125,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     Columns of these names in ``docs`` are replaced. Repeated rows are kept; an
     empty table gives an empty result. Without any learned language all texts are 'und'.
     """
-    found = language_of(F.col(text), model, docs.sparkSession)
-    return with_columns_replaced(docs, _lang=found).transform(
-        lambda d: with_columns_replaced(d, lang_pred=F.col("_lang.lang"), lang_score=F.col("_lang.score")).drop("_lang"))
+    found, = unused_names(docs, "lang")
+    return docs.withColumn(found, language_of(F.col(text), model, docs.sparkSession)).transform(
+        lambda d: with_columns_replaced(d, lang_pred=F.col(f"{found}.lang"), lang_score=F.col(f"{found}.score")).drop(found))

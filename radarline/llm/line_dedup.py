@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from radarline.llm.quality_rules import bound_to
-from radarline.llm.text import row_key
+from radarline.llm.text import row_key, unused_names
 from radarline.operators.sizing import broadcast_if_small
 from radarline.sources.scratch import written
 
@@ -164,8 +164,9 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     Other columns stay as they are. Documents that had no word before are kept.
     """
-    found = broadcast_if_small(removed_by_document(docs, doc_id, text).select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("removed").alias("_removed")))
-    joined = docs.join(found, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text)) == F.col("_hash")), "left")
-    kept = F.array_join(F.filter(F.split(F.col(text), "\n", -1), lambda line, i: ~F.array_contains("_removed", i)), "\n")
-    cleaned = joined.withColumn(text, F.when(F.col("_removed").isNull(), F.col(text)).otherwise(kept))
-    return cleaned.where(F.col("_removed").isNull() | F.col(text).rlike(HAS_WORD)).select(*[F.col(f"`{c}`") for c in docs.columns])
+    key, text_hash, removed = unused_names(docs, "id", "hash", "removed")
+    found = written(removed_by_document(docs, doc_id, text).select(F.col("id").alias(key), F.col("text_hash").alias(text_hash), F.col("removed").alias(removed)), "removed-lines")
+    joined = docs.join(found, F.col(doc_id).eqNullSafe(F.col(key)) & (F.xxhash64(F.col(text)) == F.col(text_hash)), "left")
+    kept = F.array_join(F.filter(F.split(F.col(text), "\n", -1), lambda line, i: ~F.array_contains(removed, i)), "\n")
+    cleaned = joined.withColumn(text, F.when(F.col(removed).isNull(), F.col(text)).otherwise(kept))
+    return cleaned.where(F.col(removed).isNull() | F.col(text).rlike(HAS_WORD)).select(*[F.col(f"`{c}`") for c in docs.columns])

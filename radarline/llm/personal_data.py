@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from radarline.llm.text import with_columns_replaced
+from radarline.llm.text import unused_names, with_columns_replaced
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 Span = tuple[str, int, int]
@@ -289,5 +289,6 @@ def find_personal_data(docs: DataFrame, field: SpanField, text: str = "text") ->
         named = lambda found: [{"kind": k, "start": a, "end": b} for k, a, b in found]
         return pd.DataFrame({"pattern_spans": [named(r[0]) for r in rows], "spans": [named(r[1]) for r in rows]})
 
-    return with_columns_replaced(docs, _found=search(F.col(text))).transform(lambda d: with_columns_replaced(
-        d, pattern_spans=F.col("_found.pattern_spans"), spans=F.col("_found.spans")).drop("_found"))
+    found, = unused_names(docs, "found")
+    return docs.withColumn(found, search(F.col(text))).transform(lambda d: with_columns_replaced(
+        d, pattern_spans=F.col(f"{found}.pattern_spans"), spans=F.col(f"{found}.spans")).drop(found))

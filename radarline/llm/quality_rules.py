@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from radarline.llm.text import with_columns_replaced
+from radarline.llm.text import unused_names, with_columns_replaced
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -89,14 +89,15 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         F.size(s["l"]).cast("long").alias("n_lines"),
         (F.size(s["l"]) - F.size(F.array_distinct(s["l"]))).cast("long").alias("n_dup_lines"),
         repeated_words(s["w"]).cast("long").alias("n_repeat_words")))
-    return with_columns_replaced(docs, _found=found).transform(lambda d: with_columns_replaced(
+    whole, = unused_names(docs, "found")
+    return docs.withColumn(whole, found).transform(lambda d: with_columns_replaced(
         d,
-        n_words=F.col("_found.n_words"),
+        n_words=F.col(f"{whole}.n_words"),
         word_chars=F.length(F.translate(t, SPACES, "")).cast("long"),
         n_symbols=(F.length(t) - F.length(F.translate(t, SYMBOLS, ""))).cast("long"),
-        n_lines=F.col("_found.n_lines"),
-        n_dup_lines=F.col("_found.n_dup_lines"),
-        n_repeat_words=F.col("_found.n_repeat_words")).drop("_found"))
+        n_lines=F.col(f"{whole}.n_lines"),
+        n_dup_lines=F.col(f"{whole}.n_dup_lines"),
+        n_repeat_words=F.col(f"{whole}.n_repeat_words")).drop(whole))
 
 
 @dataclass(frozen=True)

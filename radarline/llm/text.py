@@ -132,3 +132,9 @@ def with_columns_replaced(df: DataFrame, **columns: Column) -> DataFrame:
     taken = {c.lower() for c in columns}
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in taken],
                      *[c.alias(n) for n, c in columns.items()])
+
+
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each with as many underscores in front as it takes to differ from all columns of ``df`` in any case."""
+    most = max((len(c) - len(c.lstrip("_")) for c in df.columns), default=0)
+    return [f"{'_' * (most + 1)}{n}" for n in names]

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from radarline.llm.text import ALPHANUMERIC, groups_of_texts, with_columns_replaced, word_hashes
+from radarline.llm.text import ALPHANUMERIC, groups_of_texts, unused_names, with_columns_replaced, word_hashes
 from radarline.operators.sizing import broadcast_if_small
 
 BITS = 18
@@ -112,13 +112,14 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
 
     With more than ``rows`` labels, about that many are drawn by a hash of the id.
     """
-    known = labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull()).groupBy(F.col(doc_id).alias("_id")).agg(F.max(label).alias("_label"))
+    key, mark = unused_names(docs, "id", "label")
+    known = labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull()).groupBy(F.col(doc_id).alias(key)).agg(F.max(label).alias(mark))
     share = min(1.0, rows / max(1, known.count()))
-    sample = broadcast_if_small(known.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < share * 1_000_000), 2 * rows)
+    sample = broadcast_if_small(known.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000), 2 * rows)
     terms = F.pandas_udf(lambda texts: pd.Series([t.tobytes() for t in term_buckets(list(texts))]), "binary")
-    held = docs.join(sample, F.col(doc_id) == F.col("_id")).select(terms(F.col(text)).alias("terms"), "_label").toPandas()
-    held = held.sort_values(["_label", "terms"])
-    return fit_machine([np.frombuffer(t, np.int32) for t in held["terms"]], held["_label"].to_numpy(np.float32))
+    held = docs.join(sample, F.col(doc_id) == F.col(key)).select(terms(F.col(text)).alias("terms"), F.col(mark).alias("label")).toPandas()
+    held = held.sort_values(["label", "terms"])
+    return fit_machine([np.frombuffer(t, np.int32) for t in held["terms"]], held["label"].to_numpy(np.float32))
 
 
 def score_toxicity(docs: DataFrame, machine: FactorizationMachine, text: str = "text") -> DataFrame:

@@ -47,7 +47,7 @@ def test_language_stage_keeps_texts_with_letters(spark, tables, labelled):
 
 def test_benchmark_stage(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    assert kept(docs) - kept(pipeline.remove_benchmark_texts(spark, docs.drop("_id"), tables)) == {23}
+    assert kept(docs) - kept(pipeline.remove_benchmark_texts(spark, docs, tables)) == {23}
 
 
 def test_all_stages(spark, tables, tmp_path):

@@ -55,16 +55,21 @@ def test_near_duplicates(docs, rows, no_docs):
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
 
 
-def test_documents_that_share_a_passage_without_being_similar(spark):
-    """Half of all shingles are common to any two of the first 120 texts, which thus share bands but no link."""
+@pytest.mark.parametrize("pairs_per_row", [0, near_duplicates.PAIRS_PER_ROW])
+def test_documents_that_share_a_passage_without_being_similar(spark, monkeypatch, pairs_per_row):
+    """Two thirds of all shingles are common to any two of the first 120 texts, which thus share bands but no link.
+
+    Without any pairs allowed for a row, bands stay open until each of their documents has been compared.
+    """
+    monkeypatch.setattr(near_duplicates, "PAIRS_PER_ROW", pairs_per_row)
     rng = random.Random(3)
     words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
-    passage = words(200)
-    texts = [" ".join(passage + words(100)) for _ in range(120)]
+    passage = words(260)
+    texts = [" ".join(passage + words(60)) for _ in range(120)]
     texts += [t + " end" for t in texts[:5]]
     bands = near_duplicates._sketches(texts)["bands"]
     sizes = Counter(b for row in bands for b in row).values()
-    assert sum(n * (n - 1) for n in sizes if n > 1) > near_duplicates.PAIRS_PER_ROW * sum(n for n in sizes if n > 1)
+    assert sum(n * (n - 1) for n in sizes if n > 1) > 8 * sum(n for n in sizes if n > 1)
     groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert {(r["id"], r["group_id"]) for r in groups.collect()} == {(i, i if i < 120 else i - 120) for i in range(125)}
 
@@ -79,6 +84,17 @@ def test_similar_texts_share_a_band_however_often_a_passage_repeats():
         assert set(bands[0]) & set(bands[1])
 
 
+def test_filters_keep_all_pairs_at_the_limit():
+    """Sets of 400 shingles, all of which are in another set of 500: a similarity of exactly 4/5."""
+    rng = random.Random(6)
+    for _ in range(40):
+        words = [f"w{rng.randrange(10**9)}" for _ in range(504)]
+        a, b = near_duplicates._sketches([" ".join(words[:404]), " ".join(words)]).to_dict("records")
+        apart = lambda columns: sum(((a[c] ^ b[c]) & (2**64 - 1)).bit_count() for c in columns)
+        assert (a["n"], b["n"]) == (400, 500)
+        assert 9 * apart(near_duplicates.ODD) <= 900 and apart(near_duplicates.BITS) <= near_duplicates.DIFFERING
+
+
 def test_benchmark_passages(spark, docs, rows, no_docs):
     rng, words_of = random.Random(1), lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
     long = words_of(rows[51][1])
