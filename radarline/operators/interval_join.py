@@ -10,8 +10,9 @@ residual predicate: each session is exploded into the calendar days it
 touches, and each event has exactly one day, so no pair is produced twice.
 This keeps every join key small even for a vehicle with many sessions, lets
 the shuffle spread one vehicle over many tasks, and never degenerates into
-a nested-loop or per-key cross product. A report window clips the explosion
-to the days of the window.
+a nested-loop or per-key cross product. The explosion is clipped to the days of
+the report window, or else to those between the first and the last event, so a
+session that ends in the year 9999 has no rows for days without events.
 """
 
 from __future__ import annotations
@@ -66,6 +67,11 @@ def interval_left_join(
         s = s.where((F.col("_iv_end") >= lo_ts) & (F.col("_iv_start") < hi_ts))
         d0 = F.greatest(d0, F.lit(lo))
         d1 = F.least(d1, F.lit(hi))
+    elif not events.isStreaming:
+        day = lambda ts: F.unix_date(F.to_date(ts))
+        lo_day, hi_day = [F.date_from_unix_date(F.lit(n).cast("int")) for n in events.agg(day(F.min(event_ts)), day(F.max(event_ts))).first()]
+        s = s.where((d1 >= lo_day) & (d0 <= hi_day))
+        d0, d1 = F.greatest(d0, lo_day), F.least(d1, hi_day)
     s = s.withColumn("_iv_day", F.explode(F.sequence(d0, d1)))
 
     e = events.withColumn("_ev_key", norm(event_key)).withColumn("_ev_day", F.to_date(event_ts))

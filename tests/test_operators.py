@@ -133,3 +133,12 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame(list(zip(nodes, nodes[1:])), "src long, dst long")
     got = connected_components(edges).collect()
     assert len(got) == 201 and {r["component"] for r in got} == {0}
+
+
+def test_interval_join_with_a_session_without_a_real_end(spark):
+    """The session ends in the year 9999 and covers both later events; without any event there is no row."""
+    ev = spark.createDataFrame([(1, "P1", at(0)), (2, "P1", at(3000)), (3, "P1", at(9000))], "id long, cd_placa string, t timestamp_ntz")
+    ss = spark.createDataFrame([(7, "P1", at(60), dt.datetime(9999, 12, 31))], "sid long, cd_placa string, dh_ini_mov timestamp_ntz, dh_ult_mov timestamp_ntz")
+    join = lambda e: sorted((r["id"], r["sid"]) for r in interval_left_join(e, ss, {"sid": "sid"}, event_ts="t").collect())
+    assert join(ev) == [(1, None), (2, 7), (3, 7)]
+    assert join(ev.limit(0)) == []
