@@ -116,7 +116,8 @@ def language_of(text: Column, model: LanguageModel, spark) -> Column:
             lang[known] = np.array(m.languages, dtype=object)[best]
         return pd.DataFrame({"lang": lang, "score": score})
 
-    return identify(text)
+    # Spark repeats a deterministic function in every filter on its result, which here would score each text twice.
+    return identify.asNondeterministic()(text)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

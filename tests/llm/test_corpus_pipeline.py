@@ -45,6 +45,11 @@ def test_language_stage_keeps_texts_with_letters(spark, tables, labelled):
     assert kept(done) == kept(docs) - {24, 25, 26} and done.columns == docs.columns
 
 
+def test_language_stage_scores_each_text_once(spark, tables):
+    done = pipeline.keep_known_languages(spark, spark.read.parquet(f"{tables}/documents.parquet"), tables)
+    assert done._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_benchmark_stage(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     assert kept(docs) - kept(pipeline.remove_benchmark_texts(spark, docs, tables)) == {23}
