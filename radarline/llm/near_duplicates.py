@@ -10,9 +10,11 @@ close to it. Arrivals are drawn only up to a time by which all registers are usu
 taken, so most shingles cost a single random number.
 
 Candidates share a band of registers and are verified on whole shingle sets.
+Shingles that only one of all candidates has can't be shared, so documents with many
+of them leave before any are compared.
 Groups are connected components of the verified links. First every document is
-compared with one other, the same for most of a group, which joins large groups of
-near copies by one comparison a document. Then only bands that hold several
+compared with one other, the same for most of a group and with few shingles of its own,
+which joins large groups of near copies by one comparison a document. Then only bands that hold several
 components are open: all their documents are compared with one of them, then with
 eight times as many each time; compared documents leave the band, as all their links in it
 are known. When few are left outside the band's main component, each of these is
@@ -33,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from radarline.llm.text import groups_of_texts, mix, shingle_hashes, unused_names, word_hashes
+from radarline.llm.text import groups_of_texts, mix, shingle_hashes, small_to_all, unused_names, word_hashes
 from radarline.operators.graph import connected_components
 from radarline.sources.scratch import written
 
@@ -137,17 +139,25 @@ def _can_match(a: str, b: str) -> Column:
     """False if two documents can't be similar, or if their registers differ too much for it.
 
     Sets with a similarity of 4/5 have sizes of that ratio at least, and of both sets' shingles at most a ninth lack
-    in the other set. Each bit of ``ODD`` that differs is due to one of those.
+    in the other set. Each bit of ``ODD`` that differs is due to one of those. Only ``common`` shingles can be shared.
     """
     na, nb = F.col(f"{a}.n"), F.col(f"{b}.n")
-    return (5 * F.least(na, nb) >= 4 * F.greatest(na, nb)) & (9 * _apart(a, b, ODD) <= na + nb) & (_apart(a, b, BITS) <= DIFFERING)
+    return (5 * F.least(na, nb) >= 4 * F.greatest(na, nb)) & (9 * F.least(f"{a}.common", f"{b}.common") >= 4 * (na + nb)) & (9 * _apart(a, b, ODD) <= na + nb) & (_apart(a, b, BITS) <= DIFFERING)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _with_common(heads: DataFrame, sets: DataFrame) -> DataFrame:
+    """``heads`` with ``common``, how many of its shingles another one of the ``sets`` has as well, without those that can't be similar to any."""
+    shingles = sets.select("id", F.explode("shingles").alias("shingle"))
+    single = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("sets")).where("sets = 1")
+    own = single.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
+    return heads.join(own, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own").where("5 * common >= 4 * n")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``src, dst`` of documents whose shingle sets have a Jaccard similarity of at least 4/5."""
     pairs = written(pairs.distinct(), "candidate-pairs")
     near = pairs.select(F.col("src").alias("id")).unionByName(pairs.select(F.col("dst").alias("id"))).distinct()
-    sets = written(docs.join(near, "id", "left_semi").dropDuplicates(["id"]).select("id", shingle_sets("text").alias("shingles")), "candidate-shingles")
+    sets = sets.join(small_to_all(written(near, "candidates")), "id", "left_semi")
     common = F.size(F.array_intersect("a.shingles", "b.shingles"))
     return written(pairs.join(sets.alias("a"), F.col("src") == F.col("a.id")).join(sets.alias("b"), F.col("dst") == F.col("b.id"))
                    .where(9 * common >= 4 * (F.size("a.shingles") + F.size("b.shingles"))).select("src", "dst"), "links")
@@ -163,24 +173,24 @@ def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
     return written(members.join(labels, "id", "left").withColumn("c", F.coalesce("label", "id")).drop("label"), "labelled-bands")
 
 
-def _links_to_centres(shared: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links of documents with the one that has the smallest number among the centres of their bands; a large group thus has few centres."""
-    numbered = shared.withColumn("draw", F.xxhash64("id"))
-    centres = numbered.groupBy("band").agg(F.min(F.struct("draw", "id", "n", *BITS, *ODD)).alias("centre")).select("band", "centre.*")
+def _links_to_centres(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links of documents with the one that has the smallest share of own shingles among the centres of their bands; a large group thus has few centres."""
+    numbered = shared.withColumn("draw", F.struct((1 - F.col("common") / F.col("n")).alias("own"), F.xxhash64("id").alias("number")))
+    centres = numbered.groupBy("band").agg(F.min(F.struct("draw", "id", "n", "common", *BITS, *ODD)).alias("centre")).select("band", "centre.*")
     chosen = numbered.alias("a").join(centres.alias("b"), "band").where((F.col("a.id") != F.col("b.id")) & _can_match("a", "b")).groupBy("a.id").agg(
         F.min(F.struct("b.draw", "b.id")).alias("centre"))
-    return _verified(chosen.select(*_pair("id", "centre.id")), docs)
+    return _verified(chosen.select(*_pair("id", "centre.id")), sets)
 
 
-def _last_links(found: DataFrame, docs: DataFrame) -> DataFrame:
+def _last_links(found: DataFrame, sets: DataFrame) -> DataFrame:
     """Links among the candidates ``found`` (``a, b, a_c, b_c, differing``) that join all components which have any between them."""
     found = written(found.distinct(), "last-candidates")
     likeliest = found.groupBy("a", "b_c").agg(F.min(F.struct("differing", "b")).alias("best"))
-    links = _verified(likeliest.select(*_pair("a", "best.b")), docs)
+    links = _verified(likeliest.select(*_pair("a", "best.b")), sets)
     labels = connected_components(_joined_components(found, links))
     now = lambda side: labels.select(F.col("node").alias(f"{side}_c"), F.col("component").alias(f"{side}_now"))
     rest = found.join(now("a"), "a_c", "left").join(now("b"), "b_c", "left").where(F.coalesce("a_now", "a_c") != F.coalesce("b_now", "b_c"))
-    return links.unionByName(_verified(rest.join(likeliest.select("a", F.col("best.b").alias("b")), ["a", "b"], "left_anti").select(*_pair("a", "b")), docs))
+    return links.unionByName(_verified(rest.join(likeliest.select("a", F.col("best.b").alias("b")), ["a", "b"], "left_anti").select(*_pair("a", "b")), sets))
 
 
 def _joined_components(found: DataFrame, links: DataFrame) -> DataFrame:
@@ -188,9 +198,9 @@ def _joined_components(found: DataFrame, links: DataFrame) -> DataFrame:
     return found.select(*_pair("a", "b"), "a_c", "b_c").join(links, ["src", "dst"]).select(F.col("a_c").alias("src"), F.col("b_c").alias("dst")).distinct()
 
 
-def _links(shared: DataFrame, docs: DataFrame) -> DataFrame:
+def _links(shared: DataFrame, sets: DataFrame) -> DataFrame:
     """Links that connect all similar documents among those that share a band."""
-    links, turn = _links_to_centres(shared, docs), 0
+    links, turn = _links_to_centres(shared, sets), 0
     members = _labelled(shared, links)
     while True:
         # A number from 0 to 1 for each document, another one each time.
@@ -210,8 +220,8 @@ def _links(shared: DataFrame, docs: DataFrame) -> DataFrame:
         found = chosen.alias("a").join(open_rows.alias("b"), "band").where((F.col("a.c") != F.col("b.c")) & _can_match("a", "b"))
         if last:
             return links.unionByName(_last_links(found.select(
-                F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.c").alias("a_c"), F.col("b.c").alias("b_c"), _apart("a", "b", BITS).alias("differing")), docs))
-        links = links.unionByName(_verified(found.select(*_pair("a.id", "b.id")), docs))
+                F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.c").alias("a_c"), F.col("b.c").alias("b_c"), _apart("a", "b", BITS).alias("differing")), sets))
+        links = links.unionByName(_verified(found.select(*_pair("a.id", "b.id")), sets))
         members = _labelled(open_rows.where("draw > bound").select(*shared.columns), links)
         turn += 1
 
@@ -224,7 +234,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     Texts without words, and rows with a null id, are groups of their own.
     Repeated ids count as one document.
     """
-    found = docs.select(F.col(doc_id).alias("id"), sketches(F.col(text)).alias("s")).select("id", "s.*")
+    texts = docs.select(F.col(doc_id).alias("id"), F.xxhash64(F.col(text)).alias("text_hash"), F.col(text).alias("text"))
+    found = texts.select("id", "text_hash", sketches("text").alias("s")).select("id", "text_hash", "s.*")
     rows = written(found, "document-sketches")
     usable = rows.where("shingle_set <> 0 AND id IS NOT NULL")
     # Documents with equal shingle sets are represented by the smallest id.
@@ -234,8 +245,12 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     heads = written(heads.dropDuplicates(["id"]), "distinct-sets")
     banded = heads.select("id", F.explode("bands").alias("band"))
     several = written(banded.groupBy("band").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1").select("band"), "bands-of-several")
-    shared = written(banded.join(several, "band").join(heads.select("id", "n", *BITS, *ODD), "id"), "shared-bands")
-    links = _links(shared, docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")))
+    shared = written(banded.join(several, "band"), "shared-bands")
+    candidates = written(heads.drop("bands", "shingle_set").join(shared.select("id").distinct(), "id", "left_semi"), "sharing-documents")
+    sets = texts.join(small_to_all(candidates.select("id", "text_hash")), ["id", "text_hash"], "left_semi").dropDuplicates(["id"])
+    sets = written(sets.select("id", shingle_sets("text").alias("shingles")), "candidate-shingles")
+    candidates = written(_with_common(candidates.drop("text_hash"), sets), "candidates")
+    links = _links(written(shared.join(candidates, "id"), "candidate-bands"), sets)
     groups = connected_components(links).withColumnsRenamed({"node": "head"})
     grouped = member.join(groups, "head", "left").select("id", F.coalesce("component", "head").alias("group_id"))
     return rows.select("id").join(grouped, "id", "left").select("id", F.coalesce("group_id", "id").alias("group_id"))

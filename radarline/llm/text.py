@@ -24,6 +24,9 @@ LOWER_ASCII = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Bytes handled at once; a longer run only occurs when a single word is longer.
 BLOCK = 1 << 16
 
+#: Rows of a few numbers that may be broadcast, some 50 MB.
+SMALL = 1_000_000
+
 _BASE = 0x9E3779B97F4A7C15
 _powers: dict[str, np.ndarray] = {}
 
@@ -113,6 +116,11 @@ def groups_of_texts(texts: Sequence[str | None], most_chars: int = 2_000_000) ->
         yield start, len(texts)
 
 
+def small_to_all(table: DataFrame) -> DataFrame:
+    """A written table of numbers, broadcast if a count shows that it has at most ``SMALL`` rows."""
+    return F.broadcast(table) if table.count() <= SMALL else table
+
+
 def row_key(id_column: str, text_column: str) -> Column:
     """Key of a document row: its id with a hash of its text.
 

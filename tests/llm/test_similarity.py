@@ -74,6 +74,21 @@ def test_documents_that_share_a_passage_without_being_similar(spark, monkeypatch
     assert {(r["id"], r["group_id"]) for r in groups.collect()} == {(i, i if i < 120 else i - 120) for i in range(125)}
 
 
+def test_copies_with_many_changes_are_not_compared(spark, monkeypatch):
+    """Each of 60 texts has changed a fifth of one original's shingles to some of its own, so no two are similar; only the last two are."""
+    compared = []
+    verified = near_duplicates._verified
+    monkeypatch.setattr(near_duplicates, "_verified", lambda pairs, sets: compared.append(pairs.distinct().count()) or verified(pairs, sets))
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    original = words(300)
+    texts = [" ".join(original[:240] + words(60)) for _ in range(60)]
+    texts.append(texts[-1] + " end")
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {(r["id"], r["group_id"]) for r in groups.collect()} == {(i, min(i, 59)) for i in range(61)}
+    assert sum(compared) == 1
+
+
 def test_similar_texts_share_a_band_however_often_a_passage_repeats():
     """The passage that only one text of each pair has stands there 50 times; 83 % of all shingles are common."""
     rng = random.Random(4)
