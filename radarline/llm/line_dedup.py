@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from radarline.llm.quality_rules import bound_to
-from radarline.llm.text import row_key, unused_names
+from radarline.llm.text import row_key, small_to_all, unused_names
 from radarline.operators.sizing import broadcast_if_small
 from radarline.sources.scratch import written
 
@@ -34,8 +34,6 @@ PLACE = ("id", "text_hash", "line_no")
 ORDER = ("id", "line_no", "line")
 #: In a longer list of lines that share a word, lines are compared with the first one before all others.
 LONG_LIST = 1000
-#: Rows of a few numbers that may be broadcast, some 50 MB.
-SMALL = 1_000_000
 HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
@@ -85,23 +83,33 @@ def _can_match(a: str, b: str) -> Column:
             & (9 * (apart("low") + apart("high")) <= na + nb))
 
 
-def _small_to_all(table: DataFrame) -> DataFrame:
-    """A written table of numbers, broadcast if a count shows that it has at most ``SMALL`` rows."""
-    return F.broadcast(table) if table.count() <= SMALL else table
-
-
-def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``later``: the later line of each pair ``a, b`` whose word sets are similar. Only lines that occur in a pair are read again."""
+def _similar(pairs: DataFrame, distinct: DataFrame, lines: DataFrame) -> DataFrame:
+    """``later``: the later line of each pair ``a, b`` whose word sets are similar. Only ``lines`` that occur in a pair are taken apart again."""
     near = written(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "candidate-lines")
+    places = written(distinct.select("line", F.struct(*PLACE).alias("first")).join(small_to_all(near), "line", "left_semi"), "candidate-places")
     words = F.transform(F.array_remove(split_words(F.col("content")), ""), lambda w: F.xxhash64(w))
-    texts = lines.select(*ORDER, "content").join(_small_to_all(near), "line", "left_semi")
-    sets = written(texts.select("line", F.struct(*ORDER).alias("place"), F.array_distinct(words).alias("words")), "candidate-words")
+    texts = lines.withColumn("line", F.xxhash64("content")).join(small_to_all(places), "line").where(F.struct(*PLACE).eqNullSafe(F.col("first")))
+    sets = texts.select("line", F.struct(*ORDER).alias("place"), F.array_distinct(words).alias("words"))
+    sets = written(sets.dropDuplicates(["line"]), "candidate-words")
     common = F.size(F.array_intersect("x.words", "y.words"))
     later = F.when(F.col("x.place") > F.col("y.place"), F.col("a")).otherwise(F.col("b"))
-    return (_small_to_all(pairs).join(sets.alias("x"), F.col("a") == F.col("x.line")).join(sets.alias("y"), F.col("b") == F.col("y.line"))
+    return (small_to_all(pairs).join(sets.alias("x"), F.col("a") == F.col("x.line")).join(sets.alias("y"), F.col("b") == F.col("y.line"))
             .where(9 * common >= 4 * (F.size("x.words") + F.size("y.words"))).select(later.alias("later")).distinct())
 
 
+def _distinct_lines(lines: DataFrame, classes: Column) -> DataFrame:
+    """``line`` (a hash), the place where it stands first, ``copies``, and what finds its partners. The texts themselves are not moved."""
+    places = lines.select(*PLACE, F.xxhash64("content").alias("line"))
+    repeated = places.groupBy("line").agg(F.min(F.struct("id", "line_no", "text_hash")).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    signed = lines.select(*PLACE, F.xxhash64("content").alias("line"), bound_to(word_set(F.col("content"), classes), _signed).alias("s"))
+    firsts = signed.select(*PLACE, "line", "s.*").join(small_to_all(written(repeated, "repeated-lines")), "line", "left").where(
+        F.col("first").isNull() | F.struct("id", "line_no", "text_hash").eqNullSafe(F.col("first"))).drop("first")
+    firsts = written(firsts, "distinct-lines")
+    # A document that is there twice has its first places twice.
+    again = written(firsts.where("copies > 1").dropDuplicates(["line"]), "distinct-lines")
+    return firsts.where("copies IS NULL").withColumn("copies", F.lit(1).cast("bigint")).unionByName(again)
+
+
 def _pairs(longer: DataFrame, shorter: DataFrame) -> DataFrame:
     """Pairs of a line and a shorter one that share a prefix word and can match.
 
@@ -125,13 +133,10 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     keyed = docs.select(row_key(doc_id, text).alias("key"), F.split(F.col(text), "\n", -1).alias("contents"))
     lines = keyed.select("key", F.posexplode("contents").alias("line_no", "content")).where(F.col("content").rlike(HAS_WORD)).select("key.*", "line_no", "content")
     classes = frequency_classes(docs, text)
-    first = lines.groupBy(F.xxhash64("content").alias("line")).agg(
-        F.min(F.struct("id", "line_no", "text_hash")).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("content").alias("content"))
-    signed = bound_to(word_set(F.col("content"), classes), _signed)
-    distinct = written(first.select("line", "first.*", "copies", "content", signed.alias("s")).select("*", "s.*").drop("s"), "distinct-lines")
+    distinct = _distinct_lines(lines, classes)
 
     rows = _prefixes(distinct)
-    long_lists = _small_to_all(written(rows.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LONG_LIST).select("word"), "long-lists"))
+    long_lists = small_to_all(written(rows.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LONG_LIST).select("word"), "long-lists"))
     short = rows.join(long_lists, "word", "left_anti")
     own = F.struct("line", "n", "at", "low", "high")
     listed = _prefixes(distinct, "id", "line_no").join(long_lists, "word", "left_semi").withColumn("head", F.first(own).over(Window.partitionBy("word").orderBy(*ORDER)))
@@ -142,13 +147,13 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     apart, others = listed.where(~F.col("near_head") & ~is_head), listed.where(F.col("near_head") | is_head)
     pairs = _pairs(short, short).unionByName(_pairs(apart, listed)).unionByName(_pairs(others, apart)).unionByName(to_head.select("a", "b"))
     pairs = written(pairs.distinct(), "line-pairs")
-    found = written(_similar(pairs, distinct), "similar-lines")
+    found = written(_similar(pairs, distinct, lines), "similar-lines")
     # Lines that only looked like the first of a list may still resemble another line in it.
     open_lines = written(to_head.select(F.col("follower").alias("line")).distinct().join(found, F.col("line") == F.col("later"), "left_anti"), "open-lines")
-    again = _small_to_all(written(_prefixes(distinct.join(_small_to_all(open_lines), "line", "left_semi")), "open-prefixes"))
+    again = small_to_all(written(_prefixes(distinct.join(small_to_all(open_lines), "line", "left_semi")), "open-prefixes"))
     rest = written(_pairs(again, rows).unionByName(_pairs(rows, again)).distinct().join(pairs, ["a", "b"], "left_anti"), "line-pairs")
 
-    removed = found.unionByName(_similar(rest, distinct)).distinct().withColumnRenamed("later", "line").withColumn("removed", F.lit(True))
+    removed = found.unionByName(_similar(rest, distinct, lines)).distinct().withColumnRenamed("later", "line").withColumn("removed", F.lit(True))
     verdict = distinct.select("line", "copies", F.struct(*PLACE).alias("first")).join(removed, "line", "left").where("removed OR copies > 1")
     return lines.select(*PLACE, F.xxhash64("content").alias("line")).join(verdict, "line").where(
         F.col("removed") | ~F.struct(*PLACE).eqNullSafe(F.col("first"))).select(*PLACE).distinct()

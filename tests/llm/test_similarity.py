@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from radarline.llm import decontamination, line_dedup, near_duplicates
+from radarline.sources.scratch import written
 
 SPACED = re.compile(r"[^ \t-\r]+")
 
@@ -36,6 +37,16 @@ def test_repeated_lines(docs, rows, no_docs, monkeypatch, long_list):
     assert line_dedup.without_repeated_lines(no_docs).count() == 0
 
 
+def test_texts_of_lines_stay_out_of_the_merge(spark, monkeypatch):
+    """Lines are merged by hash and place; no table between the steps holds their texts."""
+    tables = []
+    monkeypatch.setattr(line_dedup, "written", lambda df, name: tables.append(df.columns) or written(df, name))
+    texts = ["one two three four five six\nother words", "one two three four five six", "ONE two three four five six"]
+    found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {(r["id"], r["line_no"]) for r in found.collect()} == {(1, 0), (2, 0)}
+    assert tables and not any("content" in columns for columns in tables)
+
+
 def test_near_duplicates(docs, rows, no_docs):
     sets = {}
     for key, text in _first_of_id(rows):
