@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 import re
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from radarline.llm import manifest, similarity_join, whitening
+from radarline.sources.scratch import written
 
 SPACED = re.compile(r"[^ \t-\r]+")
 
@@ -124,3 +126,27 @@ def test_similarity_join(spark, docs, rows, no_docs):
     df = docs.unionByName(spark.createDataFrame(chains, docs.schema))
     assert sorted(map(tuple, similarity_join.similar_documents(df).collect()), key=repr) == want
     assert similarity_join.similar_documents(no_docs).count() == 0
+
+
+def test_copies_with_many_changes_are_not_paired(spark, monkeypatch):
+    """Each of 60 texts has changed a fifth of one original's shingles to some of its own, so no two are similar; only the last two are.
+
+    The filters let all shingles pass, as on a corpus with far more shingles than bits.
+    """
+    compared = []
+
+    def keep(df, name):
+        table = written(df, name)
+        compared.append(table.count() if name == "candidate-pairs" else 0)
+        return table
+
+    monkeypatch.setattr(similarity_join, "written", keep)
+    monkeypatch.setattr(similarity_join, "shingle_levels", lambda docs: np.full(similarity_join.BITS >> 2, 255, np.uint8))
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    original = words(300)
+    texts = [" ".join(original[:240] + words(60)) for _ in range(60)]
+    texts.append(texts[-1] + " end")
+    found = similarity_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {(r["id"], r["component_id"]) for r in found.collect()} == {(i, min(i, 59)) for i in range(61)}
+    assert sum(compared) == 1
